@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import csv_dialect
 from spendlens.functions.flags import holds
+from spendlens.sources.files import Files
 from spendlens.sources.schemas import Field, Table
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _POSITION_BITS = 33
 
+# A record of more lines than this is taken for a quote that was never closed.
+MAX_RECORD_LINES = 100_000
+
 
 def parse_lines(lines: DataFrame, table: Table, *, fill_defaults: bool = False) -> DataFrame:
     """Add ``readable`` and the typed columns of ``table`` to lines of CSV.
@@ -113,7 +117,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     records = rows.select(F.concat(opening, csv_dialect.render_record(rows.schema)))
     header_only = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("value"))
     writer = header_only.union(records).write.option("maxRecordsPerFile", 0)
-    writer.text(folder, lineSep=csv_dialect.LINE_END)
+    writer.text(folder, compression="none", lineSep=csv_dialect.LINE_END)
+    Files(rows.sparkSession, folder).change_suffixes(folder, ".txt", ".csv")
 
 
 def _evaluate_once(rows: DataFrame, carried: list[str], added: list[Column]) -> DataFrame:
@@ -158,12 +163,17 @@ def _split_summaries(lines: DataFrame) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record back together."""
+    """Put the lines of each multi-line record back together, once their number is checked."""
     is_fragment = (F.col("before") % 2 == 1) | (F.col("toggles") == 1)
+    record = ["file_name", "header_line", "record"]
+    runaway = F.format_string("A quote is never closed in %s", "file_name")
     in_order = F.array_sort(F.collect_list(F.struct("line_id", "value")))
     joined = (
         lines.filter(is_fragment)
-        .groupBy("file_name", "header_line", F.shiftright("before", 1).alias("record"))
+        .withColumn("record", F.shiftright("before", 1))
+        .withColumn("lines", F.count("*").over(Window.partitionBy(*record)))
+        .filter(F.assert_true(F.col("lines") <= MAX_RECORD_LINES, runaway).isNull())
+        .groupBy(*record)
         .agg(F.min("line_id").alias("line_id"), F.array_join(in_order.value, "\n").alias("value"))
         .drop("record")
     )

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on any file system that it can reach."""
 
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,5 +45,17 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def change_suffixes(self, folder: str, old: str, new: str) -> None:
+        """Give every file of the folder that ends in ``old`` the ending ``new``."""
+
+        def rename(status) -> None:
+            path = status.getPath()
+            renamed = self._path(path.getParent(), path.getName().removesuffix(old) + new)
+            if not self._system.rename(path, renamed):
+                raise OSError(f"Could not rename {path.toString()}")
+
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(rename, self._system.globStatus(self._path(f"{folder}/*{old}"))))
+
     def remove_tree(self, path: str) -> None:
         self._system.delete(self._path(path), True)
