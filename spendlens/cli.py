@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = start_session(f"spendlens {options.command}")
     if options.command == "tables":
-        _list_tables(Output(spark, options.output))
+        _list_tables(Output(spark, options.output), options.superseded)
     else:
         _present(_run(spark, all_plans()[options.command], options), options)
 
@@ -30,10 +30,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     listing = commands.add_parser("tables", help="Where the current tables of an output lie.")
     listing.add_argument("output")
+    listing.add_argument("--superseded", action="store_true", help="list what is no longer used")
     for name, plan in sorted(all_plans().items()):
         description = inspect.getdoc(plan).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        command.add_argument("source", nargs="+", help="folders of tables; the first to have one wins")
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
+        command.add_argument("source", nargs="+", help="folders to look for each table in")
         for setting in _settings(plan):
             _add_option(command, setting)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
@@ -95,7 +97,7 @@ def _present(result: DataFrame, options: argparse.Namespace) -> None:
         result.write.parquet(options.save)
 
 
-def _list_tables(output: Output) -> None:
-    for name in output:
-        for folder in output.folders(name):
-            print(name, folder, sep="\t")
+def _list_tables(output: Output, superseded: bool) -> None:
+    current = [f"{name}\t{folder}" for name in output for folder in output.folders(name)]
+    for line in output.superseded() if superseded else current:
+        print(line)

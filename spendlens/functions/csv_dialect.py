@@ -35,17 +35,14 @@ _SPELLINGS = {
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a record with their quotes still on; null if the quoting is broken."""
+    """The texts of a record's fields, null for bare ``NULL``; null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), fields)
-
-
-def field_text(field: Column) -> Column:
-    """The text that a field stands for; null for bare ``NULL``."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).when(field != NULL, field)
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    fields = F.when(is_plain, F.split(line, ",")).when(
+        terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"),
+        F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1),
+    )
+    return F.transform(fields, _field_text)
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
@@ -60,6 +57,12 @@ def render_record(columns: Iterable[StructField]) -> Column:
     return F.concat_ws(",", *[F.coalesce(_render(column), F.lit(NULL)) for column in columns])
 
 
+def _field_text(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    unquoted = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != NULL, field)
+
+
 def _render(column: StructField) -> Column:
     text = F.col(column.name).cast("string")
     if isinstance(column.dataType, StringType):

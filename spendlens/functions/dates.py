@@ -31,6 +31,11 @@ def utc_day(column: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(column) / SECONDS_PER_DAY).cast("int"))
 
 
+def end_of_utc_day(column: Column | str) -> Column:
+    """The last microsecond of a date in UTC."""
+    return F.timestamp_micros((F.unix_date(column) + 1) * (SECONDS_PER_DAY * 1_000_000) - 1)
+
+
 def first_of_month(day: date, months_later: int = 0) -> date:
     """The first day of the month that lies ``months_later`` after that of ``day``."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)

@@ -11,7 +11,7 @@ from spendlens.functions.flags import is_active
 from spendlens.functions.money import exact
 from spendlens.functions.text import empty_to_null, is_label
 from spendlens.operators.gate import distinct_submissions, validate_invoices
-from spendlens.scaling.joins import join_summary
+from spendlens.scaling.joins import skew_join
 
 # The largest amount that each job title may approve for its own cost center.
 APPROVAL_LIMITS = {"Controller": Decimal(10_000), "Head of Unit": Decimal(50_000)}
@@ -51,7 +51,7 @@ def route_approvals(
     )
     invoice = ["submission_id", "invoice_id", "cost_center_id", "amount_gross"]
     return (
-        join_summary(distinct_submissions(inbox.select(invoice)), desks, "cost_center_id")
+        skew_join(distinct_submissions(inbox.select(invoice)), desks, "cost_center_id")
         .withColumn("approver", approver)
         .select(*invoice, required_role.alias("required_role"), "approver.*")
         .withColumn("escalated", F.col("approver_role") != F.col("required_role"))
@@ -73,7 +73,9 @@ def _role_holders(employees: DataFrame, roles: list[str]) -> DataFrame:
     name = empty_to_null(F.concat_ws(" ", "first_name", "last_name"))
     seniority = F.struct(F.coalesce("hire_date", F.lit(date.max)), "employee_id")
     holders = [
-        F.min_by(_approver(role, name, is_employee=True), F.when(is_label("job_title", role), seniority))
+        F.min_by(
+            _approver(role, name, is_employee=True), F.when(is_label("job_title", role), seniority)
+        )
         for role in roles
     ]
     staff = employees.filter(is_active() & is_label("job_title", *roles))

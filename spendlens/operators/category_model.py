@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.flags import holds
 from spendlens.functions.text import empty_to_null
-from spendlens.scaling.joins import join_summary
+from spendlens.scaling.joins import skew_join
 from spendlens.sources.scratch import materialize
 
 # Counts are smoothed with this many imagined invoices, spread like all invoices are.
@@ -55,7 +55,7 @@ class CategoryModel:
         )
 
     def predict(self, invoices: DataFrame) -> DataFrame:
-        """Add ``predicted_category``, null only if nothing was learned. ``category`` is not read."""
+        """Add ``predicted_category``, null only if nothing was learned. ``category`` is unread."""
         worded = invoices.withColumn("wording", F.concat_ws(" ", _words()))
         labels = self.shares.agg(F.collect_list(F.struct("label", "share"))).scalar()
 
@@ -66,8 +66,8 @@ class CategoryModel:
 
         best = F.array_min(F.transform("labels", ranked)).label
         return (
-            join_summary(worded, self._text_evidence(worded), "wording", "left")
-            .transform(join_summary, self.vendors, "vendor_id", "left")
+            skew_join(worded, self._text_evidence(worded), "wording", "left")
+            .transform(skew_join, self.vendors, "vendor_id", "left")
             .withColumn("labels", labels)
             .select(*invoices.columns, best.alias("predicted_category"))
         )
@@ -121,7 +121,7 @@ def _vendor_evidence(counts: DataFrame, vendors: DataFrame) -> DataFrame:
         return per_label.groupBy(key).agg(gains.alias(name))
 
     trades = vendors.select("vendor_id", category_label().alias("trade"))
-    borrowed = join_summary(
+    borrowed = skew_join(
         trades, gains_by(counts.join(trades, "vendor_id"), "trade", "borrowed"), "trade"
     )
     return (
@@ -138,13 +138,12 @@ def _word_evidence(counts: DataFrame, shares: DataFrame) -> DataFrame:
     """
     seen = (
         counts.join(shares, "label")
+        .withColumn("lift", F.col("count") / F.col("share"))
         .groupBy("word")
         .agg(
-            F.collect_list(F.struct("label", (F.col("count") / F.col("share")).alias("lift"))).alias(
-                "lifts"
-            ),
+            F.collect_list(F.struct("label", "lift")).alias("lifts"),
             F.sum("count").alias("uses"),
-            F.sum(F.col("count") * F.log(F.col("count") / F.col("share"))).alias("surprise"),
+            F.sum(F.col("count") * F.log("lift")).alias("surprise"),
         )
     )
     uses = F.col("uses")

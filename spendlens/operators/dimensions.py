@@ -7,12 +7,16 @@ or cost center holds much of the rows.
 from pyspark.sql import DataFrame
 
 
-def with_vendor(rows: DataFrame, vendors: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_vendor(
+    rows: DataFrame, vendors: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
     """Add vendor ``columns``. The vendor's category is called ``vendor_category``."""
     details = vendors.withColumnRenamed("category", "vendor_category")
     return rows.join(details.select("vendor_id", *columns), "vendor_id", how)
 
 
-def with_center(rows: DataFrame, centers: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_center(
+    rows: DataFrame, centers: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
     """Add cost center ``columns``. With none, this only keeps rows whose center exists."""
     return rows.join(centers.select("cost_center_id", *columns), "cost_center_id", how)

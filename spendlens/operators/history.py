@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.dates import end_of_utc_day
 from spendlens.functions.flags import holds
+from spendlens.functions.money import total
 from spendlens.scaling.joins import union_all
 from spendlens.scaling.picking import last_per_key
 from spendlens.scaling.running import MAX, MIN, in_slices, with_running
@@ -39,6 +41,24 @@ def cost_center_versions(changes: DataFrame) -> DataFrame:
     return versions.select(*_CENTER, F.col("changed_at").alias("valid_from"), "valid_to", *_TRACKED)
 
 
+def spend_by_owner_of_record(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each year's spend by who owned the center's budget at the end of the invoice's UTC day.
+
+    The owner is null where none was recorded by then. Undated invoices are left out.
+    """
+    center_days = (
+        invoices.dropna(subset="invoice_date")
+        .groupBy("invoice_date", *_CENTER)
+        .agg(F.count("*").alias("invoices"), F.sum("amount_gross").alias("spend"))
+        .withColumn("day_end", end_of_utc_day("invoice_date"))
+    )
+    return (
+        with_state_at(center_days, "day_end", changes, ["budget_owner"])
+        .groupBy("budget_owner", F.year("invoice_date").alias("year"))
+        .agg(F.sum("invoices").alias("invoice_count"), total("spend").alias("total_spend"))
+    )
+
+
 def with_state_at(
     events: DataFrame, moment: str, changes: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
@@ -46,12 +66,13 @@ def with_state_at(
 
     They are null if there was none yet. Events and changes are merged into one timeline, on which
     each event takes the last change before it, so the two are never multiplied. The first column
-    of ``events`` must identify them: it lets even the events of one center and moment be split.
+    of ``events`` should tell a center's events apart, so that those of one moment can be split.
     """
+    needed = dict.fromkeys([*_CENTER, "changed_at", "change_id", *columns])
     timeline = union_all(
         [
             events.withColumns({"_at": F.col(moment), "_is_event": F.lit(True)}),
-            effective_changes(changes).select(
+            effective_changes(changes.select(*needed)).select(
                 *_CENTER,
                 F.col("changed_at").alias("_at"),
                 F.lit(False).alias("_is_event"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.category_model import category_label
 from spendlens.operators.procurement import days_overdue, is_paid
-from spendlens.scaling.joins import join_summary
+from spendlens.scaling.joins import skew_join
 from spendlens.sources.scratch import materialize
 
 # Shares are smoothed with this many imagined payments that follow the next broader share.
@@ -67,7 +67,7 @@ class LatenessModel:
         )
         for trait, effects in self.effects.items():
             scored = (
-                join_summary(scored, effects, trait, "left")
+                skew_join(scored, effects, trait, "left")
                 .withColumn("log_odds", F.col("log_odds") + F.coalesce("effect", F.lit(0.0)))
                 .drop("effect")
             )
@@ -105,4 +105,4 @@ def _vendor_rates(cells: DataFrame, vendors: DataFrame, overall: float) -> DataF
         _smoothed(F.sum(late), F.sum(paid), F.lit(overall), TRADE_SMOOTHING).alias("trade_rate")
     )
     rate = _smoothed(late, paid, F.coalesce("trade_rate", F.lit(overall)), VENDOR_SMOOTHING)
-    return join_summary(records, trades, "trade", "left").select("vendor_id", rate.alias("rate"))
+    return skew_join(records, trades, "trade", "left").select("vendor_id", rate.alias("rate"))

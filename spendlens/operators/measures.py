@@ -94,7 +94,9 @@ STANDARD_VIEWS = (
     View("currency", by=["currency"]),
     View("year incurred", by=["year"]),
     View("year paid", by=["year"], using=["paid_date"]),
-    View("year due", by=["year"], using=["due_date", "renewal_date", "end_date", "end_of_life_date"]),
+    View(
+        "year due", by=["year"], using=["due_date", "renewal_date", "end_date", "end_of_life_date"]
+    ),
 )
 
 
@@ -107,17 +109,17 @@ class _Fact:
     amounts: Mapping[str, Column] = field(default_factory=dict)
     counts: Mapping[str, Column] = field(default_factory=dict)
 
-    def links(self, view: View) -> dict[str, Column] | None:
-        """The values that tie a row to the view's slicers; None if the fact lacks one of them."""
+    def links(self, view: View) -> dict[str, str] | None:
+        """The column that ties a row to each link of the view; None if the fact lacks one."""
         columns = self.rows.columns
         chosen = [name for name in view.using if name in columns]
         swapped = {RELATIONSHIPS[name]: name for name in chosen}
         if len(swapped) < len(chosen):
             raise ValueError(f"View {view.name} uses two relationships for one link: {chosen}")
-        links = {name: F.col(swapped.get(name, name)) for name in view.links if name in columns}
+        links = {name: swapped.get(name, name) for name in view.links if name in columns}
         if self.day:
             day = swapped.get("day", self.day)
-            links |= {n: part(day) for n, part in CALENDAR_SLICERS.items() if n in view.links}
+            links |= {part: f"{part} of {day}" for part in view.links & CALENDAR_SLICERS.keys()}
         return links if set(links) == view.links else None
 
 
@@ -223,7 +225,8 @@ def _asset_fact(tables: Tables, as_of: date) -> _Fact:
         F.col("cost_center_id").alias("holder_cost_center_id"),
         is_inactive().alias("holder_has_left"),
     )
-    assets = tables.hardware_assets.filter(is_active()).join(holders, "assigned_to_employee", "left")
+    in_use = tables.hardware_assets.filter(is_active())
+    assets = in_use.join(holders, "assigned_to_employee", "left")
     book_value, band = F.col("current_book_value"), hardware.warranty_band(as_of)
     amounts = {
         "asset_book_value": book_value,
@@ -252,35 +255,56 @@ def _contract_fact(tables: Tables) -> _Fact:
 
 def _derived_measures() -> dict[str, Column]:
     spend, spend_ytd, budget = map(F.col, ["total_spend", "total_spend_ytd", "total_annual_budget"])
+    budget_share = budgets.share_of_budget(spend_ytd, budget)
     return {
         "opex_spend": money(spend - F.col("capex_spend")),
         "avg_invoice_value": money(ratio(spend, F.col("priced_invoice_count"), 2)),
         "shadow_it_pct": percent(F.col("shadow_it_spend"), spend),
         "spend_per_employee": money(ratio(spend, F.col("headcount"), 2)),
         "remaining_budget": money(budget - spend_ytd),
-        "budget_utilization": F.when(budget.isNotNull(), budgets.share_of_budget(spend_ytd, budget)),
+        "budget_utilization": F.when(budget.isNotNull(), budget_share),
         "seat_utilization_pct": percent(F.col("seats_in_use"), F.col("seats_bought")),
     }
 
 
 def _sum_by_links(fact: _Fact, views: Sequence[View]) -> DataFrame:
-    """The fact's sums for each of ``views``, grouped by only the links that the view needs."""
-    needed = sorted(set().union(*(view.links for view in views)))
+    """The fact's sums, labelled with each view that they serve and that view's links.
 
-    def keys(view: View) -> Column:
-        links = fact.links(view)
-        values = [links.get(name, F.lit(None)).alias(name) for name in needed]
-        return F.struct(F.lit(view.name).alias("view"), *values)
+    The rows are summed once per grain. Views with the same links share a grain, and so do all
+    views without a cost center or vendor, which have few groups even when taken together.
+    """
+    links = {view.name: fact.links(view) for view in views}
+    coarse = [view.name for view in views if not view.links & {"cost_center_id", "vendor_id"}]
+    grains = {name: frozenset(columns.values()) for name, columns in links.items()}
+    grains |= dict.fromkeys(coarse, frozenset().union(*(grains[name] for name in coarse)))
+    columns = sorted(set().union(*grains.values()))
+    needed = sorted(set().union(*links.values()))
+
+    def label(view: str) -> Column:
+        grouping_id = sum(1 << bit for bit, c in enumerate(columns[::-1]) if c not in grains[view])
+        values = {name: F.col(column) for name, column in links[view].items()}
+        return F.struct(
+            F.lit(view).alias("view"),
+            (F.col("grain") == grouping_id).alias("serves_view"),
+            *[values.get(name, F.lit(None)).alias(name) for name in needed],
+        )
 
     figures = {**fact.amounts, **{name: n.cast("bigint") for name, n in fact.counts.items()}}
     return (
-        fact.rows.withColumns(figures)
-        .select(F.inline(F.array(*map(keys, views))), *figures)
-        .groupBy("view", *needed)
-        .agg(*[F.sum(name).alias(name) for name in figures])
+        fact.rows.withColumns(figures | {name: _link_value(name) for name in columns})
+        .groupingSets(sorted(map(sorted, set(grains.values()))), *columns)
+        .agg(F.grouping_id().alias("grain"), *[F.sum(name).alias(name) for name in figures])
+        .select(F.inline(F.array(*map(label, links))), *figures)
+        .filter("serves_view")
     )
 
 
+def _link_value(column: str) -> Column:
+    """A column of the fact, or a calendar part of one, such as "year of paid_date"."""
+    part, _, day = column.partition(" of ")
+    return CALENDAR_SLICERS[part](day) if day else F.col(column)
+
+
 def _with_dimensions(sums: DataFrame, tables: Tables, views: Sequence[View]) -> DataFrame:
     used = {name for view in views for name in (*view.by, *view.where)}
     if used & set(CENTER_SLICERS):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.flags import holds
 from spendlens.scaling.claims import losing_claimants
-from spendlens.scaling.joins import existing_keys, join_summary
+from spendlens.scaling.joins import existing_keys, skew_join
 from spendlens.scaling.picking import first_per_key, last_per_key
 from spendlens.sources.scratch import materialize
 
@@ -40,10 +40,12 @@ def upsert(stored: DataFrame, arrivals: DataFrame, *, key: str, order: Sequence[
     """
     newest = last_per_key(arrivals.dropna(subset=key), [key], order)
     newest = materialize(newest.select(stored.columns))
-    replaced = existing_keys(stored, newest, key).withColumn("origin", F.lit("updated"))
-    untouched = stored.join(newest.select(key), key, "left_anti")
+    # Revisions are far fewer than new rows, so their keys can often be broadcast when all cannot.
+    replaced = materialize(existing_keys(stored, newest, key))
+    marks = replaced.withColumn("origin", F.lit("updated"))
+    untouched = stored.join(replaced, key, "left_anti")
     return untouched.select(*stored.columns, F.lit("stored").alias("origin")).unionByName(
-        newest.join(replaced, key, "left").fillna("inserted", "origin")
+        newest.join(marks, key, "left").fillna("inserted", "origin")
     )
 
 
@@ -66,7 +68,7 @@ def strict_batch_verdicts(
     offers = materialize(_offers(stored, arrivals, key, [batch]))
     doomed = offers.filter("conflicts").select(batch).distinct()
     claims = materialize(
-        join_summary(offers, doomed, batch, "left_anti").select(batch, key).toDF("claimant", "key")
+        skew_join(offers, doomed, batch, "left_anti").select(batch, key).toDF("claimant", "key")
     )
     holders = claims.join(losing_claimants(claims), "claimant", "left_anti").toDF("holder", key)
     conflicts = F.col("conflicts") | holds(F.col("holder") < F.col(batch))
@@ -84,6 +86,6 @@ def strict_batch_verdicts(
 def _offers(stored: DataFrame, arrivals: DataFrame, key: str, within: list[str]) -> DataFrame:
     """Each key's ``count``, and whether it ``conflicts`` whatever other batches do."""
     taken = existing_keys(stored, arrivals, key).withColumn("taken", F.lit(True))
-    offers = join_summary(arrivals.groupBy(*within, key).count(), taken, key, "left")
+    offers = skew_join(arrivals.groupBy(*within, key).count(), taken, key, "left")
     conflicts = F.col(key).isNull() | (F.col("count") > 1) | holds(F.col("taken"))
     return offers.select(*within, key, "count", conflicts.alias("conflicts"))

@@ -8,6 +8,7 @@ from spendlens.functions.money import money, percent, total
 from spendlens.operators.dimensions import with_center, with_vendor
 from spendlens.operators.profiling import category_crosscheck
 from spendlens.operators.taxonomy import STANDARD_TAXONOMY, CostClass, Taxonomy, classify
+from spendlens.scaling.joins import skew_join, will_broadcast
 
 # Labels shown in the spend views.
 CAPEX = "CapEx"
@@ -27,9 +28,26 @@ def has_no_contract() -> Column:
     return F.col("contract_id").isNull()
 
 
-def master_spend(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) -> DataFrame:
-    """One row per invoice with its vendor, department and kind of expenditure."""
-    return _with_parties(invoices, vendors, centers).select(
+def booked_invoices(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) -> DataFrame:
+    """The invoices with their vendor and cost center: the input of the three spend views."""
+    narrow = invoices.select(
+        "invoice_id",
+        "vendor_id",
+        "cost_center_id",
+        "invoice_date",
+        "amount_gross",
+        "currency",
+        "category",
+        "is_capex",
+        "status",
+    )
+    supplied = with_vendor(narrow, vendors, "vendor_name", "vendor_category")
+    return with_center(supplied, centers, "department_name", "budget_owner")
+
+
+def master_spend(booked: DataFrame) -> DataFrame:
+    """Each booked invoice with its vendor, department and kind of expenditure."""
+    return booked.select(
         "invoice_id",
         "invoice_date",
         "vendor_name",
@@ -43,10 +61,10 @@ def master_spend(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) ->
     )
 
 
-def master_spend_reviewed(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) -> DataFrame:
-    """One row per invoice; its category is marked for review unless the vendor's agrees."""
+def master_spend_reviewed(booked: DataFrame) -> DataFrame:
+    """Each booked invoice; its category is marked for review unless the vendor's agrees."""
     mark = F.when(_needs_review(), REVIEW_SUFFIX).otherwise("")
-    return _with_parties(invoices, vendors, centers).select(
+    return booked.select(
         "invoice_id",
         "vendor_name",
         F.concat("category", mark).alias("final_category"),
@@ -62,14 +80,9 @@ def category_mismatches(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     return pairs.filter(F.lower("invoice_cat") != F.lower("vendor_cat"))
 
 
-def classified_spend(
-    invoices: DataFrame,
-    vendors: DataFrame,
-    centers: DataFrame,
-    taxonomy: Taxonomy = STANDARD_TAXONOMY,
-) -> DataFrame:
-    """One row per invoice with its tower, service, Run or Grow, and CapEx or OpEx."""
-    return classify(_with_parties(invoices, vendors, centers), taxonomy).select(
+def classified_spend(booked: DataFrame, taxonomy: Taxonomy = STANDARD_TAXONOMY) -> DataFrame:
+    """Each booked invoice with its tower, service, Run or Grow, and CapEx or OpEx."""
+    return classify(booked, taxonomy).select(
         "invoice_id",
         "invoice_date",
         "vendor_name",
@@ -88,7 +101,7 @@ def spend_by_tower(
     taxonomy: Taxonomy = STANDARD_TAXONOMY,
 ) -> DataFrame:
     """All classified spend by tower, Run or Grow, and CapEx or OpEx, largest first."""
-    totals = _vendor_totals(
+    totals = _booked_spend(
         invoices,
         vendors,
         centers,
@@ -110,7 +123,7 @@ def spend_by_service(
     invoices: DataFrame, vendors: DataFrame, centers: DataFrame, taxonomy: Taxonomy
 ) -> DataFrame:
     """All classified spend by tower, service and Run or Grow."""
-    totals = _vendor_totals(invoices, vendors, centers, category=F.col("category"))
+    totals = _booked_spend(invoices, vendors, centers, category=F.col("category"))
     return (
         classify(totals, taxonomy)
         .groupBy(*CostClass._fields)
@@ -124,7 +137,7 @@ def tower_exposure(
     invoices: DataFrame, vendors: DataFrame, centers: DataFrame, contracts: DataFrame
 ) -> DataFrame:
     """Each tower's spend, and how much of it is CapEx, needs review or bypasses procurement."""
-    totals = _vendor_totals(
+    totals = _booked_spend(
         invoices,
         vendors,
         centers,
@@ -134,7 +147,7 @@ def tower_exposure(
     )
     contracted = _contracted_vendors(contracts).withColumn("contracted", F.lit(True))
     return (
-        classify(totals.join(contracted, "vendor_id", "left"))
+        classify(skew_join(totals, contracted, "vendor_id", "left"))
         .groupBy("it_tower")
         .agg(
             F.sum("invoices").alias("invoice_count"),
@@ -150,7 +163,7 @@ def tower_exposure(
 def capex_opex_split(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) -> DataFrame:
     """Classified spend as CapEx and OpEx, each with its percentage of the whole."""
     kinds = (
-        _vendor_totals(invoices, vendors, centers, financial_category=financial_category())
+        _booked_spend(invoices, vendors, centers, financial_category=financial_category())
         .groupBy("financial_category")
         .agg(money(F.sum("spend")).alias("total_spend"))
     )
@@ -166,11 +179,13 @@ def spend_cube(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) -> D
     """Spend and exact vendor counts for every subset of four slicers.
 
     ``rollup_mask`` adds 8, 4, 2 and 1 where year, vendor category, financial category and
-    currency are summed over, which tells a total from a null value. The cube is taken over vendor
-    totals, so it is those and not the invoices that are copied into its sixteen groupings.
+    currency are summed over, which tells a total from a null value.
+
+    A plain cube with a distinct count would shuffle sixteen copies of its input. Here each
+    vendor's totals are rolled up where they already lie, so that counting vendors is counting rows.
     """
     slicers = ["year", "vendor_category", "financial_category", "currency"]
-    totals = _vendor_totals(
+    totals = _booked_spend(
         invoices,
         vendors,
         centers,
@@ -179,15 +194,38 @@ def spend_cube(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) -> D
         currency=F.col("currency"),
         no_contract=has_no_contract(),
     )
-    cube = totals.cube(*slicers).agg(
-        F.count_distinct("vendor_id").alias("vendor_count"),
-        F.grouping_id().cast("int").alias("rollup_mask"),
+
+    def roll_up(rows: DataFrame, masks: list[int]) -> DataFrame:
+        """A copy of the rows per mask, with the slicers that it names blanked."""
+        mask = F.col("rollup_mask") + F.col("added")
+        kept = {
+            name: F.when(mask.bitwiseAND(bit) == 0, F.col(name))
+            for name, bit in zip(slicers, (8, 4, 2, 1))
+        }
+        copies = rows.withColumn("added", F.explode(F.lit(masks)))
+        return copies.withColumns({**kept, "rollup_mask": mask})
+
+    sums = [F.sum("invoice_count").alias("invoice_count")]
+    sums += [total(name).alias(name) for name in ("total_spend", "shadow_it_spend")]
+    groups = ["rollup_mask", *slicers]
+    finest = totals.groupBy("vendor_id", F.lit(0).alias("rollup_mask"), *slicers).agg(
         F.sum("invoices").alias("invoice_count"),
         total("spend").alias("total_spend"),
         total("spend", where=F.col("no_contract")).alias("shadow_it_spend"),
     )
-    return cube.select(
-        "rollup_mask", *slicers, "invoice_count", "vendor_count", "total_spend", "shadow_it_spend"
+    per_category = (
+        roll_up(finest.repartition("vendor_id"), [0, 1, 2, 3, 8, 9, 10, 11])
+        .groupBy("vendor_id", *groups)
+        .agg(*sums)
+        .groupBy(*groups)
+        .agg(*sums, F.count("*").alias("vendor_count"))
+    )
+    # A vendor has one category, so vendor counts add up across categories.
+    return (
+        roll_up(per_category, [0, 4])
+        .groupBy(*groups)
+        .agg(*sums, F.sum("vendor_count").alias("vendor_count"))
+        .select(*groups, "invoice_count", "vendor_count", "total_spend", "shadow_it_spend")
     )
 
 
@@ -227,32 +265,35 @@ def shadow_it_spend(invoices: DataFrame, *by: str) -> DataFrame:
 
 def shadow_it_invoices(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) -> DataFrame:
     """The master spend rows of the invoices that name no contract."""
-    return master_spend(invoices.filter(has_no_contract()), vendors, centers)
-
+    return master_spend(booked_invoices(invoices.filter(has_no_contract()), vendors, centers))
 
-def _with_parties(invoices: DataFrame, vendors: DataFrame, centers: DataFrame) -> DataFrame:
-    supplied = with_vendor(invoices, vendors, "vendor_name", "vendor_category")
-    return with_center(supplied, centers, "department_name", "budget_owner")
 
-
-def _vendor_totals(
+def _booked_spend(
     invoices: DataFrame, vendors: DataFrame, centers: DataFrame, **by: Column
 ) -> DataFrame:
-    """``invoices`` and ``spend`` per vendor and ``by``, where vendor and cost center exist.
+    """Subtotals ``invoices`` and ``spend`` by vendor and ``by``, where vendor and center exist.
 
-    Catalyst does not move an aggregate below a join, so it is done here before each of the two.
-    A hot vendor or cost center then reaches its join as totals, not as invoices.
+    Catalyst does not move an aggregate below a join, so it is done here before each join that
+    will shuffle. A hot vendor or cost center then reaches it as subtotals, not as invoices.
     """
-    groups = [column.alias(name) for name, column in by.items()]
-    per_center = invoices.groupBy("vendor_id", "cost_center_id", *groups).agg(
-        F.count("*").alias("invoices"), F.sum("amount_gross").alias("spend")
-    )
-    per_vendor = (
-        with_center(per_center, centers)
-        .groupBy("vendor_id", *by)
-        .agg(F.sum("invoices").alias("invoices"), F.sum("spend").alias("spend"))
+    rows = invoices.select(
+        "vendor_id",
+        "cost_center_id",
+        *[column.alias(name) for name, column in by.items()],
+        F.lit(1).alias("invoices"),
+        F.col("amount_gross").alias("spend"),
     )
-    return with_vendor(per_vendor, vendors, "vendor_category")
+    lookups = {
+        "cost_center_id": centers.select("cost_center_id"),
+        "vendor_id": vendors.select("vendor_id", F.col("category").alias("vendor_category")),
+    }
+    for key, lookup in lookups.items():
+        if not will_broadcast(lookup):
+            rows = rows.groupBy(*sorted({key, "vendor_id"}), *by).agg(
+                F.sum("invoices").alias("invoices"), F.sum("spend").alias("spend")
+            )
+        rows = rows.join(lookup, key)
+    return rows
 
 
 def _needs_review() -> Column:

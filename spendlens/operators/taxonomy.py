@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.text import empty_to_null, translate_label
+from spendlens.functions.text import empty_to_null
 from spendlens.operators.merging import insert_ignore
 
 
@@ -59,12 +59,12 @@ def classify(rows: DataFrame, taxonomy: Taxonomy = STANDARD_TAXONOMY) -> DataFra
     rows = rows.withColumn("raw_category", raw_category())
     if isinstance(taxonomy, DataFrame):
         classes = taxonomy.select(F.lower("invoice_category").alias("_key"), *CostClass._fields)
-        rows = rows.join(classes, F.lower("raw_category") == F.col("_key"), "left").drop("_key")
-    else:
-        for part in CostClass._fields:
-            mapping = {category: getattr(found, part) for category, found in taxonomy.items()}
-            rows = rows.withColumn(part, translate_label("raw_category", mapping))
-    return rows.fillna(UNCLASSIFIED._asdict())
+        found = rows.join(classes, F.lower("raw_category") == F.col("_key"), "left")
+        return found.drop("_key").fillna(UNCLASSIFIED._asdict())
+    known = F.lit([category.lower() for category in taxonomy])
+    position = F.coalesce(F.array_position(known, F.lower("raw_category")), F.lit(0)).cast("int")
+    choices = zip(CostClass._fields, zip(UNCLASSIFIED, *taxonomy.values()))
+    return rows.withColumns({part: F.get(F.lit(list(names)), position) for part, names in choices})
 
 
 def load_taxonomy(entries: DataFrame, loaded: DataFrame | None = None) -> DataFrame:

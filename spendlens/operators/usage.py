@@ -33,6 +33,15 @@ def latest_snapshot(log: DataFrame) -> DataFrame:
     return last_per_key(log, ["license_id"], SNAPSHOT_ORDER)
 
 
+def newest_and_peak_snapshots(log: DataFrame) -> DataFrame:
+    """The log cut down to each license's newest row and a row with its highest percentage."""
+    row = F.struct(*log.columns)
+    newest = F.max_by(row, F.struct(*SNAPSHOT_ORDER))
+    peak = F.max_by(row, F.struct("utilization_pct", "log_id"))
+    kept = log.groupBy("license_id").agg(F.array_distinct(F.array(newest, peak)).alias("rows"))
+    return kept.select(F.inline("rows"))
+
+
 def daily_readings(log: DataFrame, reading: str) -> DataFrame:
     """The last logged value of ``reading`` for each license and date.
 

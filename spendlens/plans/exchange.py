@@ -6,14 +6,15 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.csv_dialect import render_record
 from spendlens.operators import loading
 from spendlens.scaling.joins import union_all
 from spendlens.session import concurrently
-from spendlens.sources.csv_files import parse_lines, read_lines, write_csv
+from spendlens.sources.csv_files import parse_lines, write_csv
 from spendlens.sources.output import Folder, Output, Release
 from spendlens.sources.schemas import CONTRACTS, EXPORT_LINES, INVOICES, STORED
 from spendlens.sources.scratch import materialize
-from spendlens.sources.tables import Folders, Source, fingerprint, open_tables
+from spendlens.sources.tables import Folders, Source, delivered_lines, fingerprint, open_tables
 
 LOADED = "loaded"
 
@@ -59,17 +60,23 @@ def conform_rows(
         return release.append(table, typed, delivery)
 
 
-def load_database(spark: SparkSession, source: Source, output: Folder | None = None) -> DataFrame:
+def load_database(
+    spark: SparkSession, source: Source, output: Folder | None = None, *, from_files: bool = False
+) -> DataFrame:
     """Build the eight stored tables from delivered CSV lines, and give each line's verdict.
 
-    The published tables keep every declared rule, and can serve as the source of any report.
-    The other lines go to ``quarantine`` with their file name, text and verdict.
+    The lines are the table ``export_lines``, or with ``from_files`` the source's CSV files. The
+    published tables keep every declared rule, and can serve as the source of any report. The
+    other lines go to ``quarantine`` with their file name, text and verdict.
     """
-    lines = open_tables(spark, source, verify=[EXPORT_LINES.name]).export_lines
-    strays = lines.filter(~F.col("table_name").isin(list(STORED))).select(
-        "line_id", "table_name", F.lit(loading.MALFORMED).alias("verdict")
-    )
     with Output(spark, output).release() as release:
+        if from_files:
+            lines = materialize(delivered_lines(spark, source))
+        else:
+            lines = open_tables(spark, source, verify=[EXPORT_LINES.name]).export_lines
+        strays = lines.filter(~F.col("table_name").isin(list(STORED))).select(
+            "line_id", "table_name", F.lit(loading.MALFORMED).alias("verdict")
+        )
         verdicts = release.replace("verdicts", union_all([*_load_tables(lines, release), strays]))
         refused = verdicts.filter(F.col("verdict") != LOADED).select("line_id", "verdict")
         release.replace("quarantine", lines.join(refused, "line_id"))
@@ -83,17 +90,18 @@ def export_table(
     *,
     tables: tuple[str, ...] = EXPORTED_TABLES,
 ) -> DataFrame:
-    """Publish stored tables as folders of CSV files, and list the records that the files hold."""
+    """Publish stored tables as one folder of CSV files each, and list the records."""
     stored = open_tables(spark, source, verify=tables)
-    target = Output(spark, output)
-    with target.release() as release:
+    with Output(spark, output).release() as release:
         writes = {n: partial(write_csv, stored[n], release.reserve(n, "csv")) for n in tables}
         concurrently(spark, writes)
-    records = read_lines(spark, [folder for name in tables for folder in target.folders(name)])
-    return records.select(
-        F.split_part("file_name", F.lit("/"), F.lit(-2)).alias("table_name"),
-        F.substring_index("line_text", ",", 1).try_cast("bigint").alias("row_id"),
-        F.col("line_text").alias("record"),
+    return union_all(
+        stored[name].select(
+            F.lit(name).alias("table_name"),
+            F.col(STORED[name].key).alias("row_id"),
+            render_record(stored[name].schema).alias("record"),
+        )
+        for name in tables
     )
 
 
@@ -113,7 +121,8 @@ def _load_tables(lines: DataFrame, release: Release) -> list[DataFrame]:
         kept = rows.join(rejected, "line_id", "left_anti")
         loaded[name] = release.replace(name, kept.select(table.columns))
         return (
-            rows.select("line_id", F.lit(name).alias("table_name"), F.col(table.key).alias("row_id"))
+            rows.select("line_id", F.lit(name), table.key)
+            .toDF("line_id", "table_name", "row_id")
             .join(rejected.withColumnRenamed("reason", "verdict"), "line_id", "left")
             .fillna(LOADED, "verdict")
         )

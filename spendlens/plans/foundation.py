@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import spend, taxonomy
-from spendlens.sources.output import Folder, Output, publish
-from spendlens.sources.tables import Source, open_tables
+from spendlens.scaling.joins import will_broadcast
+from spendlens.sources.output import Folder, Output
+from spendlens.sources.scratch import materialize
+from spendlens.sources.tables import Source, Tables, open_tables
 
 _INVOICE_STAR = ["invoices", "it_vendors", "cost_centers"]
 
 
 def master_spend(spark: SparkSession, source: Source) -> DataFrame:
     """One row per invoice with its vendor, department and CapEx or OpEx type."""
-    tables = open_tables(spark, source)
-    return spend.master_spend(tables.invoices, tables.it_vendors, tables.cost_centers)
+    return spend.master_spend(_booked(open_tables(spark, source)))
 
 
 def category_mismatches(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,14 +26,12 @@ def category_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 
 def master_spend_reviewed(spark: SparkSession, source: Source) -> DataFrame:
     """Every invoice's final category, marked for review where its vendor's disagrees."""
-    tables = open_tables(spark, source)
-    return spend.master_spend_reviewed(tables.invoices, tables.it_vendors, tables.cost_centers)
+    return spend.master_spend_reviewed(_booked(open_tables(spark, source)))
 
 
 def classified_spend(spark: SparkSession, source: Source) -> DataFrame:
     """Every invoice's IT tower, service, Run or Grow, and CapEx or OpEx."""
-    tables = open_tables(spark, source)
-    return spend.classified_spend(tables.invoices, tables.it_vendors, tables.cost_centers)
+    return spend.classified_spend(_booked(open_tables(spark, source)))
 
 
 def spend_by_tower(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,13 +50,18 @@ def module_reports(
     spark: SparkSession, source: Source, as_of: date | None = None
 ) -> dict[str, DataFrame]:
     """The reports that this module publishes, by name. None depends on the as-of date."""
+    tables = open_tables(spark, source)
+    booked = _booked(tables)
+    if not (will_broadcast(tables.it_vendors) and will_broadcast(tables.cost_centers)):
+        # The joins shuffle every invoice, so the three views share one stored result.
+        booked = materialize(booked)
     return {
-        "master_spend": master_spend(spark, source),
-        "category_mismatches": category_mismatches(spark, source),
-        "master_spend_reviewed": master_spend_reviewed(spark, source),
-        "classified_spend": classified_spend(spark, source),
-        "spend_by_tower": spend_by_tower(spark, source),
-        "shadow_it_vendors": shadow_it_vendors(spark, source),
+        "master_spend": spend.master_spend(booked),
+        "category_mismatches": category_mismatches(spark, tables),
+        "master_spend_reviewed": spend.master_spend_reviewed(booked),
+        "classified_spend": spend.classified_spend(booked),
+        "spend_by_tower": spend_by_tower(spark, tables),
+        "shadow_it_vendors": shadow_it_vendors(spark, tables),
     }
 
 
@@ -66,11 +70,12 @@ def data_foundation_module(
 ) -> DataFrame:
     """Publish the spend tables and show per tower what needs review or bypasses procurement."""
     tables = open_tables(spark, source, verify=[*_INVOICE_STAR, "contracts"])
-    reports = module_reports(spark, tables)
-    reports["tower_exposure"] = spend.tower_exposure(
+    exposure = spend.tower_exposure(
         tables.invoices, tables.it_vendors, tables.cost_centers, tables.contracts
     )
-    return publish(spark, output, reports)["tower_exposure"]
+    with Output(spark, output).release() as release:
+        reports = module_reports(spark, tables) | {"tower_exposure": exposure}
+        return release.replace_all(reports)["tower_exposure"]
 
 
 def taxonomy_load_and_classify(
@@ -81,5 +86,10 @@ def taxonomy_load_and_classify(
     target = Output(spark, output)
     loaded = target.read("taxonomy") if "taxonomy" in target else None
     with target.release() as release:
-        loaded = release.replace("taxonomy", taxonomy.load_taxonomy(tables.taxonomy_entries, loaded))
+        extended = taxonomy.load_taxonomy(tables.taxonomy_entries, loaded)
+        loaded = release.replace("taxonomy", extended)
     return spend.spend_by_service(tables.invoices, tables.it_vendors, tables.cost_centers, loaded)
+
+
+def _booked(tables: Tables) -> DataFrame:
+    return spend.booked_invoices(tables.invoices, tables.it_vendors, tables.cost_centers)

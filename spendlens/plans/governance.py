@@ -44,6 +44,12 @@ def invoice_approval_routing(spark: SparkSession, source: Source) -> DataFrame:
     return approvals.route_approvals(tables.invoice_inbox, tables.cost_centers, tables.employees)
 
 
+def spend_by_owner_of_record(spark: SparkSession, source: Source) -> DataFrame:
+    """Each year's spend by the budget owner of the time, not of today."""
+    tables = open_tables(spark, source)
+    return history.spend_by_owner_of_record(tables.invoices, tables.cost_center_changes)
+
+
 def module_reports(spark: SparkSession, source: Source, as_of: date) -> dict[str, DataFrame]:
     """The reports that this module contributes to the whole analysis, by name."""
     return {"contract_expiry_alerts": contract_expiry_alerts(spark, source, as_of=as_of)}

@@ -17,7 +17,7 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:
-    """Values in the stored tables and the inbox that break a not-null, enum, length or range rule."""
+    """Values in the tables and the inbox that break a not-null, enum, length or range rule."""
     tables = open_tables(spark, source)
     stored = [quality.domain_violations(tables[name], table) for name, table in STORED.items()]
     # Redelivered copies are dropped from the few findings, which is cheaper than from the inbox.

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.operators.usage import newest_and_peak_snapshots
 from spendlens.plans import (
     REPORTING_DATE,
     dashboard,
@@ -18,6 +19,7 @@ from spendlens.plans import (
 from spendlens.scaling.joins import union_all
 from spendlens.sources.output import Folder, Output
 from spendlens.sources.schemas import STORED
+from spendlens.sources.scratch import materialize
 from spendlens.sources.tables import Source, Tables, open_tables
 
 # The data sets that each page shows.
@@ -66,10 +68,13 @@ def dashboard_refresh(
     """
     with Output(spark, output).release(f"as of {as_of}") as release:
         tables = open_tables(spark, source, verify=STORED)
+        # Five data sets read the usage log, and all of them only these rows of it.
+        log = materialize(newest_and_peak_snapshots(tables.license_usage_log))
+        tables = tables.replacing(license_usage_log=log)
         written = release.replace_all(_data_sets(spark, tables, as_of))
     return union_all(
         rows.agg(F.count("*").alias("row_count")).select(
-            F.explode(F.lit([page for page, shown in PAGES.items() if name in shown])).alias("page"),
+            F.explode(F.lit([page for page in PAGES if name in PAGES[page]])).alias("page"),
             F.lit(name).alias("dataset"),
             "row_count",
         )

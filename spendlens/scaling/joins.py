@@ -12,19 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+def will_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``lookup`` is within the session's broadcast threshold."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a per-key aggregate without sending a hot key's rows to one task.
+    """Join in a way that lets a hot key be split whatever comes before or after the join.
 
     Adaptive execution splits a skewed join only if both inputs come straight from a shuffle and
-    no later step counts on the join's partitioning. A plain join to an aggregate reuses the
-    aggregate's partitioning, and so is never split. ``greatest(key, key)`` equals the key but is
-    a new expression to the planner, which gives the join shuffles of its own.
+    no later step counts on the join's partitioning. Next to an aggregate or another join on the
+    same key, a plain join shares that step's partitioning and sends a hot key to one task.
+    ``greatest(key, key)`` equals the key but is a new expression to the planner, which gives the
+    join shuffles of its own.
     """
-    renamed = {key: f"_summary_{key}" for key in ([on] if isinstance(on, str) else on)}
-    matches = [F.greatest(key, key) == F.greatest(twin, twin) for key, twin in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    twins = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    matches = [F.greatest(key, key) == F.greatest(twin, twin) for key, twin in twins.items()]
+    return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
 def existing_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -33,7 +41,7 @@ def existing_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     With the large stored table on the left, a small ``wanted`` is broadcast and the stored keys
     are only scanned. The other way around they would all be shuffled.
     """
-    found = join_summary(stored.select(key), wanted.select(key).distinct(), key, "left_semi")
+    found = skew_join(stored.select(key), wanted.select(key).distinct(), key, "left_semi")
     return found.distinct()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.scaling.joins import join_summary
+from spendlens.scaling.joins import skew_join
 
 BLOCK_ROWS = 1_000
 
@@ -25,7 +25,7 @@ def pairs_across_owners(
     """
     members = rows.select(group.alias("_group"), owner, F.struct(*rows.columns).alias("row"))
     members = members.filter(F.col("_group").isNotNull())
-    placed = join_summary(members, _grids(members, owner, block_rows), "_group")
+    placed = skew_join(members, _grids(members, owner, block_rows), "_group")
     is_dominant = F.col(owner) == F.col("dominant_owner")
 
     def own_block(blocks: str) -> Column:

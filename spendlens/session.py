@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column takes longer than planning a small report.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,14 +1,18 @@
 """Reading and writing tables as CSV in the exchange dialect, without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import csv_dialect
 from spendlens.functions.flags import holds
+from spendlens.scaling.joins import union_all
 from spendlens.sources.files import Files
-from spendlens.sources.schemas import Field, Table
+from spendlens.sources.schemas import EXPORT_LINES, TEXT, Field, Table
+from spendlens.sources.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _POSITION_BITS = 33
@@ -25,32 +29,23 @@ def parse_lines(lines: DataFrame, table: Table, *, fill_defaults: bool = False)
     is unreadable, and all its columns null, if its quoting is broken, its header repeats a name or
     has an unknown one, it has too few or too many fields, or a number or date is misspelled.
     """
-    carried = lines.columns
-    names, fields = F.col("_names"), F.col("_fields")
-    split = _evaluate_once(
-        lines,
-        carried,
-        [
-            F.split("header_line", ",").alias("_names"),
-            csv_dialect.split_record(F.col("line_text")).alias("_fields"),
-        ],
+    names, fields, texts = F.col("_names"), F.col("_fields"), F.col("_texts")
+    declared = F.lit(table.columns)
+    is_usual_header = F.col("header_line") == ",".join(table.columns)
+    is_good_header = is_usual_header | (F.size(F.array_intersect(names, declared)) == F.size(names))
+    in_declared_order = F.when(is_usual_header, fields).otherwise(
+        F.transform(declared, lambda n: F.get(fields, F.array_position(names, n).cast("int") - 1))
     )
-    known_names = F.size(F.array_intersect(names, F.lit(table.columns)))
-    fits_header = (known_names == F.size(names)) & (F.size(fields) == F.size(names))
-    picked = split.select(
-        *carried,
-        "_names",
-        holds(fits_header).alias("readable"),
-        *[F.get(fields, _position(names, name)).alias(name) for name in table.columns],
-    )
-    texts = picked.withColumns({name: csv_dialect.field_text(F.col(name)) for name in table.columns})
-    values = texts.select(
-        *carried,
-        "_names",
-        "readable",
-        _filled(table).alias("_filled"),
-        *[csv_dialect.typed_value(F.col(f.name), f.data_type).alias(f.name) for f in table.fields],
-    ).withColumn("readable", F.col("readable") & (F.col("_filled") == _filled(table)))
+    typed = {
+        field.name: csv_dialect.typed_value(F.get(texts, position), field.data_type)
+        for position, field in enumerate(table.fields)
+    }
+    misspelled = [
+        F.get(texts, position).isNotNull() & F.col(field.name).isNull()
+        for position, field in enumerate(table.fields)
+        if field.data_type != TEXT
+    ]
+    fits_header = holds(is_good_header & (F.size(fields) == F.size(names)))
 
     def final(field: Field) -> Column:
         value = F.col(field.name)
@@ -58,50 +53,51 @@ def parse_lines(lines: DataFrame, table: Table, *, fill_defaults: bool = False)
             value = F.when(F.array_contains(names, field.name), value).otherwise(field.default)
         return F.when(F.col("readable"), value).alias(field.name)
 
-    return _evaluate_once(values, carried, [F.col("readable"), *map(final, table.fields)])
+    parsed = (
+        lines.withColumn("_names", F.split("header_line", ","))
+        .withColumn("_fields", csv_dialect.split_record(F.col("line_text")))
+        .withColumn("_texts", in_declared_order)
+        .withColumns(typed)
+        .withColumn("readable", fits_header & ~reduce(or_, misspelled))
+    )
+    # The columns leave through a generator, or a later filter would get its own copy of all this.
+    row = F.struct("readable", *map(final, table.fields))
+    return parsed.select(*lines.columns, F.inline(F.array(row)))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The records of CSV files: ``line_id``, ``file_name``, ``header_line`` and ``line_text``.
+def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The records in each table's CSV files, with the columns of ``export_lines``.
 
     ``line_id`` rises in reading order. Large files are read in splits even though a quoted field
     may hold line breaks: a line continues a record exactly when an odd number of quotes precedes
-    it in its file, and that count is carried from split to split.
+    it in its file, and that count is carried from split to split. The lines are stored first, so
+    that every step sees the same splits.
     """
-    lines = (
-        spark.read.text(list(paths), lineSep="\n")
-        .select(
+    text = union_all(
+        spark.read.text(list(files), lineSep="\n").select(
+            F.lit(name).alias("table_name"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             "value",
+            (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
         )
-        .withColumns(
-            {
-                "position": _position_in_partition(),
-                "toggles": F.regexp_count("value", F.lit('"')) % 2,
-            }
-        )
-    )
-    in_split = Window.partitionBy("file_name", "split").orderBy("position")
-    placed = lines.join(_split_summaries(lines), ["file_name", "split"]).select(
-        (F.shiftleft("split_number", _POSITION_BITS) + F.row_number().over(in_split)).alias(
-            "line_id"
-        ),
-        "file_name",
-        "header_line",
-        "value",
-        "toggles",
-        (F.col("carried") + F.sum("toggles").over(in_split) - F.col("toggles")).alias("before"),
-        ((F.col("split") == 0) & (F.row_number().over(in_split) == 1)).alias("is_header"),
+        for name, files in paths.items()
     )
-    return _join_continued_lines(placed.filter(~F.col("is_header"))).select(
-        "line_id", "file_name", "header_line", _without_line_end("value").alias("line_text")
+    lines = materialize(text.withColumn("position", _position_in_partition()))
+    placed = (
+        lines.join(materialize(_split_summaries(lines)), ["file_name", "split"])
+        .filter((F.col("split") > 0) | (F.col("position") > F.col("first_position")))
+        .withColumn("line_id", F.shiftleft("split_number", _POSITION_BITS) + F.col("position"))
     )
+    has_only_whole_records = (F.col("split_toggles") == 0) & (F.col("carried") % 2 == 0)
+    rejoined = _rejoin_records(placed.filter(~has_only_whole_records))
+    records = placed.filter(has_only_whole_records).select(rejoined.columns).union(rejoined)
+    return records.withColumn("line_text", _without_line_end("value")).select(EXPORT_LINES.columns)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """A table from CSV files. An unreadable line fails the job and names its file."""
-    parsed = parse_lines(read_lines(spark, paths), table)
+    parsed = parse_lines(read_lines(spark, {table.name: paths}), table)
     complaint = F.format_string("Unreadable line in %s: %s", "file_name", "line_text")
     return parsed.filter(F.assert_true("readable", complaint).isNull()).select(table.columns)
 
@@ -121,20 +117,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     Files(rows.sparkSession, folder).change_suffixes(folder, ".txt", ".csv")
 
 
-def _evaluate_once(rows: DataFrame, carried: list[str], added: list[Column]) -> DataFrame:
-    """Add columns through a generator, so that a later filter cannot copy their expressions."""
-    return rows.select(*carried, F.inline(F.array(F.struct(*added))))
-
-
-def _position(names: Column, name: str) -> Column:
-    return F.array_position(names, name).cast("int") - 1
-
-
-def _filled(table: Table) -> Column:
-    """How many of the table's columns are not null."""
-    return sum((F.col(name).isNotNull().cast("int") for name in table.columns), F.lit(0))
-
-
 def _position_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
 
@@ -146,26 +128,33 @@ def _without_line_end(column: Column | str) -> Column:
 def _split_summaries(lines: DataFrame) -> DataFrame:
     """One row per input split: its number, its file's header and the quote count before it."""
     in_file = Window.partitionBy("file_name").orderBy("split")
+    in_delivery = Window.orderBy("file_name", "split")
+    toggles = F.col("split_toggles")
     return (
         lines.groupBy("file_name", "split")
-        .agg(F.sum("toggles").alias("toggles"), F.min_by("value", "position").alias("first_line"))
-        .select(
-            "file_name",
-            "split",
-            F.row_number()
-            .over(Window.orderBy("file_name", "split"))
-            .cast("bigint")
-            .alias("split_number"),
-            _without_line_end(F.first("first_line").over(in_file)).alias("header_line"),
-            (F.sum("toggles").over(in_file) - F.col("toggles")).alias("carried"),
+        .agg(
+            F.sum("toggles").alias("split_toggles"),
+            F.min("position").alias("first_position"),
+            F.min_by("value", "position").alias("first_line"),
         )
+        .withColumns(
+            {
+                "split_number": F.row_number().over(in_delivery).cast("bigint"),
+                "header_line": _without_line_end(F.first("first_line").over(in_file)),
+                "carried": F.sum(toggles).over(in_file) - toggles,
+            }
+        )
+        .drop("first_line")
     )
 
 
-def _join_continued_lines(lines: DataFrame) -> DataFrame:
+def _rejoin_records(lines: DataFrame) -> DataFrame:
     """Put the lines of each multi-line record back together, once their number is checked."""
-    is_fragment = (F.col("before") % 2 == 1) | (F.col("toggles") == 1)
-    record = ["file_name", "header_line", "record"]
+    in_split = Window.partitionBy("file_name", "split").orderBy("position")
+    toggles = F.col("toggles")
+    lines = lines.withColumn("before", F.col("carried") + F.sum(toggles).over(in_split) - toggles)
+    is_fragment = (F.col("before") % 2 == 1) | (toggles == 1)
+    record = ["table_name", "file_name", "header_line", "record"]
     runaway = F.format_string("A quote is never closed in %s", "file_name")
     in_order = F.array_sort(F.collect_list(F.struct("line_id", "value")))
     joined = (

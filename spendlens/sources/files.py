@@ -22,6 +22,10 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob."""
+        return [s.getPath().toString() for s in self._system.globStatus(self._path(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among those that match a glob."""
         found = self._system.globStatus(self._path(pattern))

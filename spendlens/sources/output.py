@@ -3,7 +3,7 @@
 A job writes into a folder of its own under ``runs/`` and then adds a numbered manifest under
 ``releases/`` that lists the folders of every current table::
 
-    output/runs/000002-5f3a9c1e/shelfware/part-...
+    output/runs/000000000002-5f3a9c1e/shelfware/part-...
     output/releases/000000000002.json
 
 Readers follow the highest manifest. Nothing is overwritten, so a job that stops at any point
@@ -14,7 +14,9 @@ write to an output folder.
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
 from functools import partial
+from itertools import count
 from os import PathLike, fspath
 from uuid import uuid4
 
@@ -29,8 +31,8 @@ from spendlens.sources.scratch import new_shared_folder, scratch_scope
 
 Folder = str | PathLike
 
-# A table that is upserted is rewritten with one row per key when it has this many parts.
-MAX_UPSERT_PARTS = 16
+# How many of a growing table's parts of like size are merged into one.
+MERGE_WIDTH = 16
 
 _WHOLE = "all"
 _RELEASE = "_release"
@@ -71,19 +73,34 @@ class Output:
         """The labels under which rows were appended to a table; none if it does not exist."""
         return list(self._entry(name)["parts"]) if name in self else []
 
-    def folders(self, name: str) -> list[str]:
-        """Where the current rows of a table lie."""
-        return [f"{self.root}/{path}" for path in self._entry(name)["parts"].values() if path]
+    def folders(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
+        """Where the current rows of a table lie, or those of some of its parts."""
+        paths = self._entry(name)["parts"]
+        return [f"{self.root}/{paths[part]}" for part in parts or paths if paths[part]]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a Parquet table."""
-        entry = self._entry(name)
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        rows = reader.parquet(*self.folders(name))
-        if "keys" in entry and len(entry["parts"]) > 1:
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of a Parquet table, or of some of its parts."""
+        entry, folders = self._entry(name), self.folders(name, parts)
+        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+        if entry.get("keys") and len(folders) > 1:
             rows = last_per_key(rows, entry["keys"], [_RELEASE])
         return rows.drop(_RELEASE)
 
+    def superseded(self) -> list[str]:
+        """Table folders that the current release does not use, for a retention job to expire."""
+        in_use = {
+            "/".join(path.split("/")[:3])
+            for table in self._manifest["tables"].values()
+            for path in table["parts"].values()
+            if path
+        }
+        in_progress = f"runs/{self._manifest['number'] + 1:012d}"
+        return [
+            folder
+            for folder in self.files.matches(f"{self.root}/runs/*/*")
+            if (path := folder.removeprefix(f"{self.root}/")) < in_progress and path not in in_use
+        ]
+
     @contextmanager
     def release(self, stamp: str | int | None = None) -> Iterator["Release"]:
         """Publish the block's writes together if it ends well. Other tables stay as they are."""
@@ -104,11 +121,11 @@ class Output:
 class Release:
     """The writes of one run. Each returns the rows as written, for later steps to build on."""
 
-    def __init__(self, output: Output, number: int, tables: Mapping[str, dict]):
+    def __init__(self, output: Output, number: int, tables: dict[str, dict]):
         self._output = output
         self._number = number
-        self._run = f"runs/{number:06d}-{uuid4().hex[:8]}"
-        self.tables = dict(tables)
+        self._run = f"runs/{number:012d}-{uuid4().hex[:8]}"
+        self.tables = deepcopy(tables)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -135,12 +152,22 @@ class Release:
             parts[label] = f"{self._run}/{name}/part={label}" if has_rows else None
         self._record(name, rows.schema, parts)
 
-    def upsert(self, name: str, rows: DataFrame, keys: list[str]) -> None:
-        """Add or replace rows by ``keys``. Only they are written; readers take each key's newest."""
-        if len(self._output.parts(name)) >= MAX_UPSERT_PARTS:
-            rows = rows.unionByName(self._output.read(name).join(rows, keys, "left_anti"))
-            del self.tables[name]
-        self.append(name, rows.withColumn(_RELEASE, F.lit(self._number)), f"release {self._number}")
+    def accumulate(self, name: str, rows: DataFrame, keys: list[str] | None = None) -> None:
+        """Add a micro-batch to a growing table; with ``keys``, its rows replace earlier ones.
+
+        Usually only the new rows are written. Now and then a tier of small parts is merged into
+        one part of the next tier, so the parts stay few however long the stream runs.
+        """
+        for tier in count():
+            peers = [part for part in self._output.parts(name) if part.startswith(f"tier {tier} ")]
+            if len(peers) + 1 < MERGE_WIDTH:
+                break
+            older = self._output.read(name, peers)
+            rows = rows.unionByName(older.join(rows, keys, "left_anti") if keys else older)
+            for part in peers:
+                del self.tables[name]["parts"][part]
+        numbered = rows.withColumn(_RELEASE, F.lit(self._number))
+        self.append(name, numbered, f"tier {tier} from release {self._number}")
         self.tables[name]["keys"] = keys
 
     def reserve(self, name: str, file_format: str) -> str:
@@ -160,14 +187,6 @@ class Release:
         }
 
 
-def publish(
-    spark: SparkSession, folder: Folder | None, tables: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Replace ``tables`` in an output folder with one release, and return them as written."""
-    with Output(spark, folder).release() as release:
-        return release.replace_all(tables)
-
-
 def publish_once(
     output: Output, stamp: str, build: Callable[[], Mapping[str, DataFrame]]
 ) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """Finding the declared tables and reading them with their declared types."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache, partial
 from os import PathLike
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.session import concurrently
-from spendlens.sources.csv_files import read_csv
+from spendlens.sources.csv_files import read_csv, read_lines
 from spendlens.sources.output import Folder, Output
-from spendlens.sources.schemas import DECLARED, Table
+from spendlens.sources.schemas import DECLARED, STORED, Table
 from spendlens.sources.scratch import materialize
 
 Folders = Folder | Sequence[Folder]
@@ -81,6 +82,20 @@ def locate(spark: SparkSession, source: Folders, name: str) -> Location:
     return _find(_open_folders(spark, source), name)
 
 
+def delivered_lines(spark: SparkSession, source: Folders) -> DataFrame:
+    """The lines of the stored tables' CSV files in a source, in the shape of ``export_lines``."""
+    folders = _open_folders(spark, source)
+    paths = {}
+    for name in STORED:
+        with suppress(FileNotFoundError):
+            location = _find(folders, name)
+            if location.file_format == "csv":
+                paths[name] = location.paths
+    if not paths:
+        raise FileNotFoundError(f"No CSV files of stored tables in {source}")
+    return read_lines(spark, paths)
+
+
 def fingerprint(spark: SparkSession, source: Folders, names: Iterable[str]) -> str:
     """A value that changes when a file of the tables does. No file's content is read."""
     folders = _open_folders(spark, source)
@@ -124,7 +139,8 @@ def _read_verified(spark: SparkSession, location: Location, name: str) -> DataFr
 
 
 def _require_columns(rows: DataFrame, table: Table) -> None:
-    stored = dict(rows.dtypes)
+    # Timestamps are UTC whether or not the file says so.
+    stored = {name: kind.removesuffix("_ntz") for name, kind in rows.dtypes}
     faults = [
         f"{field.name} should be {declared} but is {stored.get(field.name, 'missing')}"
         for field in table.fields

@@ -34,7 +34,7 @@ def stream_budget_alerts(
     """
     target = Output(spark, output)
 
-    def watch(charges: DataFrame, release: Release, number: int) -> None:
+    def watch(charges: DataFrame, release: Release) -> None:
         moves = materialize(_moves(charges, target))
         centers = open_tables(spark, source).cost_centers.filter(is_active())
         # Only a center that could cross with this batch needs its invoices put in order.
@@ -45,9 +45,9 @@ def stream_budget_alerts(
             at_risk = at_risk.join(target.read(ALERTS), "cost_center_id", "left_anti")
         owners = centers.select("cost_center_id", "budget_owner", "annual_budget")
         alerts = owners.join(first_overspend(charges, at_risk), "cost_center_id")
-        release.append(ALERTS, alerts, f"batch {number}")
+        release.accumulate(ALERTS, alerts)
         spent = money(F.col("spent_before") + F.col("net")).alias("spent")
-        release.upsert(RUNNING_SPEND, moves.select("cost_center_id", spent), ["cost_center_id"])
+        release.accumulate(RUNNING_SPEND, moves.select("cost_center_id", spent), ["cost_center_id"])
 
     charges = (
         read_stream(spark, source, "invoices", files_per_batch)

@@ -21,8 +21,8 @@ def stream_cloud_burn(
     """Keep each cost center's monthly cloud spend current; a late invoice joins its own month."""
     target = Output(spark, output)
 
-    def store(changed: DataFrame, release: Release, _: int) -> None:
-        release.upsert(MONTHLY_TOTALS, changed, ["cost_center_id", "month"])
+    def store(changed: DataFrame, release: Release) -> None:
+        release.accumulate(MONTHLY_TOTALS, changed, ["cost_center_id", "month"])
 
     invoices = read_stream(spark, source, "invoices", files_per_batch)
     follow(center_cloud_months(invoices), target, store, interval)

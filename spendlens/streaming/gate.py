@@ -24,10 +24,10 @@ def validate_invoice_stream(
     """Route arriving invoices to ``accepted_invoices`` or ``quarantine``, and list both."""
     target = Output(spark, output)
 
-    def route(submissions: DataFrame, release: Release, number: int) -> None:
+    def route(submissions: DataFrame, release: Release) -> None:
         judged = gate.validate_invoices(submissions, open_tables(spark, source).cost_centers)
-        release.append(ACCEPTED, judged.filter("accepted"), f"batch {number}")
-        release.append(QUARANTINE, judged.filter(~F.col("accepted")), f"batch {number}")
+        release.accumulate(ACCEPTED, judged.filter("accepted"))
+        release.accumulate(QUARANTINE, judged.filter(~F.col("accepted")))
 
     inbox = read_stream(spark, source, "invoice_inbox", files_per_batch)
     follow(first_deliveries(inbox), target, route, interval)
@@ -56,7 +56,7 @@ def stream_rejection_rates(
     """Keep count of each day's submissions and refusals, by the UTC day they were sent."""
     target = Output(spark, output)
 
-    def count(submissions: DataFrame, release: Release, _: int) -> None:
+    def count(submissions: DataFrame, release: Release) -> None:
         earlier = target.read(DAILY_REJECTIONS) if DAILY_REJECTIONS in target else None
         centers = open_tables(spark, source).cost_centers
         release.replace(DAILY_REJECTIONS, gate.daily_rejections(submissions, centers, earlier))

@@ -23,7 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-BatchWriter = Callable[[DataFrame, Release, int], None]
+BatchWriter = Callable[[DataFrame, Release], None]
 
 
 def read_stream(
@@ -38,7 +38,8 @@ def read_stream(
         # The file source takes a folder or a glob, but not the name of a single file.
         folder, file_name = path.rsplit("/", 1)
         path = f"{folder}/{{{file_name}}}"
-    reader = spark.readStream.schema(DECLARED[name].schema)
+    # By default a file that is a week older than the newest one seen would be ignored.
+    reader = spark.readStream.schema(DECLARED[name].schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -73,7 +74,7 @@ def follow(stream: DataFrame, output: Output, write: BatchWriter, interval: str
             rows = materialize(batch, spark)
             if output.stamp is None or number > output.stamp:
                 with output.release(number) as release:
-                    write(rows, release, number)
+                    write(rows, release)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _defaults(spark, _STATE_SETTINGS):

@@ -44,12 +44,12 @@ def stream_tower_refresh(
             opening = release.replace(OPENING_LEDGER, _ledger_entries(tables.invoices, tables))
             release.replace(TOTALS, _totals(_postings(opening, 1)))
 
-    def revise(submissions: DataFrame, release: Release, _: int) -> None:
+    def revise(submissions: DataFrame, release: Release) -> None:
         newest = last_per_key(submissions, ["invoice_id"], _VERSION)
         offered = _ledger_entries(newest, open_tables(spark, source), *_VERSION)
         changes = materialize(_changes(offered, _counted_entries(submissions, target)))
         new, old = changes.select("new.*"), changes.select("old.*")
-        release.upsert(REVISED_LEDGER, new, ["invoice_id"])
+        release.accumulate(REVISED_LEDGER, new, ["invoice_id"])
         release.replace(TOTALS, _totals(target.read(TOTALS), _postings(new, 1), _postings(old, -1)))
 
     inbox = (
@@ -63,7 +63,8 @@ def stream_tower_refresh(
 
 def _ledger_entries(invoices: DataFrame, tables: Tables, *kept: str) -> DataFrame:
     """Each invoice's tower and amount. The tower is null if its vendor or center is unknown."""
-    supplied = with_vendor(invoices, tables.it_vendors, "vendor_name", "vendor_category", how="left")
+    vendor = ["vendor_name", "vendor_category"]
+    supplied = with_vendor(invoices, tables.it_vendors, *vendor, how="left")
     charged = with_center(supplied, tables.cost_centers, "department_name", how="left")
     is_counted = F.col("vendor_name").isNotNull() & F.col("department_name").isNotNull()
     tower = F.when(is_counted, F.col("it_tower")).alias("it_tower")

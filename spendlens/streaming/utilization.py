@@ -27,7 +27,7 @@ def stream_low_utilization(
     """
     target = Output(spark, output)
 
-    def store(changed: DataFrame, release: Release, _: int) -> None:
+    def store(changed: DataFrame, release: Release) -> None:
         licenses = open_tables(spark, source).software_licenses
         priced = changed.join(licenses, "license_id").select(
             *changed.columns,
@@ -35,7 +35,7 @@ def stream_low_utilization(
             money(resizing_saving()).alias("potential_annual_saving"),
             "is_active",
         )
-        release.upsert(CURRENT_USE, priced, ["license_id"])
+        release.accumulate(CURRENT_USE, priced, ["license_id"])
 
     newest = F.max(F.struct(*SNAPSHOT_ORDER, "utilization_pct"))
     readings = (
