@@ -22,7 +22,8 @@ def broken_rules(row: dict, table: Table) -> list[tuple[str, str]]:
 
 
 def unique_values(row: dict, table: Table) -> set[tuple]:
-    return {(name, str(row[name]).lower()) for name in table.unique_columns if row[name] is not None}
+    filled = [name for name in table.unique_columns if row[name] is not None]
+    return {(name, str(row[name]).lower()) for name in filled}
 
 
 def is_orphan(row: dict, table: Table, keys: dict[str, set]) -> bool:

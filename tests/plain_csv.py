@@ -58,7 +58,8 @@ def _typed(text: str, field: Field) -> object:
     if field.data_type == schemas.DATE:
         return date.fromisoformat(_spelled(r"\d{4}-\d\d-\d\d", text))
     if field.data_type in (schemas.ID, schemas.INT):
-        value, limit = int(_spelled(r"-?\d+", text)), 2 ** (63 if field.data_type == schemas.ID else 31)
+        value = int(_spelled(r"-?\d+", text))
+        limit = 2**63 if field.data_type == schemas.ID else 2**31
         fits = -limit <= value < limit
     else:
         value = Decimal(_spelled(r"-?\d+(\.\d\d?)?", text))

@@ -17,6 +17,15 @@ from pyspark.sql.types import DateType, DecimalType, TimestampType
 from spendlens.catalog import equivalent_sql
 from spendlens.sources.schemas import DECLARED, Field
 
+# Makes small tables behave like huge ones: no broadcasts, and partitions that need splitting.
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """A declared table. Omitted columns are null; dates and amounts may be given as text."""
@@ -80,6 +89,13 @@ def run_sql(sql: str, folder: Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def executed_plan(result: DataFrame, *, run=False) -> str:
+    """The physical plan; with ``run``, as adaptive execution has left it."""
+    if run:
+        result.collect()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

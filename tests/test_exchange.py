@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from spendlens import Output, open_tables
 from spendlens.plans import exchange, quality
+from spendlens.sources import csv_files
 from spendlens.sources.csv_files import parse_lines, read_lines
 from spendlens.sources.schemas import CONTRACTS, INVOICES, STORED
 from tests import one_by_one
@@ -28,6 +29,12 @@ def marked(line_id: int, row: dict | None, table) -> tuple:
     return (line_id, row is not None, *[row and row[name] for name in table.columns])
 
 
+def cut_into(spark, splits: int):
+    """Have every scan cut its files into about that many splits, however small they are."""
+    sizing = {"spark.sql.files.minPartitionNum": splits, "spark.sql.files.openCostInBytes": 1}
+    return settings(spark, sizing)
+
+
 def test_contract_lines_are_read_as_a_plain_parser_reads_them(spark, source):
     expected = parsed_by_hand(source, CONTRACTS, fill_defaults=False)
     assert_same_rows(
@@ -83,11 +90,36 @@ def test_loading_equals_loading_line_by_line(spark, source, tmp_path):
     refused = {line_id: verdict for line_id, _, _, verdict in verdicts if verdict != "loaded"}
     assert_same_rows(
         rows_of(output.read("quarantine")),
-        [(*line.values(), refused[line["line_id"]]) for line in lines if line["line_id"] in refused],
+        [(*row.values(), refused[row["line_id"]]) for row in lines if row["line_id"] in refused],
     )
     assert quality.check_foreign_keys(spark, tmp_path).isEmpty()
 
 
+def test_loading_from_files_cascades_rejections_to_children(spark, tmp_path):
+    files = {
+        "cost_centers": ["cost_center_id,department_name,annual_budget", "1,Ops,5", "2,NULL,5"],
+        "it_vendors": ["vendor_name,vendor_id", '"Two\nlines",1', "Again,1"],
+        "software_licenses": ["license_id,vendor_id,cost_center_id", "1,1,1", "2,1,2"],
+        "license_usage_log": ["log_id,license_id", "1,1", "2,2", "3"],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\r\n".join(lines))
+    verdicts = exchange.load_database(spark, tmp_path, tmp_path / "output", from_files=True)
+    assert rows_of(verdicts.orderBy("line_id"), "table_name", "verdict") == [
+        ("cost_centers", "loaded"),
+        ("cost_centers", "domain"),
+        ("it_vendors", "loaded"),
+        ("it_vendors", "duplicate"),
+        ("license_usage_log", "loaded"),
+        ("license_usage_log", "orphan"),
+        ("license_usage_log", "malformed"),
+        ("software_licenses", "loaded"),
+        ("software_licenses", "orphan"),
+    ]
+    vendors = open_tables(spark, tmp_path / "output").it_vendors
+    assert rows_of(vendors, "vendor_name", "preferred") == [("Two\nlines", 0)]
+
+
 def test_exported_records_are_spelled_in_the_dialect(spark, source, tmp_path):
     expected = [
         (name, row[STORED[name].key], ",".join(map(render_field, row.values())))
@@ -106,7 +138,7 @@ def test_an_export_replaces_the_last_and_reads_back_exactly_in_many_splits(
     spark, awkward, small_sample, tmp_path
 ):
     exchange.export_table(spark, small_sample, tmp_path)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with cut_into(spark, 12):
         exchange.export_table(spark, awkward, tmp_path, tables=tuple(STORED))
         imported = open_tables(spark, tmp_path)
         for name in STORED:
@@ -114,13 +146,13 @@ def test_an_export_replaces_the_last_and_reads_back_exactly_in_many_splits(
             assert_same_rows(rows_of(imported[name]), original)
 
 
-@pytest.mark.parametrize("split_bytes", ["3", "11", "1000"])
-def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize("splits", [1, 7, 25])
+def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, splits):
     records = ['1,"a\r\n\r\nb"', "2,plain", '3,"x\n""y""\n",', '4,"\n","\n"', "", "5,end"]
-    (tmp_path / "a.csv").write_bytes("\r\n".join(["﻿id,text", *records]).encode())
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["\ufeffid,text", *records]).encode())
     (tmp_path / "b.csv").write_bytes(b"other\nunix\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        lines = read_lines(spark, [str(tmp_path)]).orderBy("line_id")
+    with cut_into(spark, splits):
+        lines = read_lines(spark, {"notes": [str(tmp_path)]}).orderBy("line_id")
         found = rows_of(lines, "header_line", "line_text")
     assert found == [*[("id,text", record) for record in records], ("other", "unix")]
 
@@ -131,3 +163,10 @@ def test_importing_an_unreadable_line_fails_and_names_the_file(spark, tmp_path,
     (tmp_path / "it_vendors.csv").write_text(f"vendor_id,vendor_name\r\n{line}\r\n")
     with pytest.raises(PySparkException, match="Unreadable line in .*it_vendors.csv"):
         open_tables(spark, tmp_path).it_vendors.select("vendor_name").collect()
+
+
+def test_a_runaway_quote_fails_before_the_file_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 10)
+    (tmp_path / "it_vendors.csv").write_text('vendor_id,vendor_name\n1,"open\n' + "2,Next\n" * 20)
+    with pytest.raises(PySparkException, match="never closed in .*it_vendors.csv"):
+        open_tables(spark, tmp_path).it_vendors.collect()

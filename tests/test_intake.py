@@ -37,7 +37,8 @@ def test_governed_load_equals_inserting_one_by_one(spark, source, tmp_path):
     inserted = [row for row, outcome in judged if outcome == "inserted"]
     refused = [(*row.values(), outcome) for row, outcome in judged if outcome != "inserted"]
     output = Output(spark, tmp_path)
-    assert_same_rows(rows_of(output.read("invoices")), invoice_tuples(tables["invoices"] + inserted))
+    merged = invoice_tuples(tables["invoices"] + inserted)
+    assert_same_rows(rows_of(output.read("invoices")), merged)
     assert_same_rows(rows_of(output.read("quarantine")), refused)
 
 
@@ -79,7 +80,12 @@ def test_an_orphan_is_a_duplicate_only_after_its_id_was_taken(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [intake.insert_ignore, intake.invoice_upsert, intake.insert_strict, intake.governed_invoice_load],
+    [
+        intake.insert_ignore,
+        intake.invoice_upsert,
+        intake.insert_strict,
+        intake.governed_invoice_load,
+    ],
 )
 def test_merging_the_same_inbox_into_the_result_changes_no_invoice(spark, awkward, tmp_path, job):
     job(spark, awkward, tmp_path)

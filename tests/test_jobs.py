@@ -95,7 +95,8 @@ def test_the_whole_analysis_resumes_without_shifting_twice(spark, awkward, tmp_p
 
     assert Output(spark, output / "shifted").folders("invoices") == shifted_before
     moved = write_tables(tmp_path / "moved", **{n: shifted_by_hand(awkward, n) for n in STORED})
-    assert [[n for n, _, _ in counts].count(module) for module in range(8)] == [6, 6, 3, 4, 3, 3, 4, 1]
+    modules = [number for number, _, _ in counts]
+    assert [modules.count(number) for number in range(8)] == [6, 6, 3, 4, 3, 3, 4, 1]
     for number, report, row_count in counts:
         sql = equivalent_sql(report).replace("2027", "2032").replace("2026", "2031")
         expected = run_sql(sql, moved if number else awkward).to_pylist()
@@ -195,7 +196,7 @@ def test_registering_views_again_replaces_them(spark, awkward, empty):
 def test_a_missing_or_mistyped_column_stops_a_job_before_it_writes(spark, tmp_path):
     source = write_tables(tmp_path / "source")
     pq.write_table(pa.table({"employee_id": ["one"]}), source / "employees.parquet")
-    complaint = "employee_id should be bigint but is string; first_name should be string but is miss"
+    complaint = "employee_id should be bigint but is string; first_name .* is missing"
     with pytest.raises(SchemaMismatch, match=complaint):
         exploration.exploration_module(spark, source, tmp_path / "output")
     assert not (tmp_path / "output").exists()

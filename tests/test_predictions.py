@@ -23,9 +23,10 @@ def label_of(invoice: dict) -> str | None:
 
 
 def lateness_of(invoice: dict) -> bool | None:
-    if (invoice["status"] or "").lower() != "paid" or None in (invoice["paid_date"], invoice["due_date"]):
+    paid, due = invoice["paid_date"], invoice["due_date"]
+    if (invoice["status"] or "").lower() != "paid" or None in (paid, due):
         return None
-    return invoice["paid_date"] > invoice["due_date"]
+    return paid > due
 
 
 def by_vendor(invoices: list[dict], outcome) -> dict[int | None, list]:
@@ -88,7 +89,8 @@ def test_held_out_categories_beat_the_vendors_commonest(spark, sample):
     predicted = column_by(model, "invoice_id", "predicted_category")
     held_out = [i for i in invoices if i["invoice_id"] in predicted and label_of(i)]
     accuracy = fmean(predicted[i["invoice_id"]] == label_of(i) for i in held_out)
-    guessing = fmean(commonest.get(i["vendor_id"], commonest[None]) == label_of(i) for i in held_out)
+    guesses = [commonest.get(i["vendor_id"], commonest[None]) for i in held_out]
+    guessing = fmean(guess == label_of(i) for guess, i in zip(guesses, held_out))
     assert len(held_out) > 1000 and accuracy > guessing + 0.05
 
 
@@ -121,7 +123,8 @@ def test_held_out_lateness_beats_the_vendors_late_share(spark, sample):
     chance = column_by(model, "invoice_id", "late_probability")
     held_out = [i for i in invoices if i["invoice_id"] in chance and lateness_of(i) is not None]
     error = fmean((chance[i["invoice_id"]] - lateness_of(i)) ** 2 for i in held_out)
-    plain = fmean((shares.get(i["vendor_id"], shares[None]) - lateness_of(i)) ** 2 for i in held_out)
+    guesses = [shares.get(i["vendor_id"], shares[None]) for i in held_out]
+    plain = fmean((guess - lateness_of(i)) ** 2 for guess, i in zip(guesses, held_out))
     assert len(held_out) > 1000 and error < plain
 
 
