@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.flags import is_active
 from spendlens.functions.money import exact
 from spendlens.functions.text import empty_to_null, is_label
-from spendlens.operators.gate import distinct_submissions, validate_invoices
+from spendlens.operators.gate import distinct_submissions, is_open
 from spendlens.scaling.joins import skew_join
 
 # The largest amount that each job title may approve for its own cost center.
@@ -34,10 +34,8 @@ def route_approvals(
     then to the budget owner, and at last to central finance, so it always gets an approver.
     """
     roles = sorted(limits, key=limits.get)
-    open_centers = validate_invoices(centers.select("cost_center_id", "budget_owner"), centers)
-    desks = open_centers.filter("accepted").join(
-        _role_holders(employees, roles), "cost_center_id", "left"
-    )
+    open_centers = centers.filter(is_open()).select("cost_center_id", "budget_owner")
+    desks = open_centers.join(_role_holders(employees, roles), "cost_center_id", "left")
 
     def may_approve(role: str) -> Column:
         return F.abs("amount_gross") <= exact(limits[role])

@@ -1,10 +1,10 @@
 """Predicting an invoice's category from its vendor and the words of its description.
 
-A category's score is its overall share, times a factor for the vendor, times a factor for the
-wording: Bayes' rule with the two taken as independent. Words of one phrase are anything but
-independent, so their evidence is averaged, each word weighted by how telling it is.
+A label's score is the vendor's smoothed count of it, times the lift that the wording gives it:
+Bayes' rule with the two taken as independent. Words of one phrase are anything but independent,
+so their lifts are averaged, each word weighted by how telling it is.
 
-The model is tables of counts. It grows with vendors and vocabulary, and stays on the cluster.
+The model is tables of counts. It grows with vendors, words and labels, and stays on the cluster.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from spendlens.functions.text import empty_to_null
 from spendlens.scaling.joins import skew_join
 from spendlens.sources.scratch import materialize
 
-# Counts are smoothed with this many imagined invoices, spread like all invoices are.
+# Counts are smoothed with this many imagined invoices, spread over the labels like all invoices.
 VENDOR_SMOOTHING = 2.0
 WORD_SMOOTHING = 10.0
 
@@ -30,7 +30,7 @@ def category_label() -> Column:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``shares`` has a row per label, ``vendors`` per vendor and ``words`` per word."""
+    """Each label's overall ``share``, its ``count`` per vendor and its ``pull`` per word."""
 
     shares: DataFrame
     vendors: DataFrame
@@ -41,64 +41,67 @@ class CategoryModel:
         """Learn from the invoices that have a category."""
         labelled = invoices.withColumn("label", category_label()).dropna(subset="label")
         by_vendor = materialize(labelled.groupBy("vendor_id", "label").count())
-        everything = by_vendor.agg(F.sum("count")).scalar()
         shares = materialize(
             by_vendor.groupBy("label")
-            .agg(F.sum("count").alias("count"))
-            .select("label", (F.col("count") / everything).alias("share"))
+            .agg(F.sum("count").alias("uses"))
+            .withColumn("share", F.col("uses") / by_vendor.agg(F.sum("count")).scalar())
+            .drop("uses")
         )
-        by_word = labelled.select(F.explode(_words()).alias("word"), "label")
+        by_word = labelled.withColumn("word", F.explode(_words())).groupBy("word", "label").count()
         return cls(
             shares,
-            _vendor_evidence(by_vendor.join(shares, "label"), vendors),
-            materialize(_word_evidence(by_word.groupBy("word", "label").count(), shares)),
+            by_vendor.unionByName(_borrowed_counts(by_vendor, vendors)).join(shares, "label"),
+            _word_pulls(materialize(by_word.join(shares, "label"))),
         )
 
-    def predict(self, invoices: DataFrame) -> DataFrame:
-        """Add ``predicted_category``, null only if nothing was learned. ``category`` is unread."""
-        worded = invoices.withColumn("wording", F.concat_ws(" ", _words()))
-        labels = self.shares.agg(F.collect_list(F.struct("label", "share"))).scalar()
-
-        def ranked(entry: Column) -> Column:
-            score = entry.share * _factor("vendor", entry.label) * _factor("text", entry.label)
-            # Single precision hides the order of summing, so that ties always go by the label.
-            return F.struct((-score).cast("float").alias("rank"), entry.label.alias("label"))
-
-        best = F.array_min(F.transform("labels", ranked)).label
+    def predict(self, invoices: DataFrame, *kept: Column) -> DataFrame:
+        """``invoice_id``, the ``kept`` columns and ``predicted_category``, ignoring ``category``.
+
+        The prediction is null only if nothing was learned. Not every label has to be scored: the
+        winner is either one that the vendor has used, or the best by the wording alone.
+        """
+        wording = F.concat_ws(" ", _words()).alias("wording")
+        cases = materialize(invoices.select("invoice_id", *kept, "vendor_id", wording))
+        identity = cases.columns[:-2]
+        lifts = materialize(self._lifts(cases))
+        smoothing = VENDOR_SMOOTHING * F.col("share")
+        lift = F.coalesce("lift", F.lit(1.0))
+
+        familiar = cases.join(self.vendors, "vendor_id").join(lifts, ["wording", "label"], "left")
+        commonest = self.shares.agg(F.min(_bid(smoothing))).scalar()
+        best_by_wording = (
+            lifts.join(self.shares, "label")
+            .groupBy("wording")
+            .agg(F.min(_bid(smoothing * lift)).alias("bid"))
+        )
+        unfamiliar = skew_join(cases, best_by_wording, "wording", "left")
         return (
-            skew_join(worded, self._text_evidence(worded), "wording", "left")
-            .transform(skew_join, self.vendors, "vendor_id", "left")
-            .withColumn("labels", labels)
-            .select(*invoices.columns, best.alias("predicted_category"))
+            familiar.select(*identity, _bid((F.col("count") + smoothing) * lift).alias("bid"))
+            .union(unfamiliar.select(*identity, F.least("bid", commonest)))
+            .groupBy(*identity)
+            .agg(F.min("bid").label.alias("predicted_category"))
         )
 
-    def _text_evidence(self, worded: DataFrame) -> DataFrame:
-        """Each distinct wording's gain per label, worked out once however often it occurs."""
+    def _lifts(self, cases: DataFrame) -> DataFrame:
+        """Each distinct wording's ``lift`` per label, relative to labels its words never had."""
         known_words = (
-            worded.select("wording")
+            cases.select("wording")
             .distinct()
             .withColumn("word", F.explode(F.split("wording", " ")))
-            .join(self.words, "word")
+            .transform(skew_join, self.words, "word")
         )
+        floors = known_words.groupBy("wording").agg(F.sum("floor").alias("floor"))
         pulls = known_words.groupBy("wording", "label").agg(F.sum("pull").alias("pull"))
-        is_floor = F.col("label").isNull()
-        per_wording = pulls.groupBy("wording").agg(
-            F.map_from_entries(F.collect_list(F.when(~is_floor, F.struct("label", "pull")))).alias(
-                "pulls"
-            ),
-            F.max(F.when(is_floor, F.col("pull"))).alias("floor"),
-        )
-        gains = F.transform_values("pulls", lambda _, pull: F.try_divide(pull, F.col("floor")))
-        return per_wording.select("wording", gains.alias("text"))
+        lift = 1 + F.try_divide("pull", "floor")
+        return pulls.join(floors, "wording").select("wording", "label", lift.alias("lift"))
 
 
 def backtest(invoices: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
     """Learn from labelled invoices dated before ``cutoff`` and predict all the others."""
-    is_training = holds(F.col("invoice_date") < cutoff) & category_label().isNotNull()
-    model = CategoryModel.fit(invoices.filter(F.col("invoice_date") < cutoff), vendors)
-    return model.predict(invoices.filter(~is_training)).select(
-        "invoice_id", category_label().alias("actual_category"), "predicted_category"
-    )
+    is_earlier = F.col("invoice_date") < cutoff
+    model = CategoryModel.fit(invoices.filter(is_earlier), vendors)
+    others = invoices.filter(~holds(is_earlier) | category_label().isNull())
+    return model.predict(others, category_label().alias("actual_category"))
 
 
 def _words() -> Column:
@@ -107,50 +110,44 @@ def _words() -> Column:
     return F.sort_array(F.array_distinct(found))
 
 
-def _factor(gains: str, label: Column) -> Column:
-    return 1 + F.coalesce(F.try_element_at(gains, label), F.lit(0.0))
+def _bid(score: Column) -> Column:
+    """A label and its score; the least bid wins.
 
+    Single precision hides the order of summing, so that ties go by the label.
+    """
+    return F.struct((-score).cast("float").alias("rank"), "label")
 
-def _vendor_evidence(counts: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Each vendor's gain per label. A vendor without history borrows that of its trade."""
-
-    def gains_by(rows: DataFrame, key: str, name: str) -> DataFrame:
-        gain = F.sum("count") / (VENDOR_SMOOTHING * F.max("share"))
-        per_label = rows.groupBy(key, "label").agg(gain.alias("gain"))
-        gains = F.map_from_entries(F.collect_list(F.struct("label", "gain")))
-        return per_label.groupBy(key).agg(gains.alias(name))
 
+def _borrowed_counts(by_vendor: DataFrame, vendors: DataFrame) -> DataFrame:
+    """For each vendor without history, the counts of an average vendor of its trade."""
     trades = vendors.select("vendor_id", category_label().alias("trade"))
-    borrowed = skew_join(
-        trades, gains_by(counts.join(trades, "vendor_id"), "trade", "borrowed"), "trade"
-    )
-    return (
-        gains_by(counts, "vendor_id", "own")
-        .join(borrowed, "vendor_id", "full")
-        .select("vendor_id", F.coalesce("own", "borrowed").alias("vendor"))
+    sizes = trades.groupBy("trade").agg(F.count("*").alias("vendors"))
+    typical = (
+        by_vendor.join(trades, "vendor_id")
+        .groupBy("trade", "label")
+        .agg(F.sum("count").alias("uses"))
+        .join(sizes, "trade")
+        .withColumn("count", F.col("uses") / F.col("vendors"))
     )
+    newcomers = trades.join(by_vendor, "vendor_id", "left_anti")
+    return skew_join(newcomers, typical, "trade").select(by_vendor.columns)
 
 
-def _word_evidence(counts: DataFrame, shares: DataFrame) -> DataFrame:
-    """How hard each word pulls toward each label, and under a null label toward all alike.
+def _word_pulls(counts: DataFrame) -> DataFrame:
+    """How hard each word pulls toward each of its labels.
 
     A word's weight is the divergence of its labels from the overall shares, so filler has none.
+    Smoothing pulls toward all labels alike; that ``floor`` is spread over the word's rows.
     """
-    seen = (
-        counts.join(shares, "label")
-        .withColumn("lift", F.col("count") / F.col("share"))
-        .groupBy("word")
-        .agg(
-            F.collect_list(F.struct("label", "lift")).alias("lifts"),
-            F.sum("count").alias("uses"),
-            F.sum(F.col("count") * F.log("lift")).alias("surprise"),
-        )
+    count, uses = F.col("count"), F.col("uses")
+    divergence = F.sum(count * F.log(count / F.col("share"))) / F.sum(count) - F.log(F.sum(count))
+    words = counts.groupBy("word").agg(
+        F.sum(count).alias("uses"), F.round(divergence, 9).alias("divergence")
     )
-    uses = F.col("uses")
-    divergence = F.greatest(F.round(F.col("surprise") / uses - F.log(uses), 9), F.lit(0.0))
-    floor = F.struct(F.lit(None).cast("string").alias("label"), F.lit(WORD_SMOOTHING).alias("lift"))
-    return seen.select(
+    weight = F.col("divergence") / (uses + WORD_SMOOTHING)
+    return counts.join(words, "word").select(
         "word",
-        (divergence / (uses + WORD_SMOOTHING)).alias("weight"),
-        F.inline(F.array_append("lifts", floor)),
-    ).select("word", "label", (F.col("weight") * F.col("lift")).alias("pull"))
+        "label",
+        (weight * count / F.col("share")).alias("pull"),
+        (weight * WORD_SMOOTHING * count / uses).alias("floor"),
+    )

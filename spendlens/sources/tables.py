@@ -28,7 +28,8 @@ class SchemaMismatch(ValueError):
 class Tables:
     """The declared tables by name, as attributes or keys. Each is opened on first use.
 
-    ``Tables(spark.table)`` reads them from a catalog.
+    ``Tables(spark.table)`` reads them from a catalog. Columns that are not declared, such as
+    partition columns, are left out.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
@@ -43,7 +44,9 @@ class Tables:
         return Tables(lambda name: frames[name] if name in frames else self[name])
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open_table(name)
+        rows = self._open_table(name)
+        declared = [column for column in DECLARED[name].columns if column in rows.columns]
+        return rows if rows.columns == declared else rows.select(declared)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in DECLARED:

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.sources.files import Files
@@ -23,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams in other threads share the session's settings, so they start one at a time.
+_starting = Lock()
+
 BatchWriter = Callable[[DataFrame, Release], None]
 
 
@@ -42,7 +46,7 @@ def read_stream(
     reader = spark.readStream.schema(DECLARED[name].schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).select(DECLARED[name].columns)
 
 
 def first_deliveries(inbox: DataFrame) -> DataFrame:
@@ -54,8 +58,8 @@ def first_deliveries(inbox: DataFrame) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch["submission_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            ids = batch["submission_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
 
     return inbox.mapInArrow(thin, inbox.schema).dropDuplicates(["submission_id"])
 
@@ -77,7 +81,7 @@ def follow(stream: DataFrame, output: Output, write: BatchWriter, interval: str
                     write(rows, release)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
+    with _starting, _defaults(spark, _STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{output.root}/checkpoint")

@@ -6,7 +6,7 @@ written once, and ``revised_ledger`` for those that the stream has touched since
 looks up only its own invoices there and moves the totals by the difference.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.money import total
@@ -15,6 +15,7 @@ from spendlens.operators.taxonomy import classify
 from spendlens.scaling.joins import union_all
 from spendlens.scaling.picking import last_per_key
 from spendlens.sources.output import Folder, Output, Release
+from spendlens.sources.schemas import INBOX
 from spendlens.sources.scratch import materialize
 from spendlens.sources.tables import Folders, Tables, open_tables
 from spendlens.streaming.runner import BEFORE_FIRST_BATCH, follow, read_stream
@@ -40,13 +41,16 @@ def stream_tower_refresh(
     target = Output(spark, output)
     if OPENING_LEDGER not in target:
         tables = open_tables(spark, source, verify=["invoices", "it_vendors", "cost_centers"])
+        never_sent = {name: F.lit(None).cast(INBOX.schema[name].dataType) for name in _VERSION}
+        stored = tables.invoices.withColumns(never_sent)
         with target.release(BEFORE_FIRST_BATCH) as release:
-            opening = release.replace(OPENING_LEDGER, _ledger_entries(tables.invoices, tables))
+            entries = _ledger_entries(stored, tables).orderBy("invoice_id")
+            opening = release.replace(OPENING_LEDGER, entries)
             release.replace(TOTALS, _totals(_postings(opening, 1)))
 
     def revise(submissions: DataFrame, release: Release) -> None:
         newest = last_per_key(submissions, ["invoice_id"], _VERSION)
-        offered = _ledger_entries(newest, open_tables(spark, source), *_VERSION)
+        offered = _ledger_entries(newest, open_tables(spark, source))
         changes = materialize(_changes(offered, _counted_entries(submissions, target)))
         new, old = changes.select("new.*"), changes.select("old.*")
         release.accumulate(REVISED_LEDGER, new, ["invoice_id"])
@@ -61,47 +65,43 @@ def stream_tower_refresh(
     return target.read(TOTALS)
 
 
-def _ledger_entries(invoices: DataFrame, tables: Tables, *kept: str) -> DataFrame:
+def _ledger_entries(invoices: DataFrame, tables: Tables) -> DataFrame:
     """Each invoice's tower and amount. The tower is null if its vendor or center is unknown."""
     vendor = ["vendor_name", "vendor_category"]
     supplied = with_vendor(invoices, tables.it_vendors, *vendor, how="left")
     charged = with_center(supplied, tables.cost_centers, "department_name", how="left")
     is_counted = F.col("vendor_name").isNotNull() & F.col("department_name").isNotNull()
     tower = F.when(is_counted, F.col("it_tower")).alias("it_tower")
-    return classify(charged).select("invoice_id", tower, "amount_gross", *kept)
+    return classify(charged).select("invoice_id", tower, "amount_gross", *_VERSION)
 
 
 def _counted_entries(submissions: DataFrame, target: Output) -> DataFrame:
-    """The ledger rows of the submitted invoices.
+    """The entry with which each of the submitted invoices is now counted, if any.
 
-    Ids rise in booking order, so bounding them lets the scan skip the files of older invoices.
+    The opening ledger is sorted by id, so bounding the ids skips the files of older invoices.
     """
     low, high = submissions.agg(F.min("invoice_id"), F.max("invoice_id")).first()
     ledgers = [target.read(name) for name in (OPENING_LEDGER, REVISED_LEDGER) if name in target]
-    return (
+    entries = (
         union_all(ledgers)
         .filter(F.col("invoice_id").between(low, high))
         .join(submissions.select("invoice_id").distinct(), "invoice_id", "left_semi")
     )
+    return last_per_key(entries, ["invoice_id"], _VERSION)
 
 
 def _changes(offered: DataFrame, counted: DataFrame) -> DataFrame:
     """Structs ``new`` and ``old`` for each offered entry that is newer than the one counted."""
 
-    def newest(is_offered: bool) -> Column:
-        version = F.when(F.col("is_offered") == is_offered, F.struct(*_VERSION))
-        return F.max_by(F.struct(*offered.columns), version)
-
-    def version_of(entry: str) -> Column:
-        return F.struct(*[F.col(entry)[name].alias(name) for name in _VERSION])
+    def packed(entries: DataFrame, name: str) -> DataFrame:
+        version = F.struct(*_VERSION).alias(f"{name}_version")
+        return entries.select("invoice_id", version, F.struct(*entries.columns).alias(name))
 
-    both = union_all(
-        rows.withColumn("is_offered", F.lit(rows is offered)) for rows in (offered, counted)
-    )
     return (
-        both.groupBy("invoice_id")
-        .agg(newest(True).alias("new"), newest(False).alias("old"))
-        .filter(version_of("new") > version_of("old"))
+        packed(offered, "new")
+        .join(packed(counted, "old"), "invoice_id", "left")
+        .filter(F.col("old").isNull() | (F.col("new_version") > F.col("old_version")))
+        .select("new", "old")
     )
 
 

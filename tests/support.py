@@ -73,13 +73,16 @@ def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple], *, order
     assert len(found) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: Path, *, in_any_order=False) -> None:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, name: str, folder: Path, *, in_any_order=False
+) -> None:
     """Hold a result to the SQL of that name, row order included if the SQL ends in ORDER BY."""
     sql = equivalent_sql(name)
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql, folder)
-    assert result.columns == expected.column_names
+    assert found.column_names == expected.column_names
     ordered = any(line.startswith("ORDER BY") for line in sql.splitlines()[-2:])
-    assert_same_rows(rows_of(result), _tuples(expected), ordered=ordered and not in_any_order)
+    assert_same_rows(_tuples(found), _tuples(expected), ordered=ordered and not in_any_order)
 
 
 def run_sql(sql: str, folder: Path) -> pa.Table:

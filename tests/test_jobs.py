@@ -202,6 +202,13 @@ def test_a_missing_or_mistyped_column_stops_a_job_before_it_writes(spark, tmp_pa
     assert not (tmp_path / "output").exists()
 
 
+def test_a_partitioned_table_is_read_with_its_declared_columns_in_order(spark, awkward, tmp_path):
+    invoices = open_tables(spark, awkward).invoices.withColumn("year", F.year("invoice_date"))
+    invoices.write.partitionBy("year", "is_capex").parquet(str(tmp_path / "invoices"))
+    partitioned = open_tables(spark, tmp_path, verify=["invoices"]).invoices
+    assert_same_rows(rows_of(partitioned), rows_of(invoices.drop("year")))
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table invoices"):
         open_tables(spark, tmp_path)["invoices"]
