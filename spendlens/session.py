@@ -1,5 +1,6 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
+import warnings
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -30,6 +31,20 @@ def start_session(app_name: str = "spendlens") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
+def warn_unless_hot_keys_split(spark: SparkSession) -> None:
+    """Warn if the session's settings would leave all rows of a hot join key to one task."""
+    setting = spark.conf.get
+    needed = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"]
+    missing = [key for key in needed if setting(key).lower() != "true"]
+    exact_sizes_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    averages_sizes = int(setting("spark.sql.shuffle.partitions")) > exact_sizes_up_to
+    if averages_sizes and float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) <= 0:
+        missing.append("spark.shuffle.accurateBlockSkewedFactor")
+    if missing:
+        advice = ", ".join(f"{key}={SETTINGS[key]}" for key in missing)
+        warnings.warn(f"Hot join keys will not be split. Set {advice}.", RuntimeWarning, 3)
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

@@ -105,14 +105,14 @@ def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFra
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder of UTF-8 files, each with a header and CRLF line ends.
 
-    Every partition becomes one file, without a shuffle. The first file holds only the header, so
-    that a table without rows still shows its columns.
+    Every partition becomes one file, without a shuffle, and its first row brings the header along.
+    A blank row leads the way, so that a table without rows still shows its columns.
     """
-    header = ",".join(rows.columns)
-    opening = F.when(_position_in_partition() == 0, header + csv_dialect.LINE_END).otherwise("")
-    records = rows.select(F.concat(opening, csv_dialect.render_record(rows.schema)))
-    header_only = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("value"))
-    writer = header_only.union(records).write.option("maxRecordsPerFile", 0)
+    blank = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("record"))
+    records = blank.union(rows.select(csv_dialect.render_record(rows.schema)))
+    header = F.when(_position_in_partition() == 0, ",".join(rows.columns))
+    text = records.select(F.concat_ws(csv_dialect.LINE_END, header, "record"))
+    writer = text.write.option("maxRecordsPerFile", 0)
     writer.text(folder, compression="none", lineSep=csv_dialect.LINE_END)
     Files(rows.sparkSession, folder).change_suffixes(folder, ".txt", ".csv")
 

@@ -9,7 +9,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.session import concurrently
+from spendlens.session import concurrently, warn_unless_hot_keys_split
 from spendlens.sources.csv_files import read_csv, read_lines
 from spendlens.sources.output import Folder, Output
 from spendlens.sources.schemas import DECLARED, STORED, Table
@@ -69,6 +69,7 @@ def open_tables(spark: SparkSession, source: Source, *, verify: Iterable[str] =
     The tables named in ``verify`` are checked at once for missing and mistyped columns. Jobs do
     that before they write anything; without it a missing column reads as null.
     """
+    warn_unless_hot_keys_split(spark)
     if isinstance(source, Tables):
         for name in verify:
             _require_columns(source[name], DECLARED[name])

@@ -134,6 +134,20 @@ def test_exported_records_are_spelled_in_the_dialect(spark, source, tmp_path):
         assert texts and all(text.startswith(header) and text.endswith("\r\n") for text in texts)
 
 
+@pytest.mark.parametrize("shape", ["local", "one partition", "empty first partition"])
+def test_every_file_has_one_header_whatever_the_partitioning(spark, tmp_path, shape):
+    rows = {
+        "local": spark.sql("VALUES (7), (8), (9) AS numbers (id)"),
+        "one partition": spark.range(7, 10).coalesce(1),
+        "empty first partition": spark.range(0, 10, 1, 5).filter("id > 6"),
+    }[shape]
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        csv_files.write_csv(rows, str(tmp_path / "numbers"))
+    files = [file.read_text().splitlines() for file in tmp_path.glob("numbers/*.csv")]
+    assert all(lines[:1] == ["id"] for lines in files)
+    assert sorted(line for lines in files for line in lines[1:]) == ["7", "8", "9"]
+
+
 def test_an_export_replaces_the_last_and_reads_back_exactly_in_many_splits(
     spark, awkward, small_sample, tmp_path
 ):
