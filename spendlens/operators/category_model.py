@@ -22,6 +22,9 @@ from spendlens.sources.scratch import materialize
 VENDOR_SMOOTHING = 2.0
 WORD_SMOOTHING = 10.0
 
+# All that a prediction depends on.
+_CASE = ["vendor_id", "wording"]
+
 
 def category_label() -> Column:
     """The category in lower case without outer spaces; null if that leaves nothing."""
@@ -57,16 +60,23 @@ class CategoryModel:
     def predict(self, invoices: DataFrame, *kept: Column) -> DataFrame:
         """``invoice_id``, the ``kept`` columns and ``predicted_category``, ignoring ``category``.
 
-        The prediction is null only if nothing was learned. Not every label has to be scored: the
-        winner is either one that the vendor has used, or the best by the wording alone.
+        The prediction is null only if nothing was learned. It is made once per vendor and wording,
+        however many invoices share them.
         """
         wording = F.concat_ws(" ", _words()).alias("wording")
-        cases = materialize(invoices.select("invoice_id", *kept, "vendor_id", wording))
-        identity = cases.columns[:-2]
+        worded = materialize(invoices.select("invoice_id", *kept, "vendor_id", wording))
+        cases = materialize(worded.select(_CASE).distinct())
+        return skew_join(worded, self._best_labels(cases), _CASE, "left").drop(*_CASE)
+
+    def _best_labels(self, cases: DataFrame) -> DataFrame:
+        """The label with the highest score for each case.
+
+        Not every label has to be scored: the winner is one that the vendor has used, the best by
+        the wording alone, or the commonest of all.
+        """
         lifts = materialize(self._lifts(cases))
         smoothing = VENDOR_SMOOTHING * F.col("share")
         lift = F.coalesce("lift", F.lit(1.0))
-
         familiar = cases.join(self.vendors, "vendor_id").join(lifts, ["wording", "label"], "left")
         commonest = self.shares.agg(F.min(_bid(smoothing))).scalar()
         best_by_wording = (
@@ -76,9 +86,9 @@ class CategoryModel:
         )
         unfamiliar = skew_join(cases, best_by_wording, "wording", "left")
         return (
-            familiar.select(*identity, _bid((F.col("count") + smoothing) * lift).alias("bid"))
-            .union(unfamiliar.select(*identity, F.least("bid", commonest)))
-            .groupBy(*identity)
+            familiar.select(*_CASE, _bid((F.col("count") + smoothing) * lift).alias("bid"))
+            .union(unfamiliar.select(*_CASE, F.least("bid", commonest)))
+            .groupBy(*_CASE)
             .agg(F.min("bid").label.alias("predicted_category"))
         )
 

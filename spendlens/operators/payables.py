@@ -9,7 +9,7 @@ from spendlens.functions.flags import holds
 from spendlens.functions.money import total
 from spendlens.operators.dimensions import with_vendor
 from spendlens.operators.procurement import is_paid
-from spendlens.scaling.joins import skew_join
+from spendlens.sources.scratch import materialize
 
 # Invoices that agree in these are taken for one bill.
 _BILL = ["vendor_id", "invoice_date", "amount_gross", "currency"]
@@ -25,21 +25,23 @@ def duplicate_invoices(invoices: DataFrame) -> DataFrame:
     bills = (
         invoices.dropna(subset=_BILL)
         .filter(F.col("amount_gross") != 0)
-        .withColumns({"currency": F.upper("currency"), "number": F.lower("invoice_number")})
+        .withColumn("currency", F.upper("currency"))
+        .select("invoice_id", *_BILL, "status", F.lower("invoice_number").alias("number"))
     )
-    repeated = (
+    repeated = materialize(
         bills.groupBy(*_BILL)
         .agg(
             F.count("*").alias("times_booked"),
             F.min("invoice_id").alias("original_invoice_id"),
-            F.min_by("number", "invoice_id").alias("original_number"),
             F.min(F.when(is_paid(), F.col("invoice_id"))).alias("first_paid_id"),
         )
         .filter(F.col("times_booked") > 1)
     )
+    bookings = materialize(bills.join(repeated, _BILL))
+    numbers = bookings.select("invoice_id", "number").toDF("original_invoice_id", "original_number")
     return (
-        skew_join(bills, repeated, _BILL)
-        .filter(F.col("invoice_id") > F.col("original_invoice_id"))
+        bookings.filter(F.col("invoice_id") > F.col("original_invoice_id"))
+        .join(numbers, "original_invoice_id")
         .select(
             "invoice_id",
             "original_invoice_id",
