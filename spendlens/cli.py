@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, setting)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+        command.add_argument("--partition-by", nargs="+", metavar="COLUMN", help="for Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="without --save")
     return parser
 
@@ -94,7 +95,7 @@ def _present(result: DataFrame, options: argparse.Namespace) -> None:
     elif options.format == "csv":
         write_csv(result, options.save)
     else:
-        result.write.parquet(options.save)
+        result.write.parquet(options.save, partitionBy=options.partition_by)
 
 
 def _list_tables(output: Output, superseded: bool) -> None:

@@ -24,7 +24,7 @@ from spendlens.scaling.joins import union_all
 from spendlens.session import concurrently
 from spendlens.sources.output import Folder, Output, publish_once
 from spendlens.sources.schemas import STORED
-from spendlens.sources.tables import Folders, Tables, fingerprint, locate, open_tables
+from spendlens.sources.tables import Source, Tables, fingerprint, is_read_from, open_tables
 
 # The modules in the order of their numbers, from 0.
 MODULES = {
@@ -42,7 +42,7 @@ SHIFTED_REPORTING_DATE = REPORTING_DATE.replace(year=REPORTING_DATE.year + SHIFT
 
 
 def shift_dates(
-    spark: SparkSession, source: Folders, output: Folder | None = None, *, years: int = SHIFT_YEARS
+    spark: SparkSession, source: Source, output: Folder | None = None, *, years: int = SHIFT_YEARS
 ) -> DataFrame:
     """Publish five stored tables with their dates moved by whole years, and list the new dates.
 
@@ -64,7 +64,7 @@ def shift_dates(
 
 def run_all_modules(
     spark: SparkSession,
-    source: Folders,
+    source: Source,
     output: Folder | None = None,
     *,
     as_of: date = SHIFTED_REPORTING_DATE,
@@ -102,11 +102,11 @@ def run_all_modules(
 
 
 def _publish_shifted(
-    source: Folders, tables: Tables, version: str, output: Output, years: int
+    source: Source, tables: Tables, version: str, output: Output, years: int
 ) -> Tables:
     """All stored tables, with the shifted ones read from ``output``."""
     for name in SHIFTED_COLUMNS:
-        if name in output and locate(output.spark, source, name).paths == output.folders(name):
+        if is_read_from(output, source, name):
             raise ValueError(f"{name} would be shifted twice: {output.root} is source and output")
 
     def build() -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ from spendlens.sources.csv_files import parse_lines, write_csv
 from spendlens.sources.output import Folder, Output, Release
 from spendlens.sources.schemas import CONTRACTS, EXPORT_LINES, INVOICES, STORED
 from spendlens.sources.scratch import materialize
-from spendlens.sources.tables import Folders, Source, delivered_lines, fingerprint, open_tables
+from spendlens.sources.tables import Source, delivered_lines, fingerprint, open_tables
 
 LOADED = "loaded"
 
@@ -39,7 +39,7 @@ def read_table_csv(
 
 def conform_rows(
     spark: SparkSession,
-    source: Folders,
+    source: Source,
     output: Folder | None = None,
     *,
     table: str = INVOICES.name,

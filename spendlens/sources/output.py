@@ -127,10 +127,10 @@ class Release:
         self._run = f"runs/{number:012d}-{uuid4().hex[:8]}"
         self.tables = deepcopy(tables)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, part: str = _WHOLE) -> DataFrame:
         """Make ``rows`` the whole table."""
         self.tables.pop(name, None)
-        return self.append(name, rows, _WHOLE)
+        return self.append(name, rows, part)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables side by side."""
@@ -153,10 +153,10 @@ class Release:
         self._record(name, rows.schema, parts)
 
     def accumulate(self, name: str, rows: DataFrame, keys: list[str] | None = None) -> None:
-        """Add a micro-batch to a growing table; with ``keys``, its rows replace earlier ones.
+        """Add a batch to a growing table; with ``keys``, its rows replace earlier ones.
 
         Usually only the new rows are written. Now and then a tier of small parts is merged into
-        one part of the next tier, so the parts stay few however long the stream runs.
+        one part of the next tier, so the parts stay few however many batches come.
         """
         for tier in count():
             peers = [part for part in self._output.parts(name) if part.startswith(f"tier {tier} ")]

@@ -5,6 +5,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache, partial
 from os import PathLike
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,8 +101,20 @@ def delivered_lines(spark: SparkSession, source: Folders) -> DataFrame:
     return read_lines(spark, paths)
 
 
-def fingerprint(spark: SparkSession, source: Folders, names: Iterable[str]) -> str:
-    """A value that changes when a file of the tables does. No file's content is read."""
+def is_read_from(output: Output, source: Source, name: str) -> bool:
+    """Whether the source's table of that name is the very one that ``output`` has published."""
+    if isinstance(source, Tables) or name not in output:
+        return False
+    return locate(output.spark, source, name).paths == output.folders(name)
+
+
+def fingerprint(spark: SparkSession, source: Source, names: Iterable[str]) -> str:
+    """A value that changes when a file of the tables does. No file's content is read.
+
+    Tables that are given as DataFrames count as new every time.
+    """
+    if isinstance(source, Tables):
+        return uuid4().hex
     folders = _open_folders(spark, source)
     paths = [path for name in names for path in _find(folders, name).paths]
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
