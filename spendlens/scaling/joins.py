@@ -46,5 +46,9 @@ def existing_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that a frame lacks is null for its rows."""
+    """Stack frames by column name; a column that a frame lacks is null for its rows.
+
+    Do not join or group the result by a key that all frames were just joined or grouped by. Spark
+    4.1 then plans no shuffle, but loses the partitioning if it reuses an exchange below the union.
+    """
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

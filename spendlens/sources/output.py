@@ -73,19 +73,23 @@ class Output:
         """The labels under which rows were appended to a table; none if it does not exist."""
         return list(self._entry(name)["parts"]) if name in self else []
 
-    def folders(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
+    def folders(self, name: str, parts: list[str] | None = None) -> list[str]:
         """Where the current rows of a table lie, or those of some of its parts."""
         paths = self._entry(name)["parts"]
         return [f"{self.root}/{paths[part]}" for part in parts or paths if paths[part]]
 
-    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
         """The current rows of a Parquet table, or of some of its parts."""
-        entry, folders = self._entry(name), self.folders(name, parts)
-        rows = self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
-        if entry.get("keys") and len(folders) > 1:
-            rows = last_per_key(rows, entry["keys"], [_RELEASE])
+        rows, keys = self.scan(name, parts), self._entry(name).get("keys")
+        if keys and len(self.folders(name, parts)) > 1:
+            rows = last_per_key(rows, keys, [_RELEASE])
         return rows.drop(_RELEASE)
 
+    def scan(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The rows as stored, with those that a later batch has replaced."""
+        schema = StructType.fromJson(self._entry(name)["schema"])
+        return self.spark.read.schema(schema).parquet(*self.folders(name, parts))
+
     def superseded(self) -> list[str]:
         """Table folders that the current release does not use, for a retention job to expire."""
         in_use = {
@@ -158,16 +162,19 @@ class Release:
         Usually only the new rows are written. Now and then a tier of small parts is merged into
         one part of the next tier, so the parts stay few however many batches come.
         """
+        absorbed: list[str] = []
         for tier in count():
             peers = [part for part in self._output.parts(name) if part.startswith(f"tier {tier} ")]
             if len(peers) + 1 < MERGE_WIDTH:
                 break
-            older = self._output.read(name, peers)
-            rows = rows.unionByName(older.join(rows, keys, "left_anti") if keys else older)
-            for part in peers:
-                del self.tables[name]["parts"][part]
-        numbered = rows.withColumn(_RELEASE, F.lit(self._number))
-        self.append(name, numbered, f"tier {tier} from release {self._number}")
+            absorbed += peers
+        rows = rows.withColumn(_RELEASE, F.lit(self._number))
+        if absorbed:
+            rows = rows.unionByName(self._output.scan(name, absorbed))
+            rows = last_per_key(rows, keys, [_RELEASE]) if keys else rows
+        self.append(name, rows, f"tier {tier} from release {self._number}")
+        for part in absorbed:
+            del self.tables[name]["parts"][part]
         self.tables[name]["keys"] = keys
 
     def reserve(self, name: str, file_format: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.money import total
 from spendlens.operators.dimensions import with_center, with_vendor
 from spendlens.operators.taxonomy import classify
-from spendlens.scaling.joins import union_all
+from spendlens.scaling.joins import skew_join, union_all
 from spendlens.scaling.picking import last_per_key
 from spendlens.sources.output import Folder, Output, Release
 from spendlens.sources.schemas import INBOX
@@ -82,11 +82,9 @@ def _counted_entries(submissions: DataFrame, target: Output) -> DataFrame:
     """
     low, high = submissions.agg(F.min("invoice_id"), F.max("invoice_id")).first()
     ledgers = [target.read(name) for name in (OPENING_LEDGER, REVISED_LEDGER) if name in target]
-    entries = (
-        union_all(ledgers)
-        .filter(F.col("invoice_id").between(low, high))
-        .join(submissions.select("invoice_id").distinct(), "invoice_id", "left_semi")
-    )
+    nearby = union_all(ledgers).filter(F.col("invoice_id").between(low, high))
+    submitted = submissions.select("invoice_id").distinct()
+    entries = skew_join(nearby, submitted, "invoice_id", "left_semi")
     return last_per_key(entries, ["invoice_id"], _VERSION)
 
 
