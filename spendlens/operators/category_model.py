@@ -22,7 +22,7 @@ from spendlens.sources.scratch import materialize
 VENDOR_SMOOTHING = 2.0
 WORD_SMOOTHING = 10.0
 
-# All that a prediction depends on.
+# All that a prediction depends on. A wording is the hash of a description's set of words.
 _CASE = ["vendor_id", "wording"]
 
 
@@ -63,18 +63,21 @@ class CategoryModel:
         The prediction is null only if nothing was learned. It is made once per vendor and wording,
         however many invoices share them.
         """
-        wording = F.concat_ws(" ", _words()).alias("wording")
-        worded = materialize(invoices.select("invoice_id", *kept, "vendor_id", wording))
+        worded = materialize(
+            invoices.select("invoice_id", *kept, "vendor_id", _words().alias("words")).withColumn(
+                "wording", F.xxhash64("words")
+            )
+        )
         cases = materialize(worded.select(_CASE).distinct())
-        return skew_join(worded, self._best_labels(cases), _CASE, "left").drop(*_CASE)
+        best = self._best_labels(cases, materialize(self._lifts(worded)))
+        return skew_join(worded, best, _CASE, "left").drop(*_CASE, "words")
 
-    def _best_labels(self, cases: DataFrame) -> DataFrame:
+    def _best_labels(self, cases: DataFrame, lifts: DataFrame) -> DataFrame:
         """The label with the highest score for each case.
 
         Not every label has to be scored: the winner is one that the vendor has used, the best by
         the wording alone, or the commonest of all.
         """
-        lifts = materialize(self._lifts(cases))
         smoothing = VENDOR_SMOOTHING * F.col("share")
         lift = F.coalesce("lift", F.lit(1.0))
         familiar = cases.join(self.vendors, "vendor_id").join(lifts, ["wording", "label"], "left")
@@ -92,14 +95,11 @@ class CategoryModel:
             .agg(F.min("bid").label.alias("predicted_category"))
         )
 
-    def _lifts(self, cases: DataFrame) -> DataFrame:
+    def _lifts(self, worded: DataFrame) -> DataFrame:
         """Each distinct wording's ``lift`` per label, relative to labels its words never had."""
-        known_words = (
-            cases.select("wording")
-            .distinct()
-            .withColumn("word", F.explode(F.split("wording", " ")))
-            .transform(skew_join, self.words, "word")
-        )
+        wordings = worded.select("wording", "words").distinct()
+        used_words = wordings.select("wording", F.explode("words").alias("word"))
+        known_words = used_words.join(self.words, "word")
         floors = known_words.groupBy("wording").agg(F.sum("floor").alias("floor"))
         pulls = known_words.groupBy("wording", "label").agg(F.sum("pull").alias("pull"))
         lift = 1 + F.try_divide("pull", "floor")

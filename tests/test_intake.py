@@ -94,20 +94,21 @@ def test_merging_the_same_inbox_into_the_result_changes_no_invoice(spark, awkwar
     assert_same_rows(rows_of(Output(spark, tmp_path).read("invoices"), *INVOICES.columns), once)
 
 
-def test_loading_in_place_appends_each_inbox_once_and_keeps_the_quarantine(spark, tmp_path):
+def test_loading_in_place_takes_each_submission_once_and_keeps_the_quarantine(spark, tmp_path):
     def delivery(name: str, *inbox: dict):
         parents = {"cost_centers": [CENTER], "it_vendors": [VENDOR]}
         return write_tables(tmp_path / name, invoice_inbox=list(inbox), **parents)
 
     monday = delivery("monday", submission(1, 7), submission(2, 8, vendor_id=9))
-    tuesday = delivery("tuesday", submission(3, 7), submission(4, 8))
+    tuesday = delivery("tuesday", submission(1, 7), submission(3, 7), submission(4, 8))
     output = tmp_path / "output"
     intake.governed_invoice_load(spark, [output, monday], output)
     first_files = set(Output(spark, output).read("invoices").inputFiles())
     for source in (tuesday, monday, tuesday):
         outcomes = intake.governed_invoice_load(spark, [output, source], output)
 
-    assert column_by(outcomes, "submission_id", "outcome") == {3: "duplicate", 4: "inserted"}
+    expected = {1: "inserted", 2: "orphan", 3: "duplicate", 4: "inserted"}
+    assert column_by(outcomes, "submission_id", "outcome") == expected
     invoices, quarantine = map(Output(spark, output).read, ["invoices", "quarantine"])
     assert sorted(rows_of(invoices, "invoice_id")) == [(7,), (8,)]
     assert first_files < set(invoices.inputFiles())
