@@ -1,58 +1,53 @@
 """Connected components by randomized contraction.
 
-In each pass every node moves to the member of its neighborhood with the lowest hash, and the edges
-are rewritten between the nodes moved to. That removes a constant share of the nodes on any graph,
-long chains included, so the passes grow with the logarithm of its size (Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020). Neighborhoods are only aggregated, never
-collected, so a hub costs no more than its edges.
+In each pass every node points to the member of its neighborhood with the lowest hash and moves two
+steps along those pointers, and the edges are rewritten between the nodes moved to. That removes a
+constant share of the nodes on any graph, long chains included, so the passes grow with the
+logarithm of its size (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
+2020). Neighborhoods are only aggregated, never collected, so a hub costs no more than its edges.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.sources.scratch import materialize
+from spendlens.scaling.joins import skew_join
+from spendlens.sources.scratch import materialize, scratch_scope
 
-FINISH_EDGES = 500_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for every end of the bigint edges ``a``, ``b``, as a stored table.
 
-def connected_components(edges: DataFrame, *, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """``node`` and ``component`` for every end of the bigint edges ``a``, ``b``.
-
-    The component is the id of one of its nodes. Once contraction has left at most
-    ``finish_edges`` edges, one task finishes them instead of dozens of tiny passes.
+    The component is the id of one of its nodes.
     """
-    moves = []
-    edges = materialize(edges.select("a", "b"))
-    for seed in count():
-        moves.append(materialize(_lowest_neighbors(edges, seed)))
-        edges = materialize(_contract(edges, moves[-1]))
-        if edges.count() <= finish_edges:
-            break
-
-    labels = _finish(edges)
-    for move in reversed(moves):
-        known = labels.withColumnRenamed("node", "target")
-        labels = materialize(
-            move.join(known, "target", "left").select(
+    with scratch_scope(edges.sparkSession) as scope:
+        moves = []
+        edges = materialize(edges.select("a", "b"))
+        for seed in count():
+            moves.append(materialize(_moves(edges, seed)))
+            edges = materialize(_contract(edges, moves[-1]))
+            if edges.isEmpty():
+                break
+
+        labels = moves.pop().toDF("node", "component")
+        for move in reversed(moves):
+            labels = skew_join(move, labels.toDF("target", "component"), "target", "left").select(
                 "node", F.coalesce("component", "target").alias("component")
             )
-        )
-    return labels
+        return scope.keep(labels)
 
 
-def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    """``node`` and ``target``: the node or neighbor with the lowest hash."""
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """``node`` and ``target``: the lowest neighbor of its lowest neighbor, itself included."""
     a_rank, b_rank = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_rank < b_rank, F.col("a")).otherwise(F.col("b")).alias("target"),
+        F.when(a_rank < b_rank, F.col("a")).otherwise(F.col("b")).alias("lowest"),
         F.least(a_rank, b_rank).alias("rank"),
     )
-    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
+    pointers = offers.groupBy("node").agg(F.min_by("lowest", "rank").alias("lowest"))
+    return skew_join(pointers, pointers.toDF("lowest", "target"), "lowest").select("node", "target")
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
@@ -65,25 +60,3 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over a remainder whose size has been checked."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        yield pd.DataFrame({"node": nodes, "component": map(root, nodes)}, dtype="int64")
-
-    return edges.coalesce(1).mapInPandas(label, "node bigint, component bigint")

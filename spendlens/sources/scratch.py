@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.sources.files import Files
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_current_scope: ContextVar["Scope | None"] = ContextVar("current_scope", default=None)
+
+
+class Scope:
+    """The folders of the tables that were made inside one ``scratch_scope`` block."""
+
+    def __init__(self, outer: "Scope | None"):
+        self.folders: list[str] = []
+        self._outer = outer
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store the block's result as a table that outlives it, until an outer block ends."""
+        return _store(rows, rows.sparkSession, self._outer)
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,31 +36,33 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return the stored copy, read by ``spark`` if given."""
-    spark = spark or rows.sparkSession
-    folder = new_shared_folder(spark, "scratch")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, spark or rows.sparkSession, _current_scope.get())
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
     """Remove, on leaving the block, the tables that ``materialize`` made inside it.
 
     Outside such a block they stay, because the lazy result that was returned still reads them.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
+    scope = Scope(_current_scope.get())
+    token = _current_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
-        _made_in_scope.reset(token)
-        for folder in made:
+        _current_scope.reset(token)
+        for folder in scope.folders:
             Files(spark, folder).remove_tree(folder)
 
 
+def _store(rows: DataFrame, spark: SparkSession, scope: Scope | None) -> DataFrame:
+    folder = new_shared_folder(spark, "scratch")
+    if scope:
+        scope.folders.append(folder)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
