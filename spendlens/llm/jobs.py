@@ -6,6 +6,7 @@ The results are reports with digests in place of bulky outputs, for auditing a r
 """
 
 import os
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,9 @@ SITES = (
     ("org", "/fr/", url_rules.ALLOW),
 )
 
+# What ``contamination_report`` returns, stated plainly for DuckDB.
+CONTAMINATION_REPORT_SQL = (resources.files(__package__) / "sql/contamination_report.sql").read_text()
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
