@@ -56,20 +56,23 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             in_order("metadata").alias("metadata"),
         )
     )
-    revisited = stored.filter("record_type = 'revisit'").select(F.col("refers_to").alias("record_id"))
+    revisited = stored.filter("record_type = 'revisit'").select(
+        F.col("refers_to").alias("record_id")
+    )
     originals = nested.filter("record.record_type = 'response'").join(
         revisited.distinct(), "record_id", "left_semi"
     )
     # Other captures look up their own id, so that they do not all meet under a null key.
     is_revisit = F.col("response.record_type") == "revisit"
     wanted = F.coalesce(F.when(is_revisit, F.col("response.refers_to")), "capture_id")
-    return skew_join(captures.withColumn("record_id", wanted), originals, "record_id", "left").select(
+    seeking = captures.withColumn("record_id", wanted)
+    return skew_join(seeking, originals, "record_id", "left").select(
         *captures.columns, F.when(is_revisit, F.col("record")).alias("original")
     )
 
 
 def _memberships(records: DataFrame) -> DataFrame:
-    """The ``capture_id`` values that the ``record_id`` of a request or metadata record goes with."""
+    """Each ``record_id`` of a request or of metadata, with each ``capture_id`` it goes with."""
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.union(named.select("other", "record_id"))
     is_capture = F.col("record_type").isin(*CAPTURE_TYPES)
@@ -81,7 +84,9 @@ def _memberships(records: DataFrame) -> DataFrame:
     resolved = materialize(skew_join(from_companions, captures, "other", "left").distinct())
     direct = resolved.filter(F.col("capture_id").isNotNull()).select("record_id", "capture_id")
     homes = direct.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
-    loose = skew_join(resolved.filter(F.col("capture_id").isNull()), homes, "record_id", "left_anti")
+    loose = skew_join(
+        resolved.filter(F.col("capture_id").isNull()), homes, "record_id", "left_anti"
+    )
     indirect = (
         skew_join(loose.drop("capture_id"), homes.toDF("other", "capture_id"), "other")
         .groupBy("record_id")

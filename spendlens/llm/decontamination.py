@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.bloom import BloomFilter
 from spendlens.llm.identity import IDENTITY, numbered, without
 from spendlens.llm.spans import let, merged
-from spendlens.llm.texts import RangeHasher, Texts, Words, bounds_of, ranges, slices
+from spendlens.llm.texts import RangeHasher, Texts, Words, ranges, slices
 from spendlens.scaling.joins import skew_join
 from spendlens.sources.scratch import materialize
 
@@ -100,7 +100,9 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
     def windows(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, window_words)))
+        return F.transform(
+            starts, lambda start: F.concat_ws(" ", F.slice(words, start, window_words))
+        )
 
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     window = F.explode(let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), windows))
@@ -108,7 +110,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _shingles(windows: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``window`` of ``length`` words with each ``shingle``'s hash, ``offset`` and ``width``."""
+    """Each ``window`` of ``length`` words with each ``shingle``, its ``offset`` and ``width``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +131,9 @@ def _shingles(windows: DataFrame, matching: Matching) -> DataFrame:
                 }
             )
 
-    return windows.mapInArrow(split, "window string, length long, shingle long, offset long, width long")
+    return windows.mapInArrow(
+        split, "window string, length long, shingle long, offset long, width long"
+    )
 
 
 def _frequencies(documents: DataFrame, wanted: BloomFilter, widths: list[int]) -> DataFrame:
@@ -197,7 +201,9 @@ def _probe(documents: DataFrame, wanted: BloomFilter, widths: list[int], reach:
     )
 
 
-def _sightings(words: Words, wanted: BloomFilter, widths: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _sightings(
+    words: Words, wanted: BloomFilter, widths: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the hash of every shingle that may be wanted, in reading order."""
     hasher = RangeHasher(words.data)
     found = [np.zeros((2, 0), np.int64)]
@@ -220,7 +226,9 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     def shared_shingles(agrees: Column) -> Column:
         offsets = F.sequence(F.lit(1), length - F.col("width") + 1)
-        return F.size(F.filter(offsets, lambda at: F.array_min(F.slice(agrees, at, F.col("width")))))
+        return F.size(
+            F.filter(offsets, lambda at: F.array_min(F.slice(agrees, at, F.col("width"))))
+        )
 
     context = F.split(F.col("context").cast("string"), " ")
     stretch = F.slice(context, start - F.col("context_start") + 1, length)

@@ -164,7 +164,9 @@ class _Layout:
         grid: list[list[_Cell]] = []
         strays: list[Element | str] = []
 
-        def parts(parent: Element, tags: frozenset, visible: bool) -> Iterator[tuple[Element, bool]]:
+        def parts(
+            parent: Element, tags: frozenset, visible: bool
+        ) -> Iterator[tuple[Element, bool]]:
             for child in parent.children:
                 if isinstance(child, str) or child.tag not in tags:
                     strays.append(child)
@@ -172,7 +174,9 @@ class _Layout:
                     yield child, _is_visible(style, visible)
 
         groups = parts(table, ROW_GROUPS, context.visible)
-        for group, shown in sorted(groups, key=lambda g: ("thead", "tbody", "tfoot").index(g[0].tag)):
+        for group, shown in sorted(
+            groups, key=lambda g: ("thead", "tbody", "tfoot").index(g[0].tag)
+        ):
             taken_until: dict[int, int] = {}
             for row, row_shown in parts(group, frozenset({"tr"}), shown):
                 grid.append([])
@@ -223,7 +227,8 @@ def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
 
 
 def _is_visible(style: dict[str, str], inherited: bool) -> bool:
-    return {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), inherited)
+    declared = {"visible": True, "hidden": False, "collapse": False}
+    return declared.get(style.get("visibility"), inherited)
 
 
 def _breaks_around(tag: str, display: str, is_nested: bool) -> int:
@@ -231,13 +236,16 @@ def _breaks_around(tag: str, display: str, is_nested: bool) -> int:
         return 0
     if tag in SPACED or tag in LISTS and not is_nested:
         return 2
-    return int(tag in BLOCKS or tag in ("caption", "option") or display in ("block", "flex", "grid"))
+    return int(
+        tag in BLOCKS or tag in ("caption", "option") or display in ("block", "flex", "grid")
+    )
 
 
 def _shown_children(element: Element) -> list[Element | str]:
     tag, attributes, children = element.tag, element.attributes, element.children
     if tag == "details" and "open" not in attributes:
-        return [node for node in children if isinstance(node, Element) and node.tag == "summary"][:1]
+        elements = [node for node in children if isinstance(node, Element)]
+        return [node for node in elements if node.tag == "summary"][:1]
     if tag == "input" and attributes.get("type", "text").lower() in ("text", "button", "submit"):
         return [attributes.get("value", "")]
     if tag in PREFORMATTED and children and isinstance(children[0], str):
@@ -267,7 +275,7 @@ def _integer(element: Element, name: str, default: int) -> int:
 
 
 def _aligned(grid: list[list[_Cell]]) -> list[str]:
-    """The lines of a table. A column is as wide as its cells, and spanning cells widen their last."""
+    """The lines of a table. A column is as wide as its cells; a spanning cell widens its last."""
     cells = sorted((cell for row in grid for cell in row), key=lambda cell: cell.span)
     pitches = [len(COLUMN_GAP)] * max((cell.column + cell.span for cell in cells), default=0)
     for cell in cells:

@@ -1,8 +1,8 @@
 """Each corpus operator applied to a folder of Parquet tables, with production settings.
 
-The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``, ``quality``,
-``toxic``), ``benchmark`` (``item_id``, ``text``) and ``pages`` (``page_id``, ``url``, ``html``).
-The results are reports with digests in place of bulky outputs, for auditing a run.
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). The results are reports with
+digests in place of bulky outputs, for auditing a run.
 """
 
 import os
@@ -36,7 +36,9 @@ SITES = (
 )
 
 # What ``contamination_report`` returns, stated plainly for DuckDB.
-CONTAMINATION_REPORT_SQL = (resources.files(__package__) / "sql/contamination_report.sql").read_text()
+CONTAMINATION_REPORT_SQL = (
+    resources.files(__package__) / "sql/contamination_report.sql"
+).read_text()
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -44,7 +46,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def tokenized(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """The documents' pieces with ``ids_crc32``. The default tokenizer lies in ``$TOKENIZER_DIR``."""
+    """The pieces with ``ids_crc32``. The default tokenizer lies in ``$TOKENIZER_DIR``."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = cut_pieces(documents, tokenizer_file, capacity=SEQUENCE_TOKENS, end_id=END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

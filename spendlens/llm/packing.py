@@ -66,12 +66,13 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids`` end to end, and the ``pieces`` that they are."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    end_to_end = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(ordered.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            end_to_end.alias("ids"),
             F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
         )
     )
@@ -92,7 +93,9 @@ def _deal(items: DataFrame, pool_pieces: int) -> DataFrame:
         with_rank(items, ["length", "item"])
         .groupBy(pool.alias("pool"))
         .agg(F.sort_array(F.collect_list(F.struct("length", "item"))).alias("members"))
-        .select("pool", F.col("members.item").alias("items"), F.col("members.length").alias("lengths"))
+        .select(
+            "pool", F.col("members.item").alias("items"), F.col("members.length").alias("lengths")
+        )
     )
 
 
@@ -100,9 +103,8 @@ def _fittest(pools: DataFrame, capacity: int, search: Search) -> DataFrame:
     """The best ``packing`` that any island finds for each ``pool``."""
     # The number is fixed because adaptive execution would merge these small but busy partitions.
     tasks = int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    individuals = pools.select(
-        "pool", F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island"), "lengths"
-    )
+    every_island = F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1)))
+    individuals = pools.select("pool", every_island.alias("island"), "lengths")
     for epoch in range(search.epochs):
         arrived = migrate(individuals, search) if epoch else individuals
         islands = arrived.repartition(tasks, "pool", "island").groupBy("pool", "island")

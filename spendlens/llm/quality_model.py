@@ -39,7 +39,9 @@ class Features:
         ]
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         rows = keys >> self.bits
-        return rows, keys & mask, np.sqrt(counts / np.bincount(rows, counts)[rows], dtype=np.float32)
+        return rows, keys & mask, np.sqrt(
+            counts / np.bincount(rows, counts)[rows], dtype=np.float32
+        )
 
     def vectors(self, column: pa.Array) -> list[Vector]:
         """The buckets and values of each text."""

@@ -122,7 +122,9 @@ def secret_spans(
     return F.transform(
         F.sort_array(F.concat(*(ranked(rank, spans) for rank, spans in enumerate(found)))),
         lambda span: F.struct(
-            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rank"]].alias("kind"),
+            span["start"].alias("start"),
+            span["end"].alias("end"),
         ),
     )
 
@@ -190,7 +192,9 @@ def find_secrets(documents: DataFrame, **detectors: Sequence) -> DataFrame:
     return documents.select("doc_id", secret_spans(F.col("text"), **detectors).alias("secrets"))
 
 
-def redact_secrets(documents: DataFrame, marker: str = "<SECRET>", **detectors: Sequence) -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, marker: str = "<SECRET>", **detectors: Sequence
+) -> DataFrame:
     """Every row and column, with the secrets in ``text`` replaced. A null text stays null."""
     text = F.col("text")
     return documents.withColumn("text", redacted(text, secret_spans(text, **detectors), marker))

@@ -78,7 +78,9 @@ def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """One row, with all its columns, of the first document of each group."""
-    groups = near_duplicate_groups(documents, shingle_words=shingle_words, max_distance=max_distance)
+    groups = near_duplicate_groups(
+        documents, shingle_words=shingle_words, max_distance=max_distance
+    )
     return once_each(documents, groups.filter("is_first"))
 
 

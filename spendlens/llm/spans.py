@@ -41,7 +41,9 @@ def merged(spans: Column) -> Column:
         )
         ends = F.transform(
             reach,
-            lambda end, i: F.when(F.coalesce(F.get(ordered, i + 1)["start"] > end, F.lit(True)), end),
+            lambda end, i: F.when(
+                F.coalesce(F.get(ordered, i + 1)["start"] > end, F.lit(True)), end
+            ),
         )
         return F.zip_with(
             F.array_compact(starts),
@@ -52,5 +54,7 @@ def merged(spans: Column) -> Column:
     bare = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     return let(
         F.sort_array(bare),
-        lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: merge(ordered, reach)),
+        lambda ordered: let(
+            running(ordered["end"], F.greatest), lambda reach: merge(ordered, reach)
+        ),
     )

@@ -1,4 +1,4 @@
-"""Whole texts as flat NumPy arrays, so that tasks work on a megabyte at a time and not row by row."""
+"""Whole texts as flat NumPy arrays, so that tasks work on a megabyte at a time."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass

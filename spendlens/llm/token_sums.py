@@ -58,7 +58,9 @@ def count_tokens(documents: DataFrame, tokenization: Tokenization) -> DataFrame:
                 counts = np.bincount(bag.which, bag.counts).astype(np.int64)
                 yield pa.record_batch({"token": bag.distinct, "count": counts})
 
-    counts = documents.select("text").mapInArrow(count, f"token {tokenization.token_type}, count long")
+    counts = documents.select("text").mapInArrow(
+        count, f"token {tokenization.token_type}, count long"
+    )
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 

@@ -21,7 +21,9 @@ _WORDS_PER_CALL = 256
 _MAY_START_WHITESPACE = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
-def cut_pieces(documents: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_file: str, *, capacity: int, end_id: int
+) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every document's pieces.
 
     A document is the ids of its text and then ``end_id``, as little-endian unsigned 32-bit numbers.

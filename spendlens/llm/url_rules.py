@@ -48,7 +48,7 @@ def path_of(url: Column) -> Column:
 
 
 def tokens_of(url: Column) -> Column:
-    """The distinct runs of letters in host, path and query, in lower case, as in ``host:casino``."""
+    """The distinct runs of letters in host, path and query, lowered, as in ``host:casino``."""
 
     def tokens(name: str, group: int) -> Column:
         runs = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(r"\p{L}+"), 0)
@@ -82,7 +82,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         .filter(F.col("token_bad") >= least)
     )
     miner = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / bad_urls)
-    itemsets = miner.fit(materialize(_transactions(labelled, baskets, frequent, mining))).freqItemsets
+    transactions = materialize(_transactions(labelled, baskets, frequent, mining))
+    itemsets = miner.fit(transactions).freqItemsets
     index = (
         skew_join(itemsets.withColumn("token", F.explode("items")), frequent, "token")
         .groupBy(F.sort_array("items").alias("antecedent"))
@@ -154,7 +155,9 @@ def _transactions(
         .agg(F.slice(ranked, 1, mining.max_items).alias("items"))
     )
     bad = labelled.filter("is_bad").select(F.sort_array(tokens_of(F.col("url"))).alias("tokens"))
-    return skew_join(bad, items, "tokens", "left").select(F.coalesce("items", F.array()).alias("items"))
+    return skew_join(bad, items, "tokens", "left").select(
+        F.coalesce("items", F.array()).alias("items")
+    )
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -178,5 +181,7 @@ def _listed(urls: DataFrame, sites: DataFrame) -> DataFrame:
     host = host_of(F.col("url"))
     most_labels = entries.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array(*(F.substring_index(host, ".", -n) for n in range(1, most_labels + 1)))
-    found = skew_join(urls.withColumn("domain", F.explode(F.array_distinct(domains))), entries, "domain")
+    found = skew_join(
+        urls.withColumn("domain", F.explode(F.array_distinct(domains))), entries, "domain"
+    )
     return found.filter(F.startswith(path_of(F.col("url")), "prefix")).select("url", "listed")

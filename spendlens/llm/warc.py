@@ -110,7 +110,9 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 10_0
         return pa.array((_open_ended_member(frame.as_py()) for frame in frames), pa.binary())
 
     block = F.coalesce("block", F.lit(b""))
-    lines = [line(name, F.col(column)) for column, name in FIELDS.items() if column in records.columns]
+    lines = [
+        line(name, F.col(column)) for column, name in FIELDS.items() if column in records.columns
+    ]
     if "concurrent_to" in records.columns:
         lines.append(F.transform("concurrent_to", lambda other: line("WARC-Concurrent-To", other)))
     length = line("Content-Length", F.length(block).cast("string"))
@@ -124,10 +126,10 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 10_0
 def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The records of plain or gzipped archives of up to 2 GB each; a task reads whole files.
 
-    Each has its ``file`` and ``position``, the columns of ``FIELDS``, ``concurrent_to`` and the whole
-    ``header``. An HTTP block is split into ``http_header`` and ``payload``, which is as it was
-    transferred; any other block is all payload. Damage gives a row with an ``error``: reading goes
-    on at the next record, except in a file whose compression is broken.
+    Each has its ``file`` and ``position``, the columns of ``FIELDS``, ``concurrent_to`` and the
+    whole ``header``. An HTTP block is split into ``http_header`` and ``payload``, which is as it
+    was transferred; any other block is all payload. Damage gives a row with an ``error``: reading
+    goes on at the next record, except in a file whose compression is broken.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +169,7 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def header_fields(header: Column) -> Column:
-    """The lower-case ``name`` and the ``value`` of each field of a header, with folded lines joined."""
+    """The lower-case ``name`` and the ``value`` of each header field, with folded lines joined."""
     lines = F.split(F.regexp_replace(header, r"\r?\n[ \t]+", " "), "\n")
     return F.transform(
         F.filter(lines, lambda line: line.contains(":")),
@@ -181,7 +183,8 @@ def header_fields(header: Column) -> Column:
 def _open_ended_member(frame: bytes) -> bytes:
     """A gzip member without its last byte, a zero, which the text writer adds as its line end.
 
-    That byte is the highest of the length. From 16 MiB on it is not zero, so an empty member follows.
+    That byte is the highest of the length. From 16 MiB on it is not zero, and an empty member is
+    put after it.
     """
     member = gzip.compress(frame, compresslevel=3, mtime=0)
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]

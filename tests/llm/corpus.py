@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 SYLLABLES = "ba co de fi gu ha je ki lo mu na pe ri so tu ve ño ße".split()
 
 # Names that the operators use for their own columns.
-CLASHING = """row key rank node item piece length token count score document measures kept shard slot
-fingerprint text_hash sequence_id offset secrets n_words""".split()
+CLASHING = """row key rank node item piece length token count score document measures kept shard
+slot fingerprint text_hash sequence_id offset secrets n_words""".split()
 
 
 def prose(seed: object, words: int) -> str:
@@ -20,7 +20,8 @@ def prose(seed: object, words: int) -> str:
     rng = random.Random(str(seed))
 
     def word() -> str:
-        return "".join(rng.choices(SYLLABLES, k=rng.randint(1, 3))) + rng.choice(["", "", "", ".", ","])
+        letters = "".join(rng.choices(SYLLABLES, k=rng.randint(1, 3)))
+        return letters + rng.choice(["", "", "", ".", ","])
 
     return " ".join(word() for _ in range(words))
 

@@ -67,7 +67,9 @@ def test_passages_at_the_edges_of_the_rule(spark):
     items = [(10, " ".join(words)), (9, window), (9, window), (2, "Short item"), (None, "unnamed")]
     items += [(3, None), (4, " ?! "), (5, "one")]
     rows = [(1, window + filler), (2, f"pad {window}{filler}"), (3, " ".join(words[:12]))]
-    rows += [(4, "_".join(words).upper()), (5, "short, ITEM unnamed"), (None, window), (None, window)]
+    rows += [
+        (4, "_".join(words).upper()), (5, "short, ITEM unnamed"), (None, window), (None, window)
+    ]
     expected = [
         (1, 260, 13, [9, 10], True),
         (2, 261, 13, [9, 10], False),

@@ -12,6 +12,8 @@ from spendlens.llm import jobs
 from spendlens.llm.html_text import extract_text, render
 from tests.support import assert_same_rows, column_by, read_rows, rows_of
 
+TAGS = "a b br caption dd div h1 li ol option p pre table tbody td th tr ul".split()
+
 SPACING = [
     ("<h1>T</h1><p>a  b\n c<p>d<div>e</div><div>f</div>", "T\n\na b c\n\nd\n\ne\nf"),
     ("un<b>break</b>able <i> and </i> spaced", "unbreakable and spaced"),
@@ -22,14 +24,20 @@ SPACING = [
     ("a<span style='display:block'>b</span><div style='display:inline'>c</div>d", "a\nb\ncd"),
 ]
 LISTS = [
-    ("<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>", "- a\n- b\n  9. c\n     d\n  10. e\n- f"),
+    (
+        "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li>f</ul>",
+        "- a\n- b\n  9. c\n     d\n  10. e\n- f",
+    ),
     ("<ol><li value=5>a<li hidden>x<li><p>b</ol>", "5. a\n\n6. b"),
     ("<ul><li></li><li><ul><li>a</ul></ul>b", "- - a\n\nb"),
     ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
 ]
 TABLES = [
     ("<table><th>name<th>n<tr><td>x<td>100</table>", "name | n\nx    | 100"),
-    ("<table><tr><td colspan=2>a wide cell<td>z<tr><td>a<td>b<td>c", "a wide cell | z\na | b       | c"),
+    (
+        "<table><tr><td colspan=2>a wide cell<td>z<tr><td>a<td>b<td>c",
+        "a wide cell | z\na | b       | c",
+    ),
     ("<table><tr><td rowspan=2>ab<td>1<tr><td>2<tr><td>c<td>3", "ab | 1\n   | 2\nc  | 3"),
     ("<table><td>漢字<td>a<br>b<tr><td>x<td>c", "漢字 | a\n     | b\nx    | c"),
     ("<table><tfoot><td>f<thead><td>h</thead>stray<caption>C</table>", "stray\nC\nh\nf"),
@@ -42,9 +50,16 @@ VISIBILITY = [
     ("a<!-- <p>x --><!-->b<?x?><template><p>x</template><noscript>x</noscript>", "ab"),
     ("<p hidden>x<p>a<span style='color:red; DISPLAY : none'>x</span>", "a"),
     ("<div style=visibility:hidden>x<b style=visibility:visible>a</b>x</div>", "a"),
-    ("<p class='a ad'>x<p id=i>x<p class=p>a<style>.ad,#i{display:none}@media print{.p{display:none}}", "a"),
+    (
+        "<p class='a ad'>x<p id=i>x<p class=p>a"
+        "<style>.ad,#i{display:none}@media print{.p{display:none}}",
+        "a",
+    ),
     ("<details><summary>a</summary>x</details><details open>b</details><dialog>x</dialog>", "a\nb"),
-    ("<input type=hidden value=x><input type=submit value=a><svg><defs/><text>b</text></svg>", "ab"),
+    (
+        "<input type=hidden value=x><input type=submit value=a><svg><defs/><text>b</text></svg>",
+        "ab",
+    ),
 ]
 REPAIRS = [
     ("<a title='>' href=\">\">a</A >b<p class=\"never closed>x", "ab"),
@@ -56,7 +71,9 @@ REPAIRS = [
 ]
 
 
-@pytest.mark.parametrize("html, text", SPACING + LISTS + TABLES + VISIBILITY + REPAIRS, ids=lambda s: s[:30])
+@pytest.mark.parametrize(
+    "html, text", SPACING + LISTS + TABLES + VISIBILITY + REPAIRS, ids=lambda s: s[:30]
+)
 def test_rendering(html, text):
     assert render(html) == text
 
@@ -66,9 +83,7 @@ def test_very_deep_pages_are_rendered_whole(opening):
     assert render(f"{opening}word " * 5000).count("word") == 5000
 
 
-@given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(
-    "a b br caption dd div h1 li ol option p pre table tbody td th tr ul".split()
-)), max_size=25))
+@given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS)), max_size=25))
 @settings(max_examples=300, deadline=None, database=None)
 def test_no_tag_soup_loses_or_repeats_a_word(tags):
     html = "".join(f"<{slash}{tag}> w{number} " for number, (slash, tag) in enumerate(tags))
@@ -78,7 +93,9 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
 def test_every_row_gets_a_text(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "<p>b"), (3, "<p>b"), (4, "<br>long" * 20_000)]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("text", F.lit(0))
-    expected = [(1, ""), (2, ""), (None, "a"), (3, "b"), (3, "b"), (4, "\n".join(["long"] * 20_000))]
+    expected = [
+        (1, ""), (2, ""), (None, "a"), (3, "b"), (3, "b"), (4, "\n".join(["long"] * 20_000))
+    ]
     assert_same_rows(rows_of(extract_text(pages)), expected)
     assert rows_of(extract_text(pages.filter("page_id < 0"))) == []
 

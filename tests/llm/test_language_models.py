@@ -75,7 +75,9 @@ def test_the_next_byte_has_a_distribution_after_any_context(spark):
 @pytest.mark.parametrize("common_tokens", [0, 30, 10_000])
 def test_word_scores_match_brute_force_however_much_is_broadcast(spark, common_tokens):
     rows, score = ODD_ROWS + TRAINING, plain_unigram([text for _, text in TRAINING])
-    scores = unigram_scores(documents(spark, rows), count_words(documents(spark, TRAINING)), common_tokens)
+    scores = unigram_scores(
+        documents(spark, rows), count_words(documents(spark, TRAINING)), common_tokens
+    )
     found = rows_of(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "score")
     expected = [(doc_id, *score(text)) for doc_id, text in rows]
     assert_same_rows(*(sorted(scores, key=lambda row: row[-1]) for scores in (found, expected)))

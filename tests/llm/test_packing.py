@@ -61,7 +61,9 @@ def triplets(bins: int) -> np.ndarray:
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_NAME, "word_bpe_49k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
-    tokenizer, encoder = plain_tokenizer(TOKENIZERS / name), Encoder((TOKENIZERS / name).read_text())
+    tokenizer, encoder = plain_tokenizer(TOKENIZERS / name), Encoder(
+        (TOKENIZERS / name).read_text()
+    )
     atoms = [*"aZ1.' \n\t\r\x1c\x85\xa0é漢😀\u2003\u3000—", "'s", "'ll", " the", "<|endoftext|>"]
 
     @given(st.lists(st.lists(st.sampled_from(atoms), max_size=12).map("".join), min_size=1))
@@ -99,7 +101,9 @@ def test_elites_migrate_round_the_ring(spark):
 def test_islands_over_several_pools_beat_best_fit(spark):
     lengths = triplets(300)
     best_fit = Island(lengths, 1000, np.random.default_rng(0)).found(2)[0].max() + 1
-    packed = pack(spark.createDataFrame(pa.table({"length": lengths})), 1000, Search(pool_pieces=450))
+    packed = pack(
+        spark.createDataFrame(pa.table({"length": lengths})), 1000, Search(pool_pieces=450)
+    )
     assert sorted(length for [length] in rows_of(packed, "length")) == sorted(lengths)
     assert count_sound_sequences(packed, 1000) <= 310 < 340 <= best_fit
 

@@ -57,7 +57,9 @@ def test_the_rules_match_brute_force_at_their_edges(spark):
 def test_held_out_documents_are_classified_and_calibrated(spark, sample):
     corpus, known = (jobs.read_table(spark, str(sample), name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 3 == 0
-    model = train_quality_model(corpus, known.filter(~is_held_out), training=Training(task_examples=150))
+    model = train_quality_model(
+        corpus, known.filter(~is_held_out), training=Training(task_examples=150)
+    )
     judged = assess_quality(corpus, model).join(known.filter(is_held_out), "doc_id")
     kept, probability, quality = np.array(rows_of(judged, "kept", "probability", "quality")).T
     assert (kept == quality).mean() > 0.96
@@ -88,6 +90,8 @@ def test_odd_labels_are_skipped_and_the_sample_is_bounded(spark):
 
 
 def test_the_report_matches_brute_force(spark, small_sample):
-    expected = [(r["doc_id"], *plain_measures(r["text"])) for r in read_rows(small_sample, "documents")]
+    expected = [
+        (r["doc_id"], *plain_measures(r["text"])) for r in read_rows(small_sample, "documents")
+    ]
     report = jobs.quality_report(spark, str(small_sample))
     assert_same_rows(rows_of(report, "doc_id", *MEASURES), expected)

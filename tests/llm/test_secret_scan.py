@@ -16,11 +16,17 @@ from tests.support import assert_same_rows, executed_plan, read_rows, rows_of
 
 KEY = "q7Zk2LpX9vRt4NcW8sYb3HdM"
 HEX = "9f86d081884c7d659a2feaa0"
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def plain_spans(text: str | None) -> list[tuple]:
-    kinds = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", ASSIGNMENT, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span())
         for kind, regex, group, least in kinds
@@ -36,7 +42,18 @@ def spans_by_row(found) -> list[tuple]:
 
 def test_pattern_spans_match_brute_force(spark):
     rng = random.Random(1)
-    atoms = [*"=: \"'\n😀é", "token", "API_Key", "ſecret", "Passwd=", "abc", HEX, HEX[:12], "AKIA", "Z" * 8]
+    atoms = [
+        *"=: \"'\n😀é",
+        "token",
+        "API_Key",
+        "ſecret",
+        "Passwd=",
+        "abc",
+        HEX,
+        HEX[:12],
+        "AKIA",
+        "Z" * 8,
+    ]
     rows = [(n, "".join(rng.choices(atoms, k=rng.randrange(60)))) for n in range(400)]
     rows += [*ODD_ROWS, (500, "token=token: abcdefg"), (501, f"😀{HEX} " * 3000)]
     found = spans_by_row(find_secrets(documents(spark, rows), classes=[]))
@@ -56,7 +73,9 @@ def test_incremental_entropy_matches_counting_each_window(spark, characters):
         (number, max(entropy(run[at : at + width]) for at in range(len(run) - width + 1)))
         for number, run in enumerate(runs)
     ]
-    found = documents(spark, enumerate(runs)).select("doc_id", peak_entropy(F.col("text"), characters))
+    found = documents(spark, enumerate(runs)).select(
+        "doc_id", peak_entropy(F.col("text"), characters)
+    )
     assert_same_rows(rows_of(found), expected)
 
 
@@ -101,6 +120,10 @@ def test_the_report_is_exact_without_python_or_a_shuffle(spark, sample):
         counts = Counter(kind for kind, _, _ in spans)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         digest = sha256(listed.encode()).hexdigest()
-        expected.append((row["doc_id"], counts["assign"], counts["access"], counts["hex"], digest, listed))
-    found = [(*row[:5], re.sub(",?entropy[^,]*", "", row[5]).lstrip(",")) for row in rows_of(report)]
+        expected.append(
+            (row["doc_id"], counts["assign"], counts["access"], counts["hex"], digest, listed)
+        )
+    found = [
+        (*row[:5], re.sub(",?entropy[^,]*", "", row[5]).lstrip(",")) for row in rows_of(report)
+    ]
     assert_same_rows(found, expected)

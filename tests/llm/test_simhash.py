@@ -48,7 +48,9 @@ def test_links_connect_exactly_what_is_within_the_distance(spark, distance):
     for _ in range(60):
         value = rng.getrandbits(64)
         for _ in range(6):
-            prints.add(value := value ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5))))
+            prints.add(
+                value := value ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 5)))
+            )
     prints |= {value ^ rng.getrandbits(10) << 27 for _ in range(300)}
     signed = pa.array(sorted(prints), pa.uint64()).view(pa.int64())
     links = rows_of(link_fingerprints(spark.createDataFrame(pa.table({"f": signed})), distance))
@@ -74,8 +76,13 @@ def test_one_whole_row_of_each_group_stays(spark):
     frame = documents(spark, rows)
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
-    found = [(doc_id, text.strip(), extra) for doc_id, text, extra in rows_of(kept, "doc_id", "text", "key")]
-    assert_same_rows(found, [(*row, "extra") for row in [(5, a), (5, b), (None, c), (9, d), (20, "")]])
+    found = [
+        (doc_id, text.strip(), extra)
+        for doc_id, text, extra in rows_of(kept, "doc_id", "text", "key")
+    ]
+    assert_same_rows(
+        found, [(*row, "extra") for row in [(5, a), (5, b), (None, c), (9, d), (20, "")]]
+    )
 
 
 def test_no_documents_give_no_groups(spark):

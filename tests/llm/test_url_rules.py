@@ -39,11 +39,15 @@ def test_mined_rules_match_brute_force_and_hold_on_new_urls(spark):
     rules = mine_rules(labelled(spark, rows), Mining(min_count=8, min_confidence=0.85))
 
     confident = {}
-    for antecedent in {c for _, t, _ in training for n in range(1, 5) for c in combinations(sorted(t), n)}:
+    for antecedent in {
+        c for _, t, _ in training for n in range(1, 5) for c in combinations(sorted(t), n)
+    }:
         labels = [is_bad for _, tokens, is_bad in training if tokens >= set(antecedent)]
         if sum(labels) >= 8 and sum(labels) / len(labels) >= 0.85:
             confident[antecedent] = sum(labels), sum(labels) / len(labels)
-    minimal = [(list(a), *confident[a]) for a in confident if not any(set(b) < set(a) for b in confident)]
+    minimal = [
+        (list(a), *confident[a]) for a in confident if not any(set(b) < set(a) for b in confident)
+    ]
     assert_same_rows(rows_of(rules, "antecedent", "support", "confidence"), minimal)
     assert sorted(rule[0] for rule in minimal) == [["host:free", "path:bets"], ["path:pills"]]
 
@@ -51,7 +55,9 @@ def test_mined_rules_match_brute_force_and_hold_on_new_urls(spark):
     judged = judge_urls(pages, site_list(spark, [("wiki.test", "/", "allow")]), rules)
     verdicts = rows_of(judged, "host", "is_bad", "verdict")
     assert {verdict for host, _, verdict in verdicts if host == "wiki.test"} == {"allow"}
-    right = [is_bad == (verdict == "block") for host, is_bad, verdict in verdicts if host != "wiki.test"]
+    right = [
+        is_bad == (verdict == "block") for host, is_bad, verdict in verdicts if host != "wiki.test"
+    ]
     assert sum(right) / len(right) > 0.93
 
 
