@@ -16,7 +16,7 @@ from spendlens.llm.quality import drop_low_quality
 from spendlens.llm.quality_model import train_quality_model
 from spendlens.llm.secret_scan import redact_secrets
 from spendlens.llm.simhash import drop_near_duplicates
-from spendlens.sources.scratch import materialize
+from spendlens.sources.scratch import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing what each keeps in the shared checkpoint folder."""
+    """Apply the stages to ``documents``, storing each result in the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope(spark) as scope:
+            docs = scope.keep(stage(spark, docs, sf_dir))
     return docs
