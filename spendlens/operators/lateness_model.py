@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.category_model import category_label
 from spendlens.operators.procurement import days_overdue, is_paid
 from spendlens.scaling.joins import skew_join
-from spendlens.sources.scratch import materialize
+from spendlens.sources.scratch import materialize, scratch_scope
 
 # Shares are smoothed with this many imagined payments that follow the next broader share.
 VENDOR_SMOOTHING = 2.0
@@ -77,9 +77,11 @@ class LatenessModel:
 
 def backtest(invoices: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
     """Learn from invoices dated before ``cutoff`` and score those dated from then on."""
-    model = LatenessModel.fit(invoices.filter(F.col("invoice_date") < cutoff), vendors)
-    scored = model.predict(invoices.filter(F.col("invoice_date") >= cutoff))
-    return scored.select("invoice_id", was_late().alias("was_late"), "late_probability")
+    with scratch_scope(invoices.sparkSession) as scope:
+        model = LatenessModel.fit(invoices.filter(F.col("invoice_date") < cutoff), vendors)
+        scored = model.predict(invoices.filter(F.col("invoice_date") >= cutoff))
+        outcome = was_late().alias("was_late")
+        return scope.keep(scored.select("invoice_id", outcome, "late_probability"))
 
 
 def _traits() -> dict[str, Column]:

@@ -61,5 +61,14 @@ class Files:
         with ThreadPoolExecutor() as pool:
             list(pool.map(rename, self._system.globStatus(self._path(f"{folder}/*{old}"))))
 
+    def move(self, path: str, unused_path: str) -> None:
+        target = self._path(unused_path)
+        self._system.mkdirs(target.getParent())
+        if self.exists(unused_path) or not self._system.rename(self._path(path), target):
+            raise OSError(f"Could not move {path} to {unused_path}")
+
     def remove_tree(self, path: str) -> None:
         self._system.delete(self._path(path), True)
+
+    def remove_tree_at_exit(self, path: str) -> None:
+        self._system.deleteOnExit(self._path(path))

@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and gives the optimizer
-a true size to decide broadcasts on.
+a true size to decide broadcasts on. It is removed when the ``scratch_scope`` around it ends, or
+without one when the application does.
 """
 
 import tempfile
@@ -34,17 +35,16 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/spendlens/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once, now, and return the stored copy, read by ``spark`` if given."""
-    return _store(rows, spark or rows.sparkSession, _current_scope.get())
+    return _store(rows, spark or rows.sparkSession, _current_scope.get(), partition_by)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
-    """Remove, on leaving the block, the tables that ``materialize`` made inside it.
-
-    Outside such a block they stay, because the lazy result that was returned still reads them.
-    """
+    """Remove, on leaving the block, the tables that ``materialize`` made inside it."""
     scope = Scope(_current_scope.get())
     token = _current_scope.set(scope)
     try:
@@ -55,11 +55,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
             Files(spark, folder).remove_tree(folder)
 
 
-def _store(rows: DataFrame, spark: SparkSession, scope: Scope | None) -> DataFrame:
+def _store(
+    rows: DataFrame, spark: SparkSession, scope: Scope | None, partition_by: str | None = None
+) -> DataFrame:
     folder = new_shared_folder(spark, "scratch")
     if scope:
         scope.folders.append(folder)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    if not scope:
+        Files(spark, folder).remove_tree_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from spendlens import Output, cli
 from spendlens.plans import hardware
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -35,6 +35,14 @@ def test_a_job_publishes_for_its_date_and_its_tables_are_listed(spark, run, awkw
     )
 
 
+def test_a_saved_report_leaves_no_scratch_tables(spark, run, small_sample, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "shared")}):
+            run("duplicate_invoices", small_sample, "--save", tmp_path / "report")
+    assert list(tmp_path.glob("report/*.parquet"))
+    assert [path.name for path in tmp_path.glob("shared/**/*")] == ["spendlens"]
+
+
 def test_measures_take_slicers(run, small_sample):
     shown = run("dashboard_measure_model", small_sample, "--by", "year", "--where", "year=2024")
     assert "|custom|2024|" in shown and "|custom|2025|" not in shown
