@@ -60,7 +60,9 @@ class Output:
         return name in self._manifest["tables"]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._manifest["tables"]))
+        """The tables whose folders any reader can take as they are; a job's change logs are not."""
+        tables = self._manifest["tables"]
+        return iter(sorted(name for name in tables if not tables[name].get("keys")))
 
     @property
     def stamp(self) -> str | int | None:
@@ -156,11 +158,25 @@ class Release:
             parts[label] = f"{self._run}/{name}/part={label}" if has_rows else None
         self._record(name, rows.schema, parts)
 
+    def upsert(self, name: str, rows: DataFrame, keys: list[str], part: Column) -> None:
+        """Let ``rows`` replace those with their ``keys``, rewriting only the parts that they touch.
+
+        ``part`` must follow from the keys and have few values, as a year does.
+        """
+        labels = [label for [label] in rows.select(part.cast("string")).distinct().collect()]
+        touched = [label for label in labels if label in self._output.parts(name)]
+        if touched:
+            rows = rows.unionByName(self._output.read(name, touched).join(rows, keys, "left_anti"))
+        self.append_parts(name, rows, part, labels)
+
     def accumulate(self, name: str, rows: DataFrame, keys: list[str] | None = None) -> None:
-        """Add a batch to a growing table; with ``keys``, its rows replace earlier ones.
+        """Add a batch to a growing table.
 
         Usually only the new rows are written. Now and then a tier of small parts is merged into
         one part of the next tier, so the parts stay few however many batches come.
+
+        With ``keys`` the table is a change log for a job's own state: its rows replace earlier
+        ones, but only for ``Output.read``.
         """
         absorbed: list[str] = []
         for tier in count():
@@ -168,9 +184,9 @@ class Release:
             if len(peers) + 1 < MERGE_WIDTH:
                 break
             absorbed += peers
-        rows = rows.withColumn(_RELEASE, F.lit(self._number))
+        rows = rows.withColumn(_RELEASE, F.lit(self._number)) if keys else rows
         if absorbed:
-            rows = rows.unionByName(self._output.scan(name, absorbed))
+            rows = rows.unionByName(self._output.scan(name, absorbed), allowMissingColumns=True)
             rows = last_per_key(rows, keys, [_RELEASE]) if keys else rows
         self.append(name, rows, f"tier {tier} from release {self._number}")
         for part in absorbed:

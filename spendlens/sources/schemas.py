@@ -258,6 +258,22 @@ TAXONOMY_ENTRIES = Table(
     ),
 )
 
+EXCHANGE_RATES = Table(
+    "exchange_rates",
+    (
+        Field("rate_id", ID),
+        Field("currency", TEXT),
+        Field("rate_date", DATE),
+        Field("rate_to_pln", DecimalType(10, 6)),
+    ),
+)
+
+BUDGET_OWNERS = Table("budget_owners", (Field("cost_center_id", ID), Field("employee_id", ID)))
+
+APPROVAL_LIMITS = Table(
+    "approval_limits", (Field("limit_id", ID), Field("job_title", TEXT), Field("limit_pln", AMOUNT))
+)
+
 
 def _by_name(*tables: Table) -> dict[str, Table]:
     return {table.name: table for table in tables}
@@ -268,5 +284,9 @@ STORED = _by_name(
     COST_CENTERS, VENDORS, CONTRACTS, EMPLOYEES, LICENSES, ASSETS, INVOICES, USAGE_LOG
 )
 
-# The database and the feeds that deliver changes to it.
-DECLARED = STORED | _by_name(INBOX, COST_CENTER_CHANGES, EXPORT_LINES, TAXONOMY_ENTRIES)
+# The database, the feeds that deliver changes to it, and the lists that finance keeps beside it.
+DECLARED = (
+    STORED
+    | _by_name(INBOX, COST_CENTER_CHANGES, EXPORT_LINES, TAXONOMY_ENTRIES)
+    | _by_name(EXCHANGE_RATES, BUDGET_OWNERS, APPROVAL_LIMITS)
+)

@@ -1,6 +1,6 @@
 """Finding the declared tables and reading them with their declared types."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache, partial
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.session import concurrently, warn_unless_hot_keys_split
-from spendlens.sources.csv_files import read_csv, read_lines
+from spendlens.sources.csv_files import read_csv
+from spendlens.sources.csv_records import read_lines
 from spendlens.sources.output import Folder, Output
 from spendlens.sources.schemas import DECLARED, STORED, Table
 from spendlens.sources.scratch import materialize
@@ -33,8 +34,11 @@ class Tables:
     partition columns, are left out.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], rollups: Mapping[str, DataFrame] | None = None
+    ):
         self._open_table = cache(open_table)
+        self._rollups = rollups or {}
 
     @classmethod
     def of(cls, **frames: DataFrame) -> "Tables":
@@ -42,7 +46,16 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them swapped."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        rollups = None if "invoices" in frames else self._rollups
+        return Tables(lambda name: frames[name] if name in frames else self[name], rollups)
+
+    def with_rollups(self, rollups: Mapping[str, DataFrame]) -> "Tables":
+        """The same tables, with sums of the invoices by grain for ``invoices_by`` to hand out."""
+        return Tables(self.__getitem__, rollups)
+
+    def invoices_by(self, grain: str) -> DataFrame:
+        """The invoices for a report that needs only that grain: their rollup, if a job made one."""
+        return self._rollups[grain] if grain in self._rollups else self.invoices
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._open_table(name)
@@ -108,6 +121,16 @@ def is_read_from(output: Output, source: Source, name: str) -> bool:
     return locate(output.spark, source, name).paths == output.folders(name)
 
 
+def published_beside(
+    spark: SparkSession, source: Source, name: str, companion: str
+) -> DataFrame | None:
+    """The table ``companion`` of the output that supplies the source's table ``name``, if any."""
+    for folder in [] if isinstance(source, Tables) else _open_folders(spark, source):
+        if companion in folder and is_read_from(folder, source, name):
+            return folder.read(companion)
+    return None
+
+
 def fingerprint(spark: SparkSession, source: Source, names: Iterable[str]) -> str:
     """A value that changes when a file of the tables does. No file's content is read.
 

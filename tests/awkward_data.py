@@ -70,7 +70,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
     tables["export_lines"] = _export_lines(rng)
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | _finance_lists(rng)
 
 
 def _rows(rng: random.Random, table: Table, size: int, oddness: float = 0.1) -> list[dict]:
@@ -137,6 +137,19 @@ def _changes(rng: random.Random) -> list[dict]:
     return rows + rng.choices(rows, k=30)
 
 
+def _finance_lists(rng: random.Random) -> dict[str, list[dict]]:
+    rates = [None, *map(Decimal, ["0", "-1", "0.1", "4.312345", "4.5", "9999.999999"])]
+    quotes = _rows(rng, schemas.EXCHANGE_RATES, 60)
+    return {
+        "exchange_rates": [row | {"rate_to_pln": rng.choice(rates)} for row in quotes],
+        "approval_limits": _rows(rng, schemas.APPROVAL_LIMITS, 12),
+        "budget_owners": [
+            {"cost_center_id": center, "employee_id": rng.choice([None, *range(70)])}
+            for center in range(18)
+        ],
+    }
+
+
 def _export_lines(rng: random.Random) -> list[dict]:
     lines = []
     for name, table in STORED.items():

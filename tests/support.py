@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, TimestampType
 
@@ -99,6 +99,17 @@ def executed_plan(result: DataFrame, *, run=False) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def record_writes(monkeypatch, record: Callable[[DataFrame], None]) -> None:
+    """Have every table, published or intermediate, passed to ``record`` before it is written."""
+    write = DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        record(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
