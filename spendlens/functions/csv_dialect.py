@@ -23,7 +23,8 @@ NULL = "NULL"
 LINE_END = "\r\n"
 
 # Possessive repeats: matching takes linear time and no stack, however long a field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'{_OPEN_FIELD}"|[^",\r\n]*+'
 
 # The only spellings of numbers and dates that are read.
 _SPELLINGS = {
@@ -34,13 +35,27 @@ _SPELLINGS = {
 }
 
 
+def is_record(text: Column) -> Column:
+    """Whether the text is a whole record with sound quoting."""
+    return F.concat(text, F.lit(",")).rlike(rf"\A(?:(?:{_FIELD}),)++\z")
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text is the sound beginning of a record, up to somewhere in a quoted field."""
+    return text.rlike(rf"\A(?:(?:{_FIELD}),)*+{_OPEN_FIELD}\z")
+
+
+def separators(text: Column) -> Column:
+    """The number of commas outside quotes."""
+    return F.length(F.regexp_replace(text, '"[^"]*+"?|[^",]++', ""))
+
+
 def split_record(line: Column) -> Column:
     """The texts of a record's fields, null for bare ``NULL``; null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))
     is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
     fields = F.when(is_plain, F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"),
-        F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1),
+        is_record(line), F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
     )
     return F.transform(fields, _field_text)
 

@@ -14,9 +14,10 @@ from spendlens.sources.csv_files import parse_lines, write_csv
 from spendlens.sources.output import Folder, Output, Release
 from spendlens.sources.schemas import CONTRACTS, EXPORT_LINES, INVOICES, STORED
 from spendlens.sources.scratch import materialize
-from spendlens.sources.tables import Source, delivered_lines, fingerprint, open_tables
+from spendlens.sources.tables import Source, delivered_lines, open_tables
 
 LOADED = "loaded"
+_TABLE = "destination"
 
 # The tables that BI tools are handed.
 EXPORTED_TABLES = (
@@ -46,18 +47,30 @@ def conform_rows(
 ) -> DataFrame:
     """Append the delivered lines of one table as typed rows, with defaults for omitted columns.
 
-    Unreadable lines go to ``TABLE_quarantine``. Appending the same delivery again adds nothing.
+    Unreadable lines go to ``TABLE_quarantine``. A digest of every line taken is kept, so a line is
+    appended once, whether it is delivered again alone or in a source that has grown. The result is
+    the typed rows of the whole source.
     """
-    declared = STORED[table]
+    declared, target, ledger = STORED[table], Output(spark, output), f"{table}_taken_lines"
     lines = open_tables(spark, source, verify=[EXPORT_LINES.name]).export_lines
-    delivery = fingerprint(spark, source, [EXPORT_LINES.name])
-    with Output(spark, output).release() as release:
-        parsed = parse_lines(loading.lines_of(lines, declared), declared, fill_defaults=True)
-        parsed = materialize(parsed)
-        unreadable = parsed.filter(~F.col("readable")).select(lines.columns)
-        release.append(f"{table}_quarantine", unreadable, delivery)
-        typed = parsed.filter("readable").select("line_id", *declared.columns)
-        return release.append(table, typed, delivery)
+    lines = loading.lines_of(lines, declared).withColumn("digest", F.xxhash64(*lines.columns))
+    line, is_first_load = ["line_id", "digest"], ledger not in target
+    new = lines if is_first_load else lines.join(target.read(ledger), line, "left_anti")
+
+    def typed(parsed: DataFrame) -> DataFrame:
+        return parsed.filter("readable").select("line_id", *declared.columns)
+
+    with target.release() as release:
+        parsed = materialize(parse_lines(new, declared, fill_defaults=True))
+        added = {
+            table: typed(parsed),
+            f"{table}_quarantine": parsed.filter(~F.col("readable")).select(EXPORT_LINES.columns),
+            ledger: parsed.select(line),
+        }
+        concurrently(spark, {n: partial(release.accumulate, n, rows) for n, rows in added.items()})
+    if is_first_load:
+        return target.read(table)
+    return typed(parse_lines(lines, declared, fill_defaults=True))
 
 
 def load_database(
@@ -71,15 +84,18 @@ def load_database(
     """
     with Output(spark, output).release() as release:
         if from_files:
-            lines = materialize(delivered_lines(spark, source))
+            lines = delivered_lines(spark, source)
         else:
             lines = open_tables(spark, source, verify=[EXPORT_LINES.name]).export_lines
-        strays = lines.filter(~F.col("table_name").isin(list(STORED))).select(
+        # Filed by table, so that each table's load reads only its own lines.
+        destination = F.when(F.col("table_name").isin(list(STORED)), F.col("table_name"))
+        lines = materialize(lines.withColumn(_TABLE, destination), partition_by=_TABLE)
+        strays = lines.filter(F.col(_TABLE).isNull()).select(
             "line_id", "table_name", F.lit(loading.MALFORMED).alias("verdict")
         )
         verdicts = release.replace("verdicts", union_all([*_load_tables(lines, release), strays]))
         refused = verdicts.filter(F.col("verdict") != LOADED).select("line_id", "verdict")
-        release.replace("quarantine", lines.join(refused, "line_id"))
+        release.replace("quarantine", lines.drop(_TABLE).join(refused, "line_id"))
     return verdicts
 
 
@@ -110,7 +126,7 @@ def _load_tables(lines: DataFrame, release: Release) -> list[DataFrame]:
     spark = lines.sparkSession
 
     def screen(name: str) -> DataFrame:
-        return materialize(loading.screen_lines(lines, STORED[name]))
+        return materialize(loading.screen_lines(lines.filter(F.col(_TABLE) == name), STORED[name]))
 
     screened = concurrently(spark, {name: partial(screen, name) for name in STORED})
     loaded: dict[str, DataFrame] = {}

@@ -1,25 +1,21 @@
 """Reading and writing tables as CSV in the exchange dialect, without loss."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions import csv_dialect
 from spendlens.functions.flags import holds
-from spendlens.scaling.joins import union_all
+from spendlens.sources.csv_records import read_lines
 from spendlens.sources.files import Files
-from spendlens.sources.schemas import EXPORT_LINES, TEXT, Field, Table
-from spendlens.sources.scratch import materialize
+from spendlens.sources.schemas import TEXT, Field, Table
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _POSITION_BITS = 33
 
-# A record of more lines than this is taken for a quote that was never closed.
-MAX_RECORD_LINES = 100_000
-
 
 def parse_lines(lines: DataFrame, table: Table, *, fill_defaults: bool = False) -> DataFrame:
     """Add ``readable`` and the typed columns of ``table`` to lines of CSV.
@@ -65,36 +61,6 @@ def parse_lines(lines: DataFrame, table: Table, *, fill_defaults: bool = False)
     return parsed.select(*lines.columns, F.inline(F.array(row)))
 
 
-def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The records in each table's CSV files, with the columns of ``export_lines``.
-
-    ``line_id`` rises in reading order. Large files are read in splits even though a quoted field
-    may hold line breaks: a line continues a record exactly when an odd number of quotes precedes
-    it in its file, and that count is carried from split to split. The lines are stored first, so
-    that every step sees the same splits.
-    """
-    text = union_all(
-        spark.read.text(list(files), lineSep="\n").select(
-            F.lit(name).alias("table_name"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            "value",
-            (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
-        )
-        for name, files in paths.items()
-    )
-    lines = materialize(text.withColumn("position", _position_in_partition()))
-    placed = (
-        lines.join(materialize(_split_summaries(lines)), ["file_name", "split"])
-        .filter((F.col("split") > 0) | (F.col("position") > F.col("first_position")))
-        .withColumn("line_id", F.shiftleft("split_number", _POSITION_BITS) + F.col("position"))
-    )
-    has_only_whole_records = (F.col("split_toggles") == 0) & (F.col("carried") % 2 == 0)
-    rejoined = _rejoin_records(placed.filter(~has_only_whole_records))
-    records = placed.filter(has_only_whole_records).select(rejoined.columns).union(rejoined)
-    return records.withColumn("line_text", _without_line_end("value")).select(EXPORT_LINES.columns)
-
-
 def read_csv(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """A table from CSV files. An unreadable line fails the job and names its file."""
     parsed = parse_lines(read_lines(spark, {table.name: paths}), table)
@@ -119,51 +85,3 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def _position_in_partition() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1)
-
-
-def _without_line_end(column: Column | str) -> Column:
-    return F.regexp_replace(column, r"\r\z", "")
-
-
-def _split_summaries(lines: DataFrame) -> DataFrame:
-    """One row per input split: its number, its file's header and the quote count before it."""
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    in_delivery = Window.orderBy("file_name", "split")
-    toggles = F.col("split_toggles")
-    return (
-        lines.groupBy("file_name", "split")
-        .agg(
-            F.sum("toggles").alias("split_toggles"),
-            F.min("position").alias("first_position"),
-            F.min_by("value", "position").alias("first_line"),
-        )
-        .withColumns(
-            {
-                "split_number": F.row_number().over(in_delivery).cast("bigint"),
-                "header_line": _without_line_end(F.first("first_line").over(in_file)),
-                "carried": F.sum(toggles).over(in_file) - toggles,
-            }
-        )
-        .drop("first_line")
-    )
-
-
-def _rejoin_records(lines: DataFrame) -> DataFrame:
-    """Put the lines of each multi-line record back together, once their number is checked."""
-    in_split = Window.partitionBy("file_name", "split").orderBy("position")
-    toggles = F.col("toggles")
-    lines = lines.withColumn("before", F.col("carried") + F.sum(toggles).over(in_split) - toggles)
-    is_fragment = (F.col("before") % 2 == 1) | (toggles == 1)
-    record = ["table_name", "file_name", "header_line", "record"]
-    runaway = F.format_string("A quote is never closed in %s", "file_name")
-    in_order = F.array_sort(F.collect_list(F.struct("line_id", "value")))
-    joined = (
-        lines.filter(is_fragment)
-        .withColumn("record", F.shiftright("before", 1))
-        .withColumn("lines", F.count("*").over(Window.partitionBy(*record)))
-        .filter(F.assert_true(F.col("lines") <= MAX_RECORD_LINES, runaway).isNull())
-        .groupBy(*record)
-        .agg(F.min("line_id").alias("line_id"), F.array_join(in_order.value, "\n").alias("value"))
-        .drop("record")
-    )
-    return lines.filter(~is_fragment).select(joined.columns).union(joined)

@@ -1,18 +1,22 @@
+import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from spendlens import Output, open_tables
 from spendlens.plans import exchange, quality
 from spendlens.sources import csv_files
-from spendlens.sources.csv_files import parse_lines, read_lines
+from spendlens.sources.csv_files import parse_lines
+from spendlens.sources.csv_records import read_lines
 from spendlens.sources.schemas import CONTRACTS, INVOICES, STORED
 from tests import one_by_one
 from tests.awkward_data import BAD_FIELDS
 from tests.plain_csv import parse_line, render_field
-from tests.support import assert_same_rows, frame, read_rows, rows_of, settings
+from tests.support import arrow_table, assert_same_rows, frame, read_rows, rows_of, settings
 
 
 def parsed_by_hand(source: Path, table, *, fill_defaults: bool) -> dict[int, dict | None]:
@@ -78,6 +82,17 @@ def test_a_second_delivery_is_appended_to_the_first(spark, awkward, small_sample
     assert Output(spark, tmp_path).read("invoices").count() == sum(sizes)
 
 
+def test_only_the_new_lines_of_a_grown_folder_are_appended(spark, tmp_path):
+    landing, output = tmp_path / "export_lines", tmp_path / "output"
+    landing.mkdir()
+    line = {"table_name": "invoices", "file_name": "a.csv", "header_line": "invoice_id"}
+    for number, ids in enumerate([(1, 2), (3,)]):
+        lines = [line | {"line_id": n, "line_text": "7"} for n in ids]
+        pq.write_table(arrow_table("export_lines", lines), landing / f"{number}.parquet")
+        exchange.conform_rows(spark, tmp_path, output)
+    assert sorted(rows_of(Output(spark, output).read("invoices"), "line_id")) == [(1,), (2,), (3,)]
+
+
 def test_loading_equals_loading_line_by_line(spark, source, tmp_path):
     lines = read_rows(source, "export_lines")
     verdicts, loaded = one_by_one.load_lines(lines)
@@ -162,7 +177,7 @@ def test_an_export_replaces_the_last_and_reads_back_exactly_in_many_splits(
 
 @pytest.mark.parametrize("splits", [1, 7, 25])
 def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, splits):
-    records = ['1,"a\r\n\r\nb"', "2,plain", '3,"x\n""y""\n",', '4,"\n","\n"', "", "5,end"]
+    records = ['1,"a\r\n\r\nb"', "2,plain", '3,"x\n""y""\n"', '"4\n","\n"', "", "5,end"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(["\ufeffid,text", *records]).encode())
     (tmp_path / "b.csv").write_bytes(b"other\nunix\n")
     with cut_into(spark, splits):
@@ -179,8 +194,33 @@ def test_importing_an_unreadable_line_fails_and_names_the_file(spark, tmp_path,
         open_tables(spark, tmp_path).it_vendors.select("vendor_name").collect()
 
 
-def test_a_runaway_quote_fails_before_the_file_is_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 10)
-    (tmp_path / "it_vendors.csv").write_text('vendor_id,vendor_name\n1,"open\n' + "2,Next\n" * 20)
-    with pytest.raises(PySparkException, match="never closed in .*it_vendors.csv"):
-        open_tables(spark, tmp_path).it_vendors.collect()
+@pytest.mark.parametrize("size, splits", [(1_000, 1), (200_000, 13)])
+def test_a_line_cut_inside_quotes_costs_only_itself(spark, tmp_path, size, splits):
+    lines = [f"{n},Plain" for n in range(size)]
+    # The second line is cut short on purpose.
+    lines[1], lines[-5], lines[-2] = '1,"Cut sho', f'{size - 5},"Two\nlines"', f'{size - 2},"A, B"'
+    (tmp_path / "it_vendors.csv").write_text("\n".join(["vendor_id,vendor_name", *lines]))
+    with cut_into(spark, splits):
+        verdicts = exchange.load_database(spark, tmp_path, tmp_path / "output", from_files=True)
+    counts = dict(rows_of(verdicts.groupBy("verdict").count()))
+    assert counts == {"loaded": size - 1, "malformed": 1}
+    named = open_tables(spark, tmp_path / "output").it_vendors.filter("vendor_name != 'Plain'")
+    assert sorted(rows_of(named, "vendor_name")) == [("A, B",), ("Two\nlines",)]
+
+
+def test_random_quotes_give_the_records_of_a_reader_that_backs_up(spark, tmp_path):
+    rng, field = random.Random(1), r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+    lines = [
+        rng.choice(['"', '"', '","', ',"', '",', '""', "a", 'a"', ",", ""]) for _ in range(600)
+    ]
+    expected, start = [], 0
+    while start < len(lines):
+        joined = ("\n".join(lines[start:end]) for end in range(start + 1, len(lines) + 1))
+        expected.append(
+            next((r for r in joined if re.fullmatch(f"{field},{field}", r)), lines[start])
+        )
+        start += expected[-1].count("\n") + 1
+    (tmp_path / "a.csv").write_text("".join(f"{line}\n" for line in ["x,y", *lines]))
+    with cut_into(spark, 9):
+        found = rows_of(read_lines(spark, {"a": [str(tmp_path)]}).orderBy("line_id"), "line_text")
+    assert [record for [record] in found] == expected
