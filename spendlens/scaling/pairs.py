@@ -23,40 +23,44 @@ def pairs_across_owners(
     proportional to the result. It is laid out on a grid whose cells hold about ``block_rows``
     rows a side; a small group is one cell.
     """
-    members = rows.select(group.alias("_group"), owner, F.struct(*rows.columns).alias("row"))
+    members = rows.select(group.alias("_group"), key, owner, F.struct(*rows.columns).alias("row"))
     members = members.filter(F.col("_group").isNotNull())
     placed = skew_join(members, _grids(members, owner, block_rows), "_group")
     is_dominant = F.col(owner) == F.col("dominant_owner")
 
     def own_block(blocks: str) -> Column:
-        return F.pmod(F.xxhash64(f"row.{key}"), blocks)
+        return F.pmod(F.xxhash64(key), blocks)
 
     def every_block(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
+    def playing(role: str) -> list[Column]:
+        # Key and owner stand beside the row: Spark cannot prune a struct's fields across explode.
+        return [F.col(name).alias(f"{role}_{name}") for name in (key, owner, "row")]
+
     seekers = placed.filter(~is_dominant).select(
         "_group",
         own_block("row_blocks").alias("_row_block"),
         every_block("column_blocks").alias("_column_block"),
-        F.col("row").alias("seeker"),
+        *playing("seeker"),
     )
     partners = placed.select(
         "_group",
         every_block("row_blocks").alias("_row_block"),
         own_block("column_blocks").alias("_column_block"),
-        F.col("row").alias("partner"),
+        *playing("partner"),
         is_dominant.alias("partner_is_dominant"),
     )
 
     # The number is fixed because adaptive execution merges partitions by their input size,
     # while a cell's output is far larger than its input.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seeker, partner = F.col("seeker"), F.col("partner")
-    seeker_is_first = seeker[key] < partner[key]
+    seeker, partner = F.col("seeker_row"), F.col("partner_row")
+    seeker_is_first = F.col(f"seeker_{key}") < F.col(f"partner_{key}")
     return (
         seekers.repartition(tasks, *_CELL)
         .join(partners.repartition(tasks, *_CELL), _CELL)
-        .filter(seeker[owner] != partner[owner])
+        .filter(F.col(f"seeker_{owner}") != F.col(f"partner_{owner}"))
         .filter(F.col("partner_is_dominant") | seeker_is_first)
         .select(
             F.when(seeker_is_first, seeker).otherwise(partner).alias("a"),
