@@ -33,13 +33,24 @@ def insert_ignore(
     )
 
 
-def upsert(stored: DataFrame, arrivals: DataFrame, *, key: str, order: Sequence[str]) -> DataFrame:
-    """Let the last arrival of each key replace the whole stored row, or add it.
+def newest_arrivals(
+    arrivals: DataFrame, versions: DataFrame | None, *, key: str, order: Sequence[str]
+) -> DataFrame:
+    """The last arrival of each key but null, unless ``versions`` has a later ``order`` for it."""
+    newest = last_per_key(arrivals.dropna(subset=key), [key], order)
+    if versions is None:
+        return newest
+    applied = versions.select(key, F.struct(*order).alias("_applied"))
+    is_outdated = holds(F.struct(*order) < F.col("_applied"))
+    return newest.join(applied, key, "left").filter(~is_outdated).select(arrivals.columns)
+
 
-    Null keys are skipped. ``origin`` is "stored", "updated" or "inserted".
+def upsert(stored: DataFrame, newest: DataFrame, *, key: str) -> DataFrame:
+    """Let each of the ``newest_arrivals`` replace the whole stored row of its key, or add it.
+
+    ``origin`` is "stored", "updated" or "inserted".
     """
-    newest = last_per_key(arrivals.dropna(subset=key), [key], order)
-    newest = materialize(newest.select(stored.columns))
+    newest = newest.select(stored.columns)
     # Revisions are far fewer than new rows, so their keys can often be broadcast when all cannot.
     replaced = materialize(existing_keys(stored, newest, key))
     marks = replaced.withColumn("origin", F.lit("updated"))

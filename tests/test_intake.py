@@ -4,11 +4,20 @@ from decimal import Decimal
 import pytest
 
 from spendlens import Output
+from spendlens.catalog import equivalent_sql
 from spendlens.operators import gate, loading, merging
 from spendlens.plans import governance, intake, quality
 from spendlens.sources.schemas import DECLARED, INBOX, INVOICES, STORED
 from tests import one_by_one
-from tests.support import assert_same_rows, column_by, frame, read_rows, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    column_by,
+    frame,
+    read_rows,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 CENTER = {"cost_center_id": 1, "department_name": "Ops", "annual_budget": 1, "is_active": 1}
 VENDOR = {"vendor_id": 1, "vendor_name": "V"}
@@ -94,6 +103,30 @@ def test_merging_the_same_inbox_into_the_result_changes_no_invoice(spark, awkwar
     assert_same_rows(rows_of(Output(spark, tmp_path).read("invoices"), *INVOICES.columns), once)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
+def test_upserting_an_inbox_in_parts_gives_the_invoices_of_one_run(spark, awkward, tmp_path, order):
+    stored, inbox = read_rows(awkward, "invoices"), read_rows(awkward, "invoice_inbox")
+    for part in order:
+        delivery = write_tables(
+            tmp_path / "delivery", invoices=stored, invoice_inbox=inbox[part::3]
+        )
+        merged = intake.invoice_upsert(spark, [tmp_path / "output", delivery], tmp_path / "output")
+    at_once = run_sql(equivalent_sql("invoice_upsert"), awkward).to_pylist()
+    assert_same_rows(rows_of(merged, *INVOICES.columns), invoice_tuples(at_once))
+
+
+def test_ignoring_known_ids_in_place_writes_only_the_new_rows(spark, tmp_path):
+    output, files = tmp_path / "output", []
+    for ids in ([7], [7, 8]):
+        delivery = write_tables(
+            tmp_path / "delivery", invoice_inbox=[submission(n, n) for n in ids]
+        )
+        merged = intake.insert_ignore(spark, [output, delivery], output)
+        files.append(set(Output(spark, output).read("invoices").inputFiles()))
+    assert column_by(merged, "invoice_id", "origin") == {7: "stored", 8: "inserted"}
+    assert files[0] < files[1] and Output(spark, output).read("invoices").count() == 2
+
+
 def test_loading_in_place_takes_each_submission_once_and_keeps_the_quarantine(spark, tmp_path):
     def delivery(name: str, *inbox: dict):
         parents = {"cost_centers": [CENTER], "it_vendors": [VENDOR]}
