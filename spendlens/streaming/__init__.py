@@ -4,6 +4,6 @@ By default a job works through the files that are there and returns; called agai
 ``output`` folder, it takes only those that have arrived since. With an ``interval`` such as
 "1 minute" it keeps running. ``files_per_batch`` bounds the size of a micro-batch.
 
-Rows count however late they arrive, so no job sets a watermark. Their state lives in RocksDB,
-off the heap, and is checkpointed in the output folder.
+Rows count however late they arrive, so no job sets a watermark. Running aggregates live in RocksDB,
+off the heap, and all other state in tables; both are kept in the output folder.
 """

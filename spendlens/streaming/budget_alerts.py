@@ -5,18 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.flags import is_active
+from spendlens.functions.flags import holds, is_active
 from spendlens.functions.money import money, or_zero, total
 from spendlens.operators.budgets import first_overspend, is_charged_to
 from spendlens.plans import REPORTING_DATE
+from spendlens.scaling.joins import skew_join
 from spendlens.sources.output import Folder, Output, Release
 from spendlens.sources.scratch import materialize
 from spendlens.sources.tables import Folders, open_tables
 from spendlens.streaming.runner import follow, read_stream
 
 ALERTS = "budget_alerts"
+CHARGES = "budget_charges"
 RUNNING_SPEND = "running_spend"
 
+_CENTER = "cost_center_id"
+
 
 def stream_budget_alerts(
     spark: SparkSession,
@@ -29,42 +33,73 @@ def stream_budget_alerts(
 ) -> DataFrame:
     """Alert each budget owner once, when the as-of year's spend first exceeds the budget.
 
-    Files must arrive in booking order; within a micro-batch any order will do. A later credit
-    withdraws no alert, and a second crossing adds none. Use one output folder per budget year.
+    Invoices count in booking order, which is by id. A later credit withdraws no alert, and a second
+    crossing adds none. If a file brings an invoice that was booked before one already counted, its
+    center is added up again and its alert corrected. Use one output folder per budget year.
     """
     target = Output(spark, output)
 
-    def watch(charges: DataFrame, release: Release) -> None:
-        moves = materialize(_moves(charges, target))
-        centers = open_tables(spark, source).cost_centers.filter(is_active())
-        # Only a center that could cross with this batch needs its invoices put in order.
-        at_risk = moves.join(centers, "cost_center_id").filter(
-            F.col("spent_before") + F.col("debits") > F.col("annual_budget")
-        )
-        if ALERTS in target:
-            at_risk = at_risk.join(target.read(ALERTS), "cost_center_id", "left_anti")
-        owners = centers.select("cost_center_id", "budget_owner", "annual_budget")
-        alerts = owners.join(first_overspend(charges, at_risk), "cost_center_id")
-        release.accumulate(ALERTS, alerts)
+    def watch(arrivals: DataFrame, release: Release) -> None:
+        charges, sent = arrivals, target.read(ALERTS) if ALERTS in target else None
+        moves = materialize(_moves(arrivals, target))
+        overtaken = moves.filter("is_overtaken").select(_CENTER)
+        must_recount = not overtaken.isEmpty()
+        if must_recount:
+            charges = charges.union(
+                skew_join(target.read(CHARGES), overtaken, _CENTER, "left_semi")
+            )
+            moves, sent = materialize(_moves(charges, target)), sent.join(
+                overtaken, _CENTER, "anti"
+            )
+
+        alerts = _new_alerts(charges, moves, open_tables(spark, source).cost_centers, sent)
+        if must_recount:
+            release.replace(ALERTS, sent.union(alerts))
+        else:
+            release.accumulate(ALERTS, alerts)
         spent = money(F.col("spent_before") + F.col("net")).alias("spent")
-        release.accumulate(RUNNING_SPEND, moves.select("cost_center_id", spent), ["cost_center_id"])
+        release.accumulate(RUNNING_SPEND, moves.select(_CENTER, spent, "highest_id"), [_CENTER])
+        release.accumulate(CHARGES, arrivals)
 
     charges = (
         read_stream(spark, source, "invoices", files_per_batch)
         .filter(is_charged_to(as_of.year) & F.col("amount_gross").isNotNull())
-        .select("cost_center_id", "invoice_id", "amount_gross")
+        .select(_CENTER, "invoice_id", "amount_gross")
     )
     follow(charges, target, watch, interval)
     return target.read(ALERTS)
 
 
 def _moves(charges: DataFrame, target: Output) -> DataFrame:
-    """Per center in the batch: its ``net`` charges, ``debits`` alone, and ``spent_before``."""
-    moves = charges.groupBy("cost_center_id").agg(
+    """Per center: its ``net`` charges, ``debits`` alone, ``highest_id`` and ``spent_before``.
+
+    A center ``is_overtaken`` if a charge precedes one that is counted. It then starts from zero.
+    """
+    moves = charges.groupBy(_CENTER).agg(
         total("amount_gross").alias("net"),
         total("amount_gross", where=F.col("amount_gross") > 0).alias("debits"),
+        F.min("invoice_id").alias("lowest_id"),
+        F.max("invoice_id").alias("highest_id"),
     )
     if RUNNING_SPEND not in target:
-        return moves.withColumn("spent_before", money(F.lit(0)))
-    carried = moves.join(target.read(RUNNING_SPEND), "cost_center_id", "left")
-    return carried.select(*moves.columns, or_zero("spent").alias("spent_before"))
+        return moves.withColumns({"is_overtaken": F.lit(False), "spent_before": money(F.lit(0))})
+    counted = target.read(RUNNING_SPEND).withColumnRenamed("highest_id", "counted_to")
+    is_overtaken = holds(F.col("lowest_id") <= F.col("counted_to"))
+    return moves.join(counted, _CENTER, "left").select(
+        *moves.columns,
+        is_overtaken.alias("is_overtaken"),
+        or_zero(F.when(~is_overtaken, F.col("spent"))).alias("spent_before"),
+    )
+
+
+def _new_alerts(
+    charges: DataFrame, moves: DataFrame, centers: DataFrame, sent: DataFrame | None
+) -> DataFrame:
+    """Only a center that could cross with these charges needs its invoices put in order."""
+    owners = centers.filter(is_active()).select(_CENTER, "budget_owner", "annual_budget")
+    at_risk = moves.join(owners, _CENTER).filter(
+        F.col("spent_before") + F.col("debits") > F.col("annual_budget")
+    )
+    if sent is not None:
+        at_risk = at_risk.join(sent, _CENTER, "left_anti")
+    return owners.join(first_overspend(charges, at_risk), _CENTER)

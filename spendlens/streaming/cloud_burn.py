@@ -1,6 +1,7 @@
 """Monthly cloud spend, kept current as invoices are booked."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens.operators.finops import center_cloud_months
 from spendlens.sources.output import Folder, Output, Release
@@ -22,7 +23,7 @@ def stream_cloud_burn(
     target = Output(spark, output)
 
     def store(changed: DataFrame, release: Release) -> None:
-        release.accumulate(MONTHLY_TOTALS, changed, ["cost_center_id", "month"])
+        release.upsert(MONTHLY_TOTALS, changed, ["cost_center_id", "month"], F.year("month"))
 
     invoices = read_stream(spark, source, "invoices", files_per_batch)
     follow(center_cloud_months(invoices), target, store, interval)

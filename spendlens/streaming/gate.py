@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import gate
+from spendlens.scaling.joins import existing_keys
 from spendlens.sources.output import Folder, Output, Release
+from spendlens.sources.scratch import materialize
 from spendlens.sources.tables import Folders, open_tables
-from spendlens.streaming.runner import first_deliveries, follow, read_stream
+from spendlens.streaming.runner import follow, read_stream
 
 ACCEPTED = "accepted_invoices"
 QUARANTINE = "quarantine"
 DAILY_REJECTIONS = "daily_rejections"
+TAKEN = "taken_submissions"
 
 
 def validate_invoice_stream(
@@ -24,13 +27,14 @@ def validate_invoice_stream(
     """Route arriving invoices to ``accepted_invoices`` or ``quarantine``, and list both."""
     target = Output(spark, output)
 
-    def route(submissions: DataFrame, release: Release) -> None:
+    def route(deliveries: DataFrame, release: Release) -> None:
+        submissions = _take_new(deliveries, target, release)
         judged = gate.validate_invoices(submissions, open_tables(spark, source).cost_centers)
         release.accumulate(ACCEPTED, judged.filter("accepted"))
         release.accumulate(QUARANTINE, judged.filter(~F.col("accepted")))
 
     inbox = read_stream(spark, source, "invoice_inbox", files_per_batch)
-    follow(first_deliveries(inbox), target, route, interval)
+    follow(inbox, target, route, interval)
     return (
         target.read(ACCEPTED)
         .union(target.read(QUARANTINE))
@@ -56,7 +60,8 @@ def stream_rejection_rates(
     """Keep count of each day's submissions and refusals, by the UTC day they were sent."""
     target = Output(spark, output)
 
-    def count(submissions: DataFrame, release: Release) -> None:
+    def count(deliveries: DataFrame, release: Release) -> None:
+        submissions = _take_new(deliveries, target, release)
         earlier = target.read(DAILY_REJECTIONS) if DAILY_REJECTIONS in target else None
         centers = open_tables(spark, source).cost_centers
         release.replace(DAILY_REJECTIONS, gate.daily_rejections(submissions, centers, earlier))
@@ -64,5 +69,22 @@ def stream_rejection_rates(
     inbox = read_stream(spark, source, "invoice_inbox", files_per_batch).select(
         "submission_id", "submitted_at", "cost_center_id", "amount_gross"
     )
-    follow(first_deliveries(inbox), target, count, interval)
+    follow(inbox, target, count, interval)
     return target.read(DAILY_REJECTIONS)
+
+
+def _take_new(deliveries: DataFrame, target: Output, release: Release) -> DataFrame:
+    """The submissions that no earlier batch had, once each, which are now recorded as taken.
+
+    Copies within the batch go in an aggregate with a partial step, which absorbs a retry storm.
+    Ids rise with arrival, so bounding them skips the files of long past batches.
+    """
+    submissions = gate.distinct_submissions(deliveries)
+    if TAKEN in target:
+        low, high = deliveries.agg(F.min("submission_id"), F.max("submission_id")).first()
+        nearby = target.read(TAKEN).filter(F.col("submission_id").between(low, high))
+        repeated = existing_keys(nearby, deliveries, "submission_id")
+        submissions = submissions.join(repeated, "submission_id", "left_anti")
+    submissions = materialize(submissions)
+    release.accumulate(TAKEN, submissions.select("submission_id"))
+    return submissions

@@ -4,8 +4,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.sources.files import Files
@@ -49,21 +47,6 @@ def read_stream(
     return reader.parquet(path).select(DECLARED[name].columns)
 
 
-def first_deliveries(inbox: DataFrame) -> DataFrame:
-    """A stream of submissions in which each comes once, however often it is delivered.
-
-    Streaming deduplication has no partial step: it would shuffle every copy of a submission to
-    one task. So copies are first dropped within each Arrow batch, which absorbs a retry storm.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["submission_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
-
-    return inbox.mapInArrow(thin, inbox.schema).dropDuplicates(["submission_id"])
-
-
 def follow(stream: DataFrame, output: Output, write: BatchWriter, interval: str | None) -> None:
     """Hand each micro-batch's new or changed rows to ``write``, within a release of its own.
 

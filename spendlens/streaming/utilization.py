@@ -11,6 +11,7 @@ from spendlens.sources.tables import Folders, open_tables
 from spendlens.streaming.runner import follow, read_stream
 
 CURRENT_USE = "license_utilization"
+READINGS = "license_readings"
 
 
 def stream_low_utilization(
@@ -23,19 +24,24 @@ def stream_low_utilization(
 ) -> DataFrame:
     """Keep every active license's newest reading and possible saving up to date.
 
-    A license's cost, and whether it is active, are looked up whenever a snapshot of it arrives.
+    The readings of every id are kept, known or not, and meet the licenses as they stand whenever
+    the table is published: after each micro-batch, and in a run that finds no new file.
     """
     target = Output(spark, output)
 
-    def store(changed: DataFrame, release: Release) -> None:
-        licenses = open_tables(spark, source).software_licenses
-        priced = changed.join(licenses, "license_id").select(
-            *changed.columns,
+    def publish(readings: DataFrame, release: Release) -> None:
+        licenses = open_tables(spark, source).software_licenses.filter(is_active())
+        priced = readings.join(licenses, "license_id").select(
+            *readings.columns,
             holds(is_underused()).alias("is_low"),
             money(resizing_saving()).alias("potential_annual_saving"),
-            "is_active",
         )
-        release.accumulate(CURRENT_USE, priced, ["license_id"])
+        release.replace(CURRENT_USE, priced)
+
+    def store(changed: DataFrame, release: Release) -> None:
+        if READINGS in target:
+            changed = changed.union(target.read(READINGS).join(changed, "license_id", "left_anti"))
+        publish(release.replace(READINGS, changed), release)
 
     newest = F.max(F.struct(*SNAPSHOT_ORDER, "utilization_pct"))
     readings = (
@@ -47,5 +53,9 @@ def stream_low_utilization(
             newest.utilization_pct.alias("utilization_pct"),
         )
     )
+    last_batch = target.stamp
     follow(readings, target, store, interval)
-    return target.read(CURRENT_USE).filter(is_active()).drop("is_active")
+    if target.stamp == last_batch:
+        with target.release(last_batch) as release:
+            publish(target.read(READINGS), release)
+    return target.read(CURRENT_USE)
