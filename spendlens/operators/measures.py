@@ -2,22 +2,22 @@
 
 Every fact table points to some of three shared dimensions: cost centers, vendors and the calendar.
 A ``View`` picks slicers to group and filter by, and may swap a fact's usual link for another, such
-as dating invoices by their payment. A measure is null in a view whose slicers do not reach its
-fact: devices have no vendor, and budgets no date.
+as dating invoices by their payment. A slicer that does not reach a fact leaves it unfiltered:
+budgets have no date, so every year shows the whole budget, and devices have no vendor.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_of
 from spendlens.functions.flags import is_active, is_inactive
-from spendlens.functions.money import money, percent, ratio
+from spendlens.functions.money import money, or_zero, percent, ratio
 from spendlens.functions.text import is_label
 from spendlens.operators import budgets, hardware, software, usage
 from spendlens.operators.contracts import is_in_force
@@ -25,12 +25,15 @@ from spendlens.operators.dimensions import with_center, with_vendor
 from spendlens.operators.finops import is_cloud
 from spendlens.operators.procurement import days_overdue, is_paid
 from spendlens.operators.spend import CAPEX, financial_category, has_no_contract
-from spendlens.scaling.joins import union_all
+from spendlens.operators.taxonomy import CostClass, classify
+from spendlens.scaling.joins import skew_join, union_all
+from spendlens.sources.scratch import materialize
 from spendlens.sources.tables import Tables
 
 CENTER_SLICERS = ("department_name", "budget_owner")
 VENDOR_SLICERS = ("vendor_name", "vendor_category", "region", "preferred")
 CALENDAR_SLICERS = {"year": F.year, "quarter": F.quarter, "month": month_of}
+TOWER_SLICERS = CostClass._fields
 FACT_SLICERS = (
     "cost_center_id",
     "vendor_id",
@@ -38,9 +41,13 @@ FACT_SLICERS = (
     "invoice_category",
     "payment_status",
     "financial_category",
+    *TOWER_SLICERS,
     "product_name",
     "license_category",
+    "license_type",
     "asset_category",
+    "condition_status",
+    "warranty_status",
     "location",
     "contract_type",
 )
@@ -65,6 +72,9 @@ RELATIONSHIPS = {
     "contract_vendor_id": "vendor_id",
 }
 
+# The cost center whose budget an invoice is charged to, if it counts against this year's.
+_CHARGED = "charged_center_id"
+
 
 @dataclass(frozen=True)
 class View:
@@ -109,8 +119,8 @@ class _Fact:
     amounts: Mapping[str, Column] = field(default_factory=dict)
     counts: Mapping[str, Column] = field(default_factory=dict)
 
-    def links(self, view: View) -> dict[str, str] | None:
-        """The column that ties a row to each link of the view; None if the fact lacks one."""
+    def links(self, view: View) -> dict[str, str]:
+        """The column that ties a row to each of those links of the view that the fact has."""
         columns = self.rows.columns
         chosen = [name for name in view.using if name in columns]
         swapped = {RELATIONSHIPS[name]: name for name in chosen}
@@ -120,48 +130,113 @@ class _Fact:
         if self.day:
             day = swapped.get("day", self.day)
             links |= {part: f"{part} of {day}" for part in view.links & CALENDAR_SLICERS.keys()}
-        return links if set(links) == view.links else None
+        return links
+
+    def reached_by(self, view: View, slicers: Iterable[str]) -> list[str]:
+        links = self.links(view)
+        return [name for name in slicers if _LINKS[name] in links]
 
 
 def evaluate(tables: Tables, as_of: date, views: Sequence[View] = STANDARD_VIEWS) -> DataFrame:
     """One row per view and combination of its slicers, with every measure.
 
     However many views are asked for, each fact is scanned once and summed by its links. Only
-    those sums are joined to the dimensions.
+    those sums are joined to the dimensions. The facts that have all of a view's slicers give its
+    rows, and the totals of the others are looked up by the slicers that they do have.
     """
     if len({view.name for view in views}) != len(views) or not views:
         raise ValueError("Give at least one view, and each a name of its own")
-    facts = _facts(tables, as_of, {name for view in views for name in view.using})
-    reach = [[view for view in views if fact.links(view) is not None] for fact in facts]
-    unreached = [view.name for view in views if not any(view in reached for reached in reach)]
+    facts = _facts(tables, as_of, views)
+    reach = {n: {v.name: fact.reached_by(v, v.by) for v in views} for n, fact in facts.items()}
+    whole = {n: [v.name for v in views if reach[n][v.name] == list(v.by)] for n in facts}
+    unreached = [v.name for v in views if not any(v.name in names for names in whole.values())]
     if unreached:
         raise ValueError(f"No fact has all the slicers of: {', '.join(unreached)}")
 
-    sums = union_all(_sum_by_links(fact, reached) for fact, reached in zip(facts, reach) if reached)
     slicers = list(dict.fromkeys(name for view in views for name in view.by))
-    groups = [
-        F.when(_is_one_of([view for view in views if name in view.by]), F.col(name)).alias(name)
-        for name in slicers
+    totals = materialize(_totals(tables, facts, views, slicers))
+    measures = [name for fact in facts.values() for name in (*fact.amounts, *fact.counts)]
+    rows = (
+        totals.filter(_is_among(whole))
+        .groupBy("view", *slicers)
+        .agg(*[F.max(name).alias(name) for name in measures])
+    )
+    for name, fact in facts.items():
+        partly = {view: by for view, by in reach[name].items() if view not in whole[name]}
+        if partly:
+            rows = _look_up(rows, totals.filter(_is_among({name: partly})), fact, partly)
+    amounts = [name for fact in facts.values() for name in fact.amounts]
+    filled = {n: or_zero(n) if n in amounts else F.coalesce(n, F.lit(0)) for n in measures}
+    return rows.withColumns(filled).withColumns(_derived_measures())
+
+
+def _totals(
+    tables: Tables, facts: Mapping[str, _Fact], views: Sequence[View], slicers: Sequence[str]
+) -> DataFrame:
+    """Each ``fact``'s measures per ``view``, filtered and grouped by the slicers that reach it."""
+    sums = union_all(
+        _sum_by_links(fact, views).withColumn("fact", F.lit(name)) for name, fact in facts.items()
+    )
+    budgeted = tables.cost_centers.select(F.col("cost_center_id").alias(_CHARGED), "is_active")
+    sums = skew_join(sums, budgeted, _CHARGED, "left").withColumn(
+        "total_spend_ytd", F.when(is_active(), F.col("total_spend_ytd"))
+    )
+    kept = [
+        ~_is_among({n: [view.name] for n, fact in facts.items() if fact.reached_by(view, [slicer])})
+        | F.col(slicer).isin(list(values))
+        for view in views
+        for slicer, values in view.where.items()
     ]
-    totals = [total for fact, reached in zip(facts, reach) for total in _totals(fact, reached)]
+    groups = {
+        name: F.when(F.col("view").isin([v.name for v in views if name in v.by]), F.col(name))
+        for name in slicers
+    }
+    measures = [name for fact in facts.values() for name in (*fact.amounts, *fact.counts)]
     return (
         _with_dimensions(sums, tables, views)
-        .filter(reduce(or_, map(_is_selected, views)))
-        .withColumns(dict(zip(slicers, groups)))
-        .groupBy("view", *slicers)
-        .agg(*totals)
-        .withColumns(_derived_measures())
+        .filter(reduce(and_, kept, F.lit(True)))
+        .withColumns(groups)
+        .groupBy("fact", "view", *slicers)
+        .agg(*[F.sum(name).alias(name) for name in measures])
+    )
+
+
+def _look_up(
+    rows: DataFrame, totals: DataFrame, fact: _Fact, reach: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Fill in a fact's measures in the views of ``reach``, by the slicers named for each."""
+    slicers = sorted({name for names in reach.values() for name in names})
+    reaching = [
+        F.when(F.col("view").isin([view for view in reach if name in reach[view]]), F.col(name))
+        for name in slicers
+    ]
+    context = F.struct("view", *[value.alias(name) for value, name in zip(reaching, slicers)])
+    measures = [*fact.amounts, *fact.counts]
+    found = totals.select(context.alias("context"), F.struct(*measures).alias("found"))
+    return (
+        skew_join(rows.withColumn("context", context), found, "context", "left")
+        .withColumns({name: F.coalesce(name, f"found.{name}") for name in measures})
+        .drop("context", "found")
     )
 
 
-def _facts(tables: Tables, as_of: date, relationships: set[str]) -> list[_Fact]:
+def _is_among(views_by_fact: Mapping[str, Iterable[str]]) -> Column:
+    labels = [f"{fact}: {view}" for fact, views in views_by_fact.items() for view in views]
+    return F.concat_ws(": ", "fact", "view").isin(labels)
+
+
+def _facts(tables: Tables, as_of: date, views: Sequence[View]) -> dict[str, _Fact]:
+    relationships = {name for view in views for name in view.using}
     invoices = tables.invoices.withColumns(
         {
             "invoice_category": F.col("category"),
             "payment_status": F.col("status"),
             "financial_category": financial_category(),
+            _CHARGED: F.when(budgets.is_charged_to(as_of.year), F.col("cost_center_id")),
         }
     )
+    if any(view.links.intersection(TOWER_SLICERS) for view in views):
+        invoices = classify(with_vendor(invoices, tables.it_vendors, "vendor_category", how="left"))
     if relationships & {"contract_cost_center_id", "contract_vendor_id"}:
         parties = tables.contracts.select(
             "contract_id",
@@ -170,16 +245,14 @@ def _facts(tables: Tables, as_of: date, relationships: set[str]) -> list[_Fact]:
         )
         invoices = invoices.join(parties, "contract_id", "left")
     open_centers = tables.cost_centers.filter(is_active())
-    charges = with_center(invoices.filter(budgets.is_charged_to(as_of.year)), open_centers)
-    return [
-        _invoice_fact(invoices),
-        _Fact(charges, "invoice_date", {"total_spend_ytd": F.col("amount_gross")}),
-        _Fact(open_centers, None, {"total_annual_budget": F.col("annual_budget")}),
-        _license_fact(tables),
-        _asset_fact(tables, as_of),
-        _contract_fact(tables),
-        _Fact(tables.employees.filter(is_active()), None, counts={"headcount": F.lit(1)}),
-    ]
+    return {
+        "invoices": _invoice_fact(invoices),
+        "budgets": _Fact(open_centers, None, {"total_annual_budget": F.col("annual_budget")}),
+        "licenses": _license_fact(tables),
+        "assets": _asset_fact(tables, as_of),
+        "contracts": _contract_fact(tables),
+        "staff": _Fact(tables.employees.filter(is_active()), None, counts={"headcount": F.lit(1)}),
+    }
 
 
 def _invoice_fact(invoices: DataFrame) -> _Fact:
@@ -190,6 +263,7 @@ def _invoice_fact(invoices: DataFrame) -> _Fact:
         "cloud_spend": F.when(is_cloud(), gross),
         "shadow_it_spend": F.when(has_no_contract(), gross),
         "paid_spend": F.when(is_paid(), gross),
+        "total_spend_ytd": F.when(F.col(_CHARGED).isNotNull(), gross),
     }
     counts = {
         "invoice_count": F.lit(1),
@@ -240,7 +314,7 @@ def _asset_fact(tables: Tables, as_of: date) -> _Fact:
         "zombie_count": hardware.is_zombie(),
     }
     owned = with_center(assets, tables.cost_centers, "department_name", how="left")
-    rows = owned.withColumnRenamed("category", "asset_category")
+    rows = owned.withColumnRenamed("category", "asset_category").withColumn("warranty_status", band)
     return _Fact(rows, "purchase_date", amounts, counts)
 
 
@@ -273,8 +347,9 @@ def _sum_by_links(fact: _Fact, views: Sequence[View]) -> DataFrame:
     The rows are summed once per grain. Views with the same links share a grain, and so do all
     views without a cost center or vendor, which have few groups even when taken together.
     """
-    links = {view.name: fact.links(view) for view in views}
-    coarse = [view.name for view in views if not view.links & {"cost_center_id", "vendor_id"}]
+    always = {_CHARGED: _CHARGED} if _CHARGED in fact.rows.columns else {}
+    links = {view.name: fact.links(view) | always for view in views}
+    coarse = [view for view in links if not links[view].keys() & {"cost_center_id", "vendor_id"}]
     grains = {name: frozenset(columns.values()) for name, columns in links.items()}
     grains |= dict.fromkeys(coarse, frozenset().union(*(grains[name] for name in coarse)))
     columns = sorted(set().union(*grains.values()))
@@ -312,25 +387,3 @@ def _with_dimensions(sums: DataFrame, tables: Tables, views: Sequence[View]) ->
     if used & set(VENDOR_SLICERS):
         sums = with_vendor(sums, tables.it_vendors, *VENDOR_SLICERS, how="left")
     return sums
-
-
-def _totals(fact: _Fact, reached: Sequence[View]) -> list[Column]:
-    """The fact's measures: 0 where nothing contributes, and null in views that do not reach it."""
-
-    def total(name: str) -> Column:
-        if not reached:
-            return F.lit(None)
-        return F.when(_is_one_of(reached), F.coalesce(F.sum(name), F.lit(0)))
-
-    return [money(total(name)).alias(name) for name in fact.amounts] + [
-        total(name).cast("bigint").alias(name) for name in fact.counts
-    ]
-
-
-def _is_one_of(views: Sequence[View]) -> Column:
-    return F.col("view").isin([view.name for view in views])
-
-
-def _is_selected(view: View) -> Column:
-    kept = (F.col(slicer).isin(list(values)) for slicer, values in view.where.items())
-    return reduce(and_, kept, _is_one_of([view]))

@@ -25,15 +25,151 @@ def test_the_total_agrees_with_the_headline_figures(spark, awkward, model):
     assert_same_rows(rows_of(model.filter("view = 'total'"), *headline.columns), rows_of(headline))
 
 
-def test_every_view_that_reaches_a_measure_adds_up_to_its_total(model):
-    additive = ["total_spend", "invoice_count", "total_spend_ytd", "total_annual_budget"]
-    additive += ["license_annual_cost", "active_assets", "contract_annual_value", "headcount"]
-    sums = {view: rest for view, *rest in rows_of(model.groupBy("view").sum(*additive))}
-    assert sums["department"] == sums["department of holder"] == sums["total"]
-    for found in sums.values():
-        assert all(part in (None, whole) for part, whole in zip(found, sums["total"]))
-    unreached = [name for name, part in zip(additive, sums["vendor category"]) if part is None]
-    assert unreached == ["total_annual_budget", "active_assets", "headcount"]
+def test_a_measure_adds_up_over_slicers_that_reach_it_and_repeats_over_others(model):
+    measures = ["total_spend", "invoice_count", "total_spend_ytd", "license_annual_cost"]
+    measures += ["contract_annual_value", "active_assets", "total_annual_budget", "headcount"]
+    reached = {"department": 8, "department of holder": 8, "vendor category": 5, "currency": 3}
+    reached |= dict.fromkeys(["year incurred", "year paid", "year due"], 6)
+    rows = rows_of(model, "view", *measures)
+    [totals] = [row[1:] for row in rows if row[0] == "total"]
+    for view, count in reached.items():
+        columns = list(zip(*(row[1:] for row in rows if row[0] == view)))
+        assert tuple(map(sum, columns[:count])) == totals[:count]
+        assert list(map(set, columns[count:])) == [{total} for total in totals[count:]]
+    assert model.filter("budget_utilization IS NULL").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def company(spark):
+    def table(name: str, columns: str, *rows: tuple):
+        return frame(spark, name, *[dict(zip(columns.split(), row)) for row in rows])
+
+    return Tables.of(
+        cost_centers=table(
+            "cost_centers",
+            "cost_center_id department_name annual_budget is_active",
+            (1, "Ops", 1000, 1),
+            (2, "Labs", 600, 1),
+            (3, "Closed", 50, 0),
+        ),
+        it_vendors=table(
+            "it_vendors", "vendor_id vendor_name category", (1, "A", "SaaS"), (2, "B", "")
+        ),
+        employees=table("employees", "employee_id is_active", (1, 1), (2, 1), (3, 1), (4, 0)),
+        invoices=table(
+            "invoices",
+            "vendor_id cost_center_id contract_id invoice_date amount_gross currency category "
+            "is_capex status due_date paid_date",
+            (
+                1,
+                1,
+                1,
+                "2026-01-10",
+                100,
+                "PLN",
+                "Cloud Services",
+                0,
+                "Paid",
+                "2026-02-01",
+                "2026-02-02",
+            ),
+            (2, 2, None, "2026-03-01", 300, "EUR", "Hardware", 1, "Pending"),
+            (1, 3, 1, "2026-03-01", 40, "PLN", None, 0, "Paid", "2026-04-01", "2026-04-01"),
+            (2, 1, None, "2025-03-01", 60, "PLN", "Hardware", 0, "Disputed"),
+            (2, 1, 1, "2025-03-02", None, "PLN", "Hardware", 0, "Disputed"),
+        ),
+        software_licenses=table(
+            "software_licenses",
+            "license_id vendor_id license_type seats_purchased seats_used unit_price_monthly "
+            "annual_cost is_active",
+            (1, 1, "Per-Seat", 10, 4, 5, 600, 1),
+            (2, 2, "Enterprise", 30, 26, 9, 2000, 1),
+            (3, 1, "Per-Seat", 99, 0, 1, 7, 0),
+        ),
+        license_usage_log=table(
+            "license_usage_log", "license_id utilization_pct", (1, 40), (1, 10), (2, 90)
+        ),
+        hardware_assets=table(
+            "hardware_assets",
+            "cost_center_id assigned_to_employee purchase_price current_book_value "
+            "condition_status is_active warranty_expiry end_of_life_date",
+            (1, 4, 900, 200, "Good", 1, "2026-06-14", "2027-06-15"),
+            (1, None, 100, 51, "Good", 1, "2026-06-15", "2027-06-16"),
+            (2, 1, 500, 0, "End of Life", 1, "2020-01-01", "2025-01-01"),
+            (2, 4, 8, 8, "End of Life", 0, "2020-01-01", "2026-07-01"),
+        ),
+        contracts=table(
+            "contracts",
+            "annual_value auto_renewal status",
+            (700, 1, "Active"),
+            (80, 0, "active"),
+            (5, 1, "Expired"),
+        ),
+    )
+
+
+def test_every_measure_by_hand(spark, company):
+    [found] = dashboard_measure_model(spark, company, views=[View("all")]).drop("view").collect()
+    assert {name: float(value) for name, value in found.asDict().items()} == {
+        "total_spend": 500,
+        "capex_spend": 300,
+        "opex_spend": 200,
+        "cloud_spend": 100,
+        "shadow_it_spend": 360,
+        "shadow_it_pct": 72,
+        "paid_spend": 140,
+        "invoice_count": 5,
+        "priced_invoice_count": 4,
+        "avg_invoice_value": 125,
+        "disputed_invoice_count": 2,
+        "late_payment_count": 1,
+        "total_spend_ytd": 400,
+        "total_annual_budget": 1600,
+        "remaining_budget": 1200,
+        "budget_utilization": 0.25,
+        "license_annual_cost": 2600,
+        "monthly_wasted_cost": 30,
+        "potential_license_savings": 360,
+        "active_licenses": 2,
+        "seats_bought": 40,
+        "seats_in_use": 30,
+        "seat_utilization_pct": 75,
+        "asset_book_value": 251,
+        "hardware_recovery_value": 200,
+        "refresh_cost": 900,
+        "active_assets": 3,
+        "out_of_warranty_count": 2,
+        "expiring_soon_count": 1,
+        "zombie_count": 2,
+        "contract_annual_value": 780,
+        "auto_renewing_value": 700,
+        "active_contracts": 2,
+        "headcount": 3,
+        "spend_per_employee": 166.67,
+    }
+
+
+def test_each_slicer_filters_what_it_reaches_and_leaves_the_budget_whole(spark, company):
+    expected = {
+        "year": ("budget_utilization", {2026: 0.25, 2025: 0, None: 0}),
+        "currency": ("budget_utilization", {"PLN": 0.0625, "EUR": 0.1875}),
+        "vendor_name": ("remaining_budget", {"A": 1500, "B": 1300, None: 1600}),
+        "it_tower": (
+            "total_spend", {"End User": 360, "Applications": 40, "Other/Unclassified": 100}
+        ),
+        "it_service": (
+            "invoice_count", {"Client Computing": 3, "SaaS Apps": 1, "Other Services": 1}
+        ),
+        "cost_type": ("total_spend", {"Grow": 360, "Run": 140}),
+        "license_type": ("license_annual_cost", {"Per-Seat": 600, "Enterprise": 2000}),
+        "condition_status": ("active_assets", {"Good": 2, "End of Life": 1}),
+    }
+    views = [View(slicer, by=[slicer]) for slicer in expected]
+    views.append(View("filtered", where={"year": [2026], "department_name": ["Ops"]}))
+    found = materialize(dashboard_measure_model(spark, company, views=views))
+    for slicer, (measure, values) in expected.items():
+        assert column_by(found.filter(found.view == slicer), slicer, measure) == values
+    assert rows_of(found.filter("view = 'filtered'"), "budget_utilization") == [(0.1,)]
 
 
 @pytest.mark.parametrize(
@@ -49,16 +185,19 @@ def test_invoices_follow_the_chosen_date(awkward, model, view, day):
 
 def test_slicers_and_filters_of_several_dimensions_combine(spark, awkward):
     view = View("mix", ["budget_owner", "month"], {"preferred": [1], "currency": ["EUR", "eur"]})
-    found = dashboard_measure_model(spark, awkward, views=[view])
+    found = dashboard_measure_model(spark, awkward, views=[view]).filter("invoice_count > 0")
     sql = """
-        SELECT budget_owner, date_trunc('month', invoice_date)::DATE, count(*), NULL
+        SELECT budget_owner, date_trunc('month', invoice_date)::DATE, count(*),
+               (SELECT coalesce(sum(annual_budget), 0)
+                FROM cost_centers own
+                WHERE is_active = 1 AND own.budget_owner IS NOT DISTINCT FROM c.budget_owner)
         FROM invoices
         JOIN it_vendors USING (vendor_id)
-        LEFT JOIN cost_centers USING (cost_center_id)
+        LEFT JOIN cost_centers c USING (cost_center_id)
         WHERE preferred = 1 AND currency IN ('EUR', 'eur')
         GROUP BY 1, 2
     """
-    columns = ["budget_owner", "month", "invoice_count", "active_licenses"]
+    columns = ["budget_owner", "month", "invoice_count", "total_annual_budget"]
     assert stated_by(sql, awkward)
     assert_same_rows(rows_of(found, *columns), stated_by(sql, awkward))
 
