@@ -10,13 +10,13 @@ The model is tables of counts. It grows with vendors, words and labels, and stay
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.flags import holds
 from spendlens.functions.text import empty_to_null
 from spendlens.scaling.joins import skew_join
-from spendlens.sources.scratch import materialize
+from spendlens.sources.scratch import materialize, scratch_scope
 
 # Counts are smoothed with this many imagined invoices, spread over the labels like all invoices.
 VENDOR_SMOOTHING = 2.0
@@ -54,7 +54,7 @@ class CategoryModel:
         return cls(
             shares,
             by_vendor.unionByName(_borrowed_counts(by_vendor, vendors)).join(shares, "label"),
-            _word_pulls(materialize(by_word.join(shares, "label"))),
+            materialize(_word_pulls(materialize(by_word.join(shares, "label")))),
         )
 
     def predict(self, invoices: DataFrame, *kept: Column) -> DataFrame:
@@ -99,19 +99,22 @@ class CategoryModel:
         """Each distinct wording's ``lift`` per label, relative to labels its words never had."""
         wordings = worded.select("wording", "words").distinct()
         used_words = wordings.select("wording", F.explode("words").alias("word"))
-        known_words = used_words.join(self.words, "word")
-        floors = known_words.groupBy("wording").agg(F.sum("floor").alias("floor"))
-        pulls = known_words.groupBy("wording", "label").agg(F.sum("pull").alias("pull"))
-        lift = 1 + F.try_divide("pull", "floor")
-        return pulls.join(floors, "wording").select("wording", "label", lift.alias("lift"))
+        pulls = (
+            skew_join(used_words, self.words, "word")
+            .groupBy("wording", "label")
+            .agg(F.sum("pull").alias("pull"), F.sum("floor").alias("floor"))
+        )
+        lift = 1 + F.try_divide("pull", F.sum("floor").over(Window.partitionBy("wording")))
+        return pulls.select("wording", "label", lift.alias("lift"))
 
 
 def backtest(invoices: DataFrame, vendors: DataFrame, cutoff: date) -> DataFrame:
     """Learn from labelled invoices dated before ``cutoff`` and predict all the others."""
     is_earlier = F.col("invoice_date") < cutoff
-    model = CategoryModel.fit(invoices.filter(is_earlier), vendors)
     others = invoices.filter(~holds(is_earlier) | category_label().isNull())
-    return model.predict(others, category_label().alias("actual_category"))
+    with scratch_scope(invoices.sparkSession) as scope:
+        model = CategoryModel.fit(invoices.filter(is_earlier), vendors)
+        return scope.keep(model.predict(others, category_label().alias("actual_category")))
 
 
 def _words() -> Column:
