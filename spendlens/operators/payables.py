@@ -2,54 +2,62 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.flags import holds
 from spendlens.functions.money import total
+from spendlens.functions.text import empty_to_null
 from spendlens.operators.dimensions import with_vendor
 from spendlens.operators.procurement import is_paid
+from spendlens.scaling.joins import skew_join
 from spendlens.sources.scratch import materialize
 
-# Invoices that agree in these are taken for one bill.
+# Invoices that agree in these may be one bill.
 _BILL = ["vendor_id", "invoice_date", "amount_gross", "currency"]
 
 
 def duplicate_invoices(invoices: DataFrame) -> DataFrame:
-    """Each invoice that repeats the vendor, date, amount and currency of an earlier one.
+    """Each invoice that books an earlier one's bill again, tied to the first such invoice.
 
-    It is tied to the first of them only, so a bill booked n times gives n - 1 rows.
-    ``same_number`` makes a true duplicate all but certain; ``paid_twice`` means that it and an
-    earlier booking were both paid. Invoices for 0, or lacking one of the four, match nothing.
+    Vendor, date, amount and currency also coincide by chance, so the two must besides have the
+    same number, or the same cost center and description; case is ignored. ``paid_twice`` means that
+    it and an earlier booking were both paid. Zero, null and empty values match nothing.
     """
     bills = (
         invoices.dropna(subset=_BILL)
         .filter(F.col("amount_gross") != 0)
         .withColumn("currency", F.upper("currency"))
-        .select("invoice_id", *_BILL, "status", F.lower("invoice_number").alias("number"))
     )
-    repeated = materialize(
-        bills.groupBy(*_BILL)
-        .agg(
-            F.count("*").alias("times_booked"),
-            F.min("invoice_id").alias("original_invoice_id"),
-            F.min(F.when(is_paid(), F.col("invoice_id"))).alias("first_paid_id"),
-        )
-        .filter(F.col("times_booked") > 1)
+    alike = materialize(bills.groupBy(*_BILL).count().filter("count > 1").select(_BILL))
+
+    def evidence(center: Column, text: str) -> Column:
+        return F.struct(center.alias("center"), empty_to_null(F.lower(text)).alias("text"))
+
+    by_number = evidence(F.lit(None), "invoice_number")
+    by_purpose = evidence(F.col("cost_center_id"), "description")
+    suspects = materialize(
+        bills.join(alike, _BILL, "left_semi")
+        .select("invoice_id", *_BILL, "status", F.posexplode(F.array(by_number, by_purpose)))
+        .withColumnsRenamed({"pos": "kind", "col": "evidence"})
+        .filter(F.col("evidence.text").isNotNull())
+    )
+    match = [*_BILL, "kind", "evidence"]
+    firsts = suspects.groupBy(match).agg(
+        F.min("invoice_id").alias("first_id"),
+        F.min(F.when(is_paid(), F.col("invoice_id"))).alias("first_paid_id"),
     )
-    bookings = materialize(bills.join(repeated, _BILL))
-    numbers = bookings.select("invoice_id", "number").toDF("original_invoice_id", "original_number")
+    is_paid_again = is_paid() & (F.col("first_paid_id") < F.col("invoice_id"))
     return (
-        bookings.filter(F.col("invoice_id") > F.col("original_invoice_id"))
-        .join(numbers, "original_invoice_id")
-        .select(
-            "invoice_id",
-            "original_invoice_id",
-            *_BILL,
-            "times_booked",
-            holds(F.col("number") == F.col("original_number")).alias("same_number"),
-            holds(is_paid() & (F.col("first_paid_id") < F.col("invoice_id"))).alias("paid_twice"),
+        skew_join(suspects, firsts, match)
+        .filter(F.col("first_id") < F.col("invoice_id"))
+        .groupBy("invoice_id", *_BILL)
+        .agg(
+            F.min("first_id").alias("original_invoice_id"),
+            (F.min("kind") == 0).alias("same_number"),
+            holds(F.bool_or(is_paid_again)).alias("paid_twice"),
         )
+        .select("invoice_id", "original_invoice_id", *_BILL, "same_number", "paid_twice")
     )
 
 

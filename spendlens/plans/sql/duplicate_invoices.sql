@@ -1,12 +1,13 @@
-SELECT invoice_id, min(invoice_id) OVER bill AS original_invoice_id,
-       vendor_id, invoice_date, amount_gross, upper(currency) AS currency,
-       count(*) OVER bill AS times_booked,
-       coalesce(lower(invoice_number) = lower(first_value(invoice_number) OVER so_far), false)
+SELECT later.invoice_id, min(earlier.invoice_id) AS original_invoice_id,
+       vendor_id, invoice_date, amount_gross, upper(later.currency) AS currency,
+       coalesce(bool_or(lower(later.invoice_number) = lower(nullif(earlier.invoice_number, ''))), false)
            AS same_number,
-       coalesce(lower(status) = 'paid', false)
-           AND count(*) FILTER (lower(status) = 'paid') OVER so_far > 1 AS paid_twice
-FROM invoices i
-WHERE amount_gross <> 0 AND invoice_date IS NOT NULL AND i.currency IS NOT NULL
-WINDOW bill AS (PARTITION BY vendor_id, invoice_date, amount_gross, upper(i.currency)),
-       so_far AS (bill ORDER BY invoice_id)
-QUALIFY invoice_id > original_invoice_id
+       coalesce(bool_or(lower(later.status) = 'paid' AND lower(earlier.status) = 'paid'), false)
+           AS paid_twice
+FROM invoices later JOIN invoices earlier USING (vendor_id, invoice_date, amount_gross)
+WHERE earlier.invoice_id < later.invoice_id AND amount_gross <> 0
+  AND upper(later.currency) = upper(earlier.currency)
+  AND (lower(later.invoice_number) = lower(nullif(earlier.invoice_number, ''))
+       OR later.cost_center_id = earlier.cost_center_id
+          AND lower(later.description) = lower(nullif(earlier.description, '')))
+GROUP BY ALL
