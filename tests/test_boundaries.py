@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.money import percent, ratio
 from spendlens.operators import (
+    anomalies,
     budgets,
     contracts,
+    currency,
     executive,
     finops,
+    gate,
     hardware,
     history,
     payables,
+    planning,
     procurement,
     software,
     spend,
@@ -24,7 +28,7 @@ from spendlens.operators import (
 )
 from spendlens.operators.shifting import shift_dates
 from spendlens.sources.schemas import DECLARED
-from tests.support import column_by, frame, rows_of
+from tests.support import assert_same_rows, column_by, frame, rows_of
 
 AS_OF = date(2026, 6, 15)
 
@@ -36,6 +40,10 @@ def day(offset: int | None) -> date | None:
     return None if offset is None else AS_OF + timedelta(offset)
 
 
+def rows(columns: str, *values: tuple) -> list[dict]:
+    return [dict(zip(columns.split(), row)) for row in values]
+
+
 def in_key_order(result, column: str) -> list:
     return [value for _, value in sorted(column_by(result, result.columns[0], column).items())]
 
@@ -255,13 +263,162 @@ def test_payment_timing_at_the_edges_of_the_terms(table, vendors):
 
 
 def test_a_bill_is_paid_twice_only_from_its_second_payment(table):
-    bill = {"invoice_date": day(0), "amount_gross": 9, "currency": "EUR"}
+    bill = {"invoice_date": day(0), "amount_gross": 9, "currency": "EUR", "invoice_number": "N"}
     invoices = table("invoices", *[bill | {"status": s} for s in ("Disputed", "Paid", "Paid")])
     repeats = payables.duplicate_invoices(invoices)
     found = rows_of(repeats, "invoice_id", "original_invoice_id", "paid_twice")
     assert sorted(found) == [(2, 1, False), (3, 1, True)]
 
 
+def test_equal_amounts_alone_make_no_duplicate(table):
+    bill = {"invoice_date": day(0), "amount_gross": 9, "currency": "EUR"}
+    details = [
+        ("A", 1, "toner"), ("B", 2, "toner"), ("a", 3, None), ("C", 2, "Toner"), (None, 3, None)
+    ]
+    bills = rows("invoice_number cost_center_id description", *details)
+    repeats = payables.duplicate_invoices(table("invoices", *[bill | row for row in bills]))
+    found = rows_of(repeats, "invoice_id", "original_invoice_id", "same_number")
+    assert sorted(found) == [(3, 1, True), (4, 2, False)]
+
+
+def test_open_invoices_age_from_the_day_after_they_are_due(table, vendors):
+    due = [None, 0, -1, -30, -31, -90, -91]
+    bills = [{"due_date": day(late), "amount_gross": 2**n} for n, late in enumerate(due)]
+    bills += [{"status": "Paid", "paid_date": day(n), "amount_gross": 1000} for n in (None, 0, 1)]
+    bills += [{"invoice_date": day(1), "amount_gross": 5000}]
+    invoices = table("invoices", *[{"invoice_date": day(-100)} | bill for bill in bills])
+    [owed] = rows_of(payables.payables_aging(invoices, vendors, AS_OF))
+    assert owed[3:] == (8, 1 + 2 + 1000, 4 + 8, 16 + 32, 64)
+
+
+@pytest.fixture
+def changes(table):
+    """Ann's center opens on March 1, goes to Bob late on March 2, and closes on March 4."""
+    return table(
+        "cost_center_changes",
+        *rows(
+            "changed_at budget_owner is_active department_name",
+            ("2026-03-04", "Cy", 0, "Ops"),
+            ("2026-03-01T12:00", "Typo", 0, "Ops"),
+            ("2026-03-01T12:00", "Ann", 1, "Ops"),
+            ("2026-03-02T23:59:59", "Bob", 1, "Ops"),
+        ),
+    )
+
+
+def test_spend_goes_to_the_owner_at_the_end_of_the_invoices_day(table, changes):
+    days = ["2026-02-28", "2026-03-01", "2026-03-02", "2026-03-03", "2027-01-01", None]
+    invoices = table(
+        "invoices", *rows("invoice_date amount_gross", *zip(days, [1, 2, 4, 8, 16, 32]))
+    )
+    expected = [(None, 2026, 1, 1), ("Ann", 2026, 1, 2), ("Bob", 2026, 2, 12), ("Cy", 2027, 1, 16)]
+    assert_same_rows(rows_of(history.spend_by_owner_of_record(invoices, changes)), expected)
+
+
+def test_a_change_holds_for_submissions_from_its_very_moment(table, changes):
+    moments = ["2026-03-01T11:59:59", "2026-03-01T12:00", "2026-03-03T23:59:59", "2026-03-04"]
+    inbox = table("invoice_inbox", *[{"submitted_at": moment} for moment in moments])
+    found = rows_of(gate.validate_at_submission(inbox, changes).orderBy("submission_id"))
+    assert [row[2:] for row in found] == [
+        (None, False, gate.MISSING_CENTER),
+        (3, True, None),
+        (4, True, None),
+        (1, False, gate.INACTIVE_CENTER % "Ops"),
+    ]
+
+
+def test_seats_follow_the_line_through_one_reading_a_day(table):
+    licenses = table("software_licenses", *[{"renewal_date": day(20)}] * 3)
+    rising = [
+        (1, day(-20), 10), (1, day(-10), 99), (1, day(-10), 15), (1, day(0), 20), (1, day(1), 0)
+    ]
+    falling = [(2, day(-10 * n), 5 * n) for n in range(3)]
+    readings = rows("license_id snapshot_date seats_active", *rising, *falling, (3, day(0), 5))
+    forecast = trends.license_seat_forecast(
+        licenses, table("license_usage_log", *readings), AS_OF, min_readings=3
+    )
+    found = rows_of(forecast, "license_id", "point_count", "predicted_seats")
+    assert_same_rows(found, [(1, 3, 30.0), (2, 3, 1.0)])
+
+
+def test_the_cube_counts_a_vendor_once_and_tells_totals_from_nulls(table):
+    suppliers = table("it_vendors", {"category": "SaaS"}, {"category": None})
+    bills = [
+        (1, "2025-05-01", "EUR", 7, 1), (1, "2026-05-01", "EUR", None, 2), (2, None, "PLN", 7, 4)
+    ]
+    bills = rows(
+        "vendor_id invoice_date currency contract_id amount_gross", *bills, (9, None, "PLN", 7, 8)
+    )
+    cube = rows_of(
+        spend.spend_cube(table("invoices", *bills), suppliers, table("cost_centers", {}))
+    )
+    assert len(cube) == 8 * 3 + 6 * 2 + 2
+    assert_same_rows(
+        [row for row in cube if row[0] in (7, 11, 15)],
+        [
+            (7, 2025, None, None, None, 1, 1, 1, 0),
+            (7, 2026, None, None, None, 1, 1, 2, 2),
+            (7, None, None, None, None, 1, 1, 4, 0),
+            (11, None, "SaaS", None, None, 2, 1, 3, 2),
+            (11, None, None, None, None, 1, 1, 4, 0),
+            (15, None, None, None, None, 3, 2, 7, 2),
+        ],
+    )
+
+
+def test_a_rate_holds_until_the_next_positive_quote(table):
+    quotes = [
+        ("EUR", day(-9), "4"),
+        (" eur", day(-9), "4.5"),
+        ("EUR", day(-5), "0"),
+        ("EUR", day(0), "4.4"),
+    ]
+    rates = table("exchange_rates", *rows("currency rate_date rate_to_pln", *quotes))
+    bills = rows(
+        "currency invoice_date amount_gross status paid_date",
+        ("Eur ", day(-1), "-0.01", "Paid", day(0)),
+        ("EUR", day(-9), 10, "Paid", day(1)),
+        ("EUR", day(-10), 10, "PAID", day(0)),
+        ("pln", None, 10, "Pending", day(0)),
+        (None, day(0), 10, "Paid", day(0)),
+    )
+    restated = currency.with_exchange_loss(table("invoices", *bills), rates, AS_OF)
+    found = rows_of(restated.orderBy("invoice_id"), "amount_pln", "paid_pln", "exchange_loss")
+    assert found[0] == tuple(map(Decimal, ["-0.05", "-0.04", "0.01"]))
+    assert found[1:] == [(45, None, None), (None, 44, None), (10, None, None), (None, None, None)]
+
+
+def test_a_spike_is_over_ten_times_the_lower_median_of_twelve_months(table):
+    usual = [("2025-06-01", "100.01"), *[("2026-05-31", 100)] * 4, *[("2026-01-09", "100.02")] * 5]
+    others = [
+        ("2025-05-31", 1), ("2026-06-01", "1000.10"), ("2026-06-30", "1000.11"), ("2026-02-01", 0)
+    ]
+    bills = [
+        row | {"currency": "EUR"} for row in rows("invoice_date amount_gross", *usual, *others)
+    ]
+    spikes = anomalies.amount_anomalies(table("invoices", *bills))
+    found = rows_of(spikes, "invoice_id", "history_count", "usual_amount", "excess_amount")
+    assert found == [(13, 10, Decimal("100.01"), Decimal("900.10"))]
+
+
+def test_the_plan_splits_a_contract_at_its_end_and_wears_a_device_down(table):
+    terms = [("2026-07-10", 1, 25, 365), ("2026-07-10", 1, 26, 3650), ("2026-08-02", 0, 99, "1.00")]
+    agreements = rows("end_date auto_renewal notice_period_days annual_value", *terms)
+    device = {"end_of_life_date": "2026-08-04", "purchase_price": 900, "current_book_value": 100}
+    plan = planning.forward_cost_plan(
+        table("cost_centers", {"is_active": 0}),
+        table("contracts", *[row | {"status": "ACTIVE"} for row in agreements]),
+        table("software_licenses", {"renewal_date": "2026-07-31", "annual_cost": 70}),
+        table("hardware_assets", device, device | {"cost_center_id": 9}),
+        AS_OF,
+        months=2,
+    )
+    assert rows_of(plan.orderBy("month")) == [
+        (1, date(2026, 7, 1), Decimal("110.08"), 210, 21, 70, 0, 62.0),
+        (1, date(2026, 8, 1), Decimal("0.01"), 310, 31, 0, 900, 8.0),
+    ]
+
+
 def test_vendor_ratings_go_by_the_mean_before_it_is_shortened(table, vendors):
     disputes = [{"vendor_id": vendor, "status": "Disputed"} for vendor in (1, 1, 1, 2, 2)]
     delays = [{"vendor_id": 2, "due_date": day(0), "paid_date": day(n)} for n in [10] * 24 + [11]]
