@@ -1,80 +1,85 @@
 """Routing invoices that pass the gate to someone who may approve them."""
 
-from collections.abc import Mapping
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.flags import is_active
-from spendlens.functions.money import exact
-from spendlens.functions.text import empty_to_null, is_label
+from spendlens.functions.text import empty_to_null
+from spendlens.operators.currency import in_pln
 from spendlens.operators.gate import distinct_submissions, is_open
 from spendlens.scaling.joins import skew_join
-
-# The largest amount that each job title may approve for its own cost center.
-APPROVAL_LIMITS = {"Controller": Decimal(10_000), "Head of Unit": Decimal(50_000)}
+from spendlens.sources.tables import Tables
 
 BUDGET_OWNER = "Budget Owner"
 FINANCE_DESK = "Central Finance"
 
 
-def route_approvals(
-    inbox: DataFrame,
-    centers: DataFrame,
-    employees: DataFrame,
-    limits: Mapping[str, Decimal] = APPROVAL_LIMITS,
-) -> DataFrame:
-    """One row per accepted submission, with its approver.
+def route_approvals(tables: Tables) -> DataFrame:
+    """One row per submission that the gate accepts, with its approver.
 
-    An invoice or credit note needs the lowest role whose limit covers its size. A larger or
-    unknown amount needs the budget owner. A role is held by the center's longest-serving active
-    employee with that title. If it is vacant the invoice is ``escalated`` to the next role up,
-    then to the budget owner, and at last to central finance, so it always gets an approver.
+    An invoice or credit note goes to the active employee of its cost center whose job title has the
+    lowest signing limit that covers its size in PLN; among equals, to the longest-serving. If
+    nobody's limit does, or the amount or its rate is unknown, it is ``escalated`` to the center's
+    budget owner, or to central finance if there is none or that person has left.
     """
-    roles = sorted(limits, key=limits.get)
-    open_centers = centers.filter(is_open()).select("cost_center_id", "budget_owner")
-    desks = open_centers.join(_role_holders(employees, roles), "cost_center_id", "left")
-
-    def may_approve(role: str) -> Column:
-        return F.abs("amount_gross") <= exact(limits[role])
-
-    owner = empty_to_null(F.trim("budget_owner"))
-    required_role = F.coalesce(*[F.when(may_approve(r), r) for r in roles], F.lit(BUDGET_OWNER))
-    approver = F.coalesce(
-        *[F.when(may_approve(role), F.get("holders", rank)) for rank, role in enumerate(roles)],
-        F.when(owner.isNotNull(), _approver(BUDGET_OWNER, owner)),
-        _approver(FINANCE_DESK, F.lit(FINANCE_DESK)),
+    invoice = ["submission_id", "invoice_id", "cost_center_id", "currency", "amount_gross"]
+    desks = (
+        tables.cost_centers.filter(is_open())
+        .select("cost_center_id")
+        .join(_signers(tables.employees, tables.approval_limits), "cost_center_id", "left")
+        .join(_owners(tables.employees, tables.budget_owners), "cost_center_id", "left")
     )
-    invoice = ["submission_id", "invoice_id", "cost_center_id", "amount_gross"]
+    covering = F.filter("signers", lambda signer: signer["limit_pln"] >= F.abs("amount_pln"))
+    signer, nobody = F.get(covering, 0), F.lit(None)
+    finance = _approver(F.lit(FINANCE_DESK), nobody, F.lit(FINANCE_DESK), nobody)
+    converted = in_pln(tables.invoice_inbox, tables.exchange_rates).select(*invoice, "amount_pln")
     return (
-        skew_join(distinct_submissions(inbox.select(invoice)), desks, "cost_center_id")
-        .withColumn("approver", approver)
-        .select(*invoice, required_role.alias("required_role"), "approver.*")
-        .withColumn("escalated", F.col("approver_role") != F.col("required_role"))
+        skew_join(distinct_submissions(converted), desks, "cost_center_id")
+        .withColumn("approver", F.coalesce(signer["approver"], "owner", finance))
+        .select(
+            *invoice,
+            "amount_pln",
+            "approver.*",
+            signer["limit_pln"].alias("limit_pln"),
+            signer.isNull().alias("escalated"),
+        )
     )
 
 
-def _approver(role: str, name: Column, *, is_employee: bool = False) -> Column:
-    nothing = F.lit(None)
-    return F.struct(
-        F.lit(role).alias("approver_role"),
-        (F.col("employee_id") if is_employee else nothing.cast("bigint")).alias("approver_id"),
-        name.alias("approver_name"),
-        (F.col("email") if is_employee else nothing.cast("string")).alias("approver_email"),
+def _signers(employees: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per center, ``signers``: one approver for each limit, lowest first.
+
+    Titles match ignoring case. The limit that was set last holds, and a null one withdraws it.
+    """
+    title = F.lower("job_title").alias("title")
+    current = limits.groupBy(title).agg(F.max_by("limit_pln", "limit_id").alias("limit_pln"))
+    seniority = F.struct(F.coalesce("hire_date", F.lit(date.max)), "employee_id")
+    return (
+        skew_join(employees.filter(is_active()).select("*", title), current.dropna(), "title")
+        .groupBy("cost_center_id", "limit_pln")
+        .agg(F.min_by(_employee_as(F.col("job_title")), seniority).alias("approver"))
+        .groupBy("cost_center_id")
+        .agg(F.sort_array(F.collect_list(F.struct("limit_pln", "approver"))).alias("signers"))
     )
 
 
-def _role_holders(employees: DataFrame, roles: list[str]) -> DataFrame:
-    """Per center, ``holders``: the approver for each of ``roles``, null where it is vacant."""
+def _owners(employees: DataFrame, owners: DataFrame) -> DataFrame:
+    staff = employees.filter(is_active()).drop("cost_center_id")
+    owner = _employee_as(F.lit(BUDGET_OWNER)).alias("owner")
+    return owners.join(staff, "employee_id").select("cost_center_id", owner)
+
+
+def _employee_as(role: Column) -> Column:
     name = empty_to_null(F.concat_ws(" ", "first_name", "last_name"))
-    seniority = F.struct(F.coalesce("hire_date", F.lit(date.max)), "employee_id")
-    holders = [
-        F.min_by(
-            _approver(role, name, is_employee=True), F.when(is_label("job_title", role), seniority)
-        )
-        for role in roles
-    ]
-    staff = employees.filter(is_active() & is_label("job_title", *roles))
-    return staff.groupBy("cost_center_id").agg(F.array(*holders).alias("holders"))
+    return _approver(role, F.col("employee_id"), name, F.col("email"))
+
+
+def _approver(role: Column, employee_id: Column, name: Column, email: Column) -> Column:
+    return F.struct(
+        role.alias("approver_role"),
+        employee_id.cast("bigint").alias("approver_id"),
+        name.alias("approver_name"),
+        email.cast("string").alias("approver_email"),
+    )

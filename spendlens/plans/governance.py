@@ -39,9 +39,8 @@ def validate_invoices_at_submission(spark: SparkSession, source: Source) -> Data
 
 
 def invoice_approval_routing(spark: SparkSession, source: Source) -> DataFrame:
-    """The approver of each submitted invoice that passes the gate."""
-    tables = open_tables(spark, source)
-    return approvals.route_approvals(tables.invoice_inbox, tables.cost_centers, tables.employees)
+    """The approver of each submitted invoice that passes the gate, by the signing limits."""
+    return approvals.route_approvals(open_tables(spark, source))
 
 
 def spend_by_owner_of_record(spark: SparkSession, source: Source) -> DataFrame:

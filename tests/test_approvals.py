@@ -1,6 +1,5 @@
-from spendlens.operators.approvals import route_approvals
 from spendlens.plans import governance
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, rows_of, write_tables
 
 
 def test_exactly_the_accepted_submissions_get_an_approver(spark, source):
@@ -15,11 +14,7 @@ def test_exactly_the_accepted_submissions_get_an_approver(spark, source):
     assert all(row[1:] != (None, None) for row in routed)
 
 
-def test_the_amount_picks_the_role_and_a_vacancy_escalates(spark):
-    centers = [
-        {"cost_center_id": n, "is_active": 1, "budget_owner": owner}
-        for n, owner in enumerate(["Owner One", "Owner Two", " "], 1)
-    ]
+def test_the_amount_in_pln_picks_the_signer_and_a_vacancy_escalates(spark, tmp_path):
     # The people are made up for the test.
     staff = [
         (1, 1, "Controller", "Newer", "2020-01-01", 1),
@@ -28,24 +23,41 @@ def test_the_amount_picks_the_role_and_a_vacancy_escalates(spark):
         (4, 1, "Controller", "Undated", None, 1),
         (5, 1, "Head of Unit", "Head One", None, 1),
         (6, 2, "Head of Unit", "Head Two", None, 1),
+        (7, 3, "Buyer", "Owner One", None, 1),
     ]
     columns = ["employee_id", "cost_center_id", "job_title", "last_name", "hire_date", "is_active"]
+    limits = [("Controller", 99), ("CONTROLLER", 10_000), ("Head of Unit", 50_000)]
+    limits += [("Buyer", 100), ("Buyer", None)]
     cases = {
-        (1, "10000"): ("Senior", False),
-        (1, "10000.01"): ("Head One", False),
-        (1, "-50000.01"): ("Owner One", False),
-        (1, None): ("Owner One", False),
-        (2, "5"): ("Head Two", True),
-        (3, "5"): ("Central Finance", True),
+        (1, "10000", "PLN"): ("Senior", False),
+        (1, "10000.01", "PLN"): ("Head One", False),
+        (1, "2500.01", "EUR"): ("Head One", False),
+        (1, "1", "USD"): ("Owner One", True),
+        (1, "-50000.01", "PLN"): ("Owner One", True),
+        (1, None, "PLN"): ("Owner One", True),
+        (2, "5", "PLN"): ("Head Two", False),
+        (3, "5", "PLN"): ("Central Finance", True),
     }
     inbox = [
-        {"submission_id": n, "cost_center_id": center, "amount_gross": amount}
-        for n, (center, amount) in enumerate(cases)
+        {"submission_id": n, "invoice_date": "2026-01-05"}
+        | dict(zip(["cost_center_id", "amount_gross", "currency"], case))
+        for n, case in enumerate(cases)
     ]
-    routed = route_approvals(
-        frame(spark, "invoice_inbox", *inbox, *inbox),
-        frame(spark, "cost_centers", *centers),
-        frame(spark, "employees", *[dict(zip(columns, person)) for person in staff]),
+    source = write_tables(
+        tmp_path,
+        invoice_inbox=inbox * 2,
+        cost_centers=[{"cost_center_id": n, "is_active": 1} for n in (1, 2, 3)],
+        employees=[dict(zip(columns, person)) for person in staff],
+        budget_owners=[
+            {"cost_center_id": 1, "employee_id": 7}, {"cost_center_id": 3, "employee_id": 3}
+        ],
+        approval_limits=[
+            {"limit_id": n, "job_title": title, "limit_pln": limit}
+            for n, (title, limit) in enumerate(limits)
+        ],
+        exchange_rates=[
+            {"rate_id": 1, "currency": "EUR", "rate_date": "2026-01-02", "rate_to_pln": 4}
+        ],
     )
-    found = rows_of(routed.orderBy("submission_id"), "approver_name", "escalated")
-    assert found == list(cases.values())
+    routed = governance.invoice_approval_routing(spark, source).orderBy("submission_id")
+    assert rows_of(routed, "approver_name", "escalated") == list(cases.values())
