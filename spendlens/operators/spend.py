@@ -7,8 +7,9 @@ from spendlens.functions.flags import holds
 from spendlens.functions.money import money, percent, total
 from spendlens.operators.dimensions import with_center, with_vendor
 from spendlens.operators.profiling import category_crosscheck
+from spendlens.operators.rollups import figure
 from spendlens.operators.taxonomy import STANDARD_TAXONOMY, CostClass, Taxonomy, classify
-from spendlens.scaling.joins import skew_join, will_broadcast
+from spendlens.scaling.joins import skew_join
 
 # Labels shown in the spend views.
 CAPEX = "CapEx"
@@ -108,15 +109,15 @@ def spend_by_tower(
         category=F.col("category"),
         financial_category=financial_category(),
     )
-    return (
-        classify(totals, taxonomy)
-        .groupBy("it_tower", "cost_type", "financial_category")
-        .agg(
-            money(F.sum("spend")).alias("total_spend_pln"),
-            F.sum("invoices").alias("transaction_count"),
-        )
-        .orderBy(F.desc("total_spend_pln"), "it_tower", "cost_type", "financial_category")
-    )
+    return _by_tower(totals, taxonomy)
+
+
+def booked_spend_by_tower(booked: DataFrame, taxonomy: Taxonomy = STANDARD_TAXONOMY) -> DataFrame:
+    """The same as ``spend_by_tower``, for a job that already has the ``booked_invoices``."""
+    totals = booked.groupBy(
+        "category", "vendor_category", financial_category().alias("financial_category")
+    ).agg(F.count("*").alias("invoices"), F.sum("amount_gross").alias("spend"))
+    return _by_tower(totals, taxonomy)
 
 
 def spend_by_service(
@@ -244,8 +245,8 @@ def shadow_it_vendors(invoices: DataFrame, vendors: DataFrame, contracts: DataFr
     uncontracted = (
         invoices.groupBy("vendor_id")
         .agg(
-            F.count("*").alias("total_invoices"),
-            F.sum("amount_gross").alias("unauthorized_spend_pln"),
+            figure(invoices, "invoices").alias("total_invoices"),
+            money(F.sum("amount_gross")).alias("unauthorized_spend_pln"),
         )
         .join(_contracted_vendors(contracts), "vendor_id", "left_anti")
     )
@@ -273,27 +274,27 @@ def _booked_spend(
 ) -> DataFrame:
     """Subtotals ``invoices`` and ``spend`` by vendor and ``by``, where vendor and center exist.
 
-    Catalyst does not move an aggregate below a join, so it is done here before each join that
-    will shuffle. A hot vendor or cost center then reaches it as subtotals, not as invoices.
+    Catalyst does not move an aggregate below a join, so it is done here: a hot vendor reaches its
+    join as subtotals. Subtotals by cost center as well would hardly be fewer than the invoices.
     """
-    rows = invoices.select(
-        "vendor_id",
-        "cost_center_id",
-        *[column.alias(name) for name, column in by.items()],
-        F.lit(1).alias("invoices"),
-        F.col("amount_gross").alias("spend"),
+    subtotals = (
+        with_center(invoices, centers)
+        .groupBy("vendor_id", *[column.alias(name) for name, column in by.items()])
+        .agg(F.count("*").alias("invoices"), F.sum("amount_gross").alias("spend"))
+    )
+    return with_vendor(subtotals, vendors, "vendor_category")
+
+
+def _by_tower(subtotals: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    return (
+        classify(subtotals, taxonomy)
+        .groupBy("it_tower", "cost_type", "financial_category")
+        .agg(
+            money(F.sum("spend")).alias("total_spend_pln"),
+            F.sum("invoices").alias("transaction_count"),
+        )
+        .orderBy(F.desc("total_spend_pln"), "it_tower", "cost_type", "financial_category")
     )
-    lookups = {
-        "cost_center_id": centers.select("cost_center_id"),
-        "vendor_id": vendors.select("vendor_id", F.col("category").alias("vendor_category")),
-    }
-    for key, lookup in lookups.items():
-        if not will_broadcast(lookup):
-            rows = rows.groupBy(*sorted({key, "vendor_id"}), *by).agg(
-                F.sum("invoices").alias("invoices"), F.sum("spend").alias("spend")
-            )
-        rows = rows.join(lookup, key)
-    return rows
 
 
 def _needs_review() -> Column:
@@ -307,5 +308,6 @@ def _contracted_vendors(contracts: DataFrame) -> DataFrame:
 
 def _spend_by(invoices: DataFrame, group: Column) -> DataFrame:
     return invoices.groupBy(group).agg(
-        F.sum("amount_gross").alias("total_spend"), F.count("*").alias("invoice_count")
+        money(F.sum("amount_gross")).alias("total_spend"),
+        figure(invoices, "invoices").alias("invoice_count"),
     )

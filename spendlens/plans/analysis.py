@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import shifting
+from spendlens.operators.rollups import BY_VENDOR, with_rollups
 from spendlens.operators.shifting import SHIFT_YEARS, SHIFTED_COLUMNS
 from spendlens.plans import (
     REPORTING_DATE,
@@ -24,6 +25,7 @@ from spendlens.scaling.joins import union_all
 from spendlens.session import concurrently
 from spendlens.sources.output import Folder, Output, publish_once
 from spendlens.sources.schemas import STORED
+from spendlens.sources.scratch import scratch_scope
 from spendlens.sources.tables import Source, Tables, fingerprint, is_read_from, open_tables
 
 # The modules in the order of their numbers, from 0.
@@ -86,9 +88,11 @@ def run_all_modules(
         return publish_once(Output(spark, f"{root}/{module}"), stamp, reports)
 
     first, *later = MODULES
-    written = {first: run(first, given)}
-    shifted = _publish_shifted(source, given, version, Output(spark, f"{root}/shifted"), years)
-    written |= concurrently(spark, {module: partial(run, module, shifted) for module in later})
+    with scratch_scope(spark):
+        written = {first: run(first, with_rollups(given, BY_VENDOR))}
+        shifted = _publish_shifted(source, given, version, Output(spark, f"{root}/shifted"), years)
+        shared = with_rollups(shifted, BY_VENDOR)
+        written |= concurrently(spark, {module: partial(run, module, shared) for module in later})
     views.create_views(spark, shifted, as_of)
     return union_all(
         rows.agg(

@@ -16,6 +16,7 @@ from spendlens.operators import (
     spend,
     usage,
 )
+from spendlens.operators.rollups import BY_CENTER, BY_MONTH, BY_VENDOR
 from spendlens.plans import REPORTING_DATE
 from spendlens.sources.tables import Source, open_tables
 
@@ -33,12 +34,12 @@ def capex_opex_split(spark: SparkSession, source: Source) -> DataFrame:
 
 def spend_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """The trend of gross spend by year."""
-    return spend.spend_by_year(open_tables(spark, source).invoices)
+    return spend.spend_by_year(open_tables(spark, source).invoices_by(BY_MONTH))
 
 
 def spend_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Gross spend by invoice category."""
-    return spend.spend_by_category(open_tables(spark, source).invoices)
+    return spend.spend_by_category(open_tables(spark, source).invoices_by(BY_MONTH))
 
 
 def spend_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,19 +99,20 @@ def peak_utilization_savings(
 
 def monthly_cloud_burn(spark: SparkSession, source: Source) -> DataFrame:
     """Cloud spend month by month."""
-    return finops.monthly_cloud_burn(open_tables(spark, source).invoices)
+    return finops.monthly_cloud_burn(open_tables(spark, source).invoices_by(BY_MONTH))
 
 
 def cloud_spend_by_department(spark: SparkSession, source: Source) -> DataFrame:
     """Which departments carry the cloud spend."""
     tables = open_tables(spark, source)
-    return finops.cloud_spend_by_department(tables.invoices, tables.cost_centers)
+    return finops.cloud_spend_by_department(tables.invoices_by(BY_CENTER), tables.cost_centers)
 
 
 def preferred_vendor_spend(spark: SparkSession, source: Source, *, top: int = 20) -> DataFrame:
     """The biggest preferred vendors and the biggest others, by paid spend."""
     tables = open_tables(spark, source)
-    return procurement.preferred_vendor_spend(tables.it_vendors, tables.invoices, top=top)
+    invoices = tables.invoices_by(BY_VENDOR)
+    return procurement.preferred_vendor_spend(tables.it_vendors, invoices, top=top)
 
 
 def dashboard_measure_model(

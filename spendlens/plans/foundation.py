@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import spend, taxonomy
-from spendlens.scaling.joins import will_broadcast
+from spendlens.operators.rollups import BY_VENDOR
 from spendlens.sources.output import Folder, Output
 from spendlens.sources.scratch import materialize
 from spendlens.sources.tables import Source, Tables, open_tables
@@ -21,7 +21,7 @@ def master_spend(spark: SparkSession, source: Source) -> DataFrame:
 def category_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Invoice and vendor categories that disagree, for data cleaning."""
     tables = open_tables(spark, source)
-    return spend.category_mismatches(tables.invoices, tables.it_vendors)
+    return spend.category_mismatches(tables.invoices_by(BY_VENDOR), tables.it_vendors)
 
 
 def master_spend_reviewed(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,7 +43,8 @@ def spend_by_tower(spark: SparkSession, source: Source) -> DataFrame:
 def shadow_it_vendors(spark: SparkSession, source: Source) -> DataFrame:
     """Spend with vendors that have no contract at all."""
     tables = open_tables(spark, source)
-    return spend.shadow_it_vendors(tables.invoices, tables.it_vendors, tables.contracts)
+    invoices = tables.invoices_by(BY_VENDOR)
+    return spend.shadow_it_vendors(invoices, tables.it_vendors, tables.contracts)
 
 
 def module_reports(
@@ -51,16 +52,13 @@ def module_reports(
 ) -> dict[str, DataFrame]:
     """The reports that this module publishes, by name. None depends on the as-of date."""
     tables = open_tables(spark, source)
-    booked = _booked(tables)
-    if not (will_broadcast(tables.it_vendors) and will_broadcast(tables.cost_centers)):
-        # The joins shuffle every invoice, so the three views share one stored result.
-        booked = materialize(booked)
+    booked = materialize(_booked(tables))
     return {
         "master_spend": spend.master_spend(booked),
         "category_mismatches": category_mismatches(spark, tables),
         "master_spend_reviewed": spend.master_spend_reviewed(booked),
         "classified_spend": spend.classified_spend(booked),
-        "spend_by_tower": spend_by_tower(spark, tables),
+        "spend_by_tower": spend.booked_spend_by_tower(booked),
         "shadow_it_vendors": shadow_it_vendors(spark, tables),
     }
 

@@ -1,10 +1,15 @@
 """Refreshing the dashboard: every data set of its six pages, for one as-of date."""
 
-from datetime import date
+from datetime import date, timedelta
+from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from spendlens.functions.dates import first_of_month
+from spendlens.operators.executive import kpi_summary
+from spendlens.operators.rollups import BY_CENTER, BY_MONTH, BY_VENDOR, with_rollups
 from spendlens.operators.usage import newest_and_peak_snapshots
 from spendlens.plans import (
     REPORTING_DATE,
@@ -13,13 +18,15 @@ from spendlens.plans import (
     exploration,
     finops,
     hardware,
+    intake,
     procurement,
     software,
 )
 from spendlens.scaling.joins import union_all
+from spendlens.sources.csv_folder import control_figures, publish_csv
 from spendlens.sources.output import Folder, Output
 from spendlens.sources.schemas import STORED
-from spendlens.sources.scratch import materialize
+from spendlens.sources.scratch import materialize, scratch_scope
 from spendlens.sources.tables import Source, Tables, open_tables
 
 # The data sets that each page shows.
@@ -53,6 +60,8 @@ PAGES = {
     ],
 }
 
+_HEADLINE = "kpi_summary"
+
 
 def dashboard_refresh(
     spark: SparkSession,
@@ -60,18 +69,20 @@ def dashboard_refresh(
     output: Folder | None = None,
     *,
     as_of: date = REPORTING_DATE,
+    csv_folder: Folder | None = None,
 ) -> DataFrame:
     """Import the tables from Parquet or CSV, publish every page's data sets, and count their rows.
 
     All data sets appear in one release, so the pages never mix two refreshes. One that two pages
-    show is computed once.
+    show is computed once. With ``csv_folder`` each is also kept there as CSV, in a subfolder of its
+    name, where a BI tool finds it after every refresh.
     """
     with Output(spark, output).release(f"as of {as_of}") as release:
-        tables = open_tables(spark, source, verify=STORED)
-        # Five data sets read the usage log, and all of them only these rows of it.
-        log = materialize(newest_and_peak_snapshots(tables.license_usage_log))
-        tables = tables.replacing(license_usage_log=log)
+        tables = _condensed(open_tables(spark, source, verify=STORED))
         written = release.replace_all(_data_sets(spark, tables, as_of))
+        written[_HEADLINE] = release.replace(_HEADLINE, kpi_summary(tables, as_of, written))
+    if csv_folder:
+        publish_csv(spark, fspath(csv_folder), written)
     return union_all(
         rows.agg(F.count("*").alias("row_count")).select(
             F.explode(F.lit([page for page in PAGES if name in PAGES[page]])).alias("page"),
@@ -82,9 +93,49 @@ def dashboard_refresh(
     )
 
 
+def publish_bi_folder(
+    spark: SparkSession,
+    source: Source,
+    output: Folder | None = None,
+    *,
+    as_of: date = REPORTING_DATE,
+) -> DataFrame:
+    """Keep the tables and dashboard data current as CSV in one fixed folder, and audit its files.
+
+    The source is first published as of the last month's close, so that readers have data while the
+    inbox is loaded through the gate, into the folder ``OUTPUT.intake``. The loaded invoices are
+    then published in the same place, as of ``as_of``.
+    """
+    folder = Output(spark, output).root
+    tables = open_tables(spark, source, verify=STORED)
+    publish_snapshot(spark, tables, folder, first_of_month(as_of) - timedelta(days=1))
+    intake.governed_invoice_load(spark, tables, f"{folder}.intake")
+    loaded = tables.replacing(invoices=Output(spark, f"{folder}.intake").read("invoices"))
+    return control_figures(spark, folder, publish_snapshot(spark, loaded, folder, as_of))
+
+
+def publish_snapshot(
+    spark: SparkSession, source: Source, folder: Folder, as_of: date
+) -> dict[str, StructType]:
+    """Replace the stored tables and every data set in a CSV folder, and return their schemas."""
+    with scratch_scope(spark):
+        tables = open_tables(spark, source, verify=STORED)
+        condensed = _condensed(tables)
+        data_sets = {name: tables[name] for name in STORED} | _data_sets(spark, condensed, as_of)
+        data_sets[_HEADLINE] = kpi_summary(condensed, as_of)
+        publish_csv(spark, fspath(folder), data_sets)
+    return {name: rows.schema for name, rows in data_sets.items()}
+
+
+def _condensed(tables: Tables) -> Tables:
+    """The tables with the two largest reduced once, to what most of the data sets read of them."""
+    log = materialize(newest_and_peak_snapshots(tables.license_usage_log))
+    return with_rollups(tables.replacing(license_usage_log=log), BY_VENDOR, BY_CENTER, BY_MONTH)
+
+
 def _data_sets(spark: SparkSession, tables: Tables, as_of: date) -> dict[str, DataFrame]:
+    """All data sets but the headline figures, which sum up some of these."""
     return {
-        "kpi_summary": dashboard.kpi_summary(spark, tables, as_of=as_of),
         "capex_opex_split": dashboard.capex_opex_split(spark, tables),
         "spend_by_year": dashboard.spend_by_year(spark, tables),
         "top_vendors": exploration.top_vendors(spark, tables, top=20),

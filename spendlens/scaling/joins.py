@@ -12,13 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def will_broadcast(lookup: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``lookup`` is within the session's broadcast threshold."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Batch jobs publish whole, replace on a rerun, and resume after a stop."""
 
+import csv
 from datetime import date
+from io import StringIO
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -25,6 +27,7 @@ from spendlens.plans import (
     procurement,
     refresh,
     software,
+    treasury,
     views,
 )
 from spendlens.sources.output import Release
@@ -130,7 +133,7 @@ def test_the_dashboard_refreshes_from_csv_and_survives_a_stopped_refresh(
 ):
     exports, output = tmp_path / "exports", tmp_path / "output"
     exchange.export_table(spark, awkward, exports, tables=tuple(STORED))
-    counts = rows_of(refresh.dashboard_refresh(spark, exports, output))
+    counts = rows_of(refresh.dashboard_refresh(spark, exports, output, csv_folder=tmp_path / "bi"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_after_writing(patch, "shelfware")
         refresh.dashboard_refresh(spark, small_sample, output)
@@ -141,6 +144,28 @@ def test_the_dashboard_refreshes_from_csv_and_survives_a_stopped_refresh(
         written = rows_of(Output(spark, output).read(name))
         assert_same_rows(written, [tuple(row.values()) for row in expected.to_pylist()])
         assert row_count == expected.num_rows
+        files = [file.read_bytes().decode() for file in tmp_path.glob(f"bi/{name}/*.csv")]
+        assert sum(len(list(csv.reader(StringIO(text, "")))) - 1 for text in files) == row_count
+
+
+def test_restated_reports_follow_a_corrected_rate(spark, tmp_path):
+    bill = {"vendor_id": 1, "cost_center_id": 1, "invoice_date": "2026-01-05", "status": "Paid"}
+    tables = {
+        "it_vendors": [{"vendor_id": 1}],
+        "cost_centers": [{"cost_center_id": 1, "annual_budget": 100, "is_active": 1}],
+        "invoices": [
+            bill | {"currency": code, "amount_gross": 10} for code in ("PLN", "EUR", "USD")
+        ],
+    }
+    for rate in (40, 4):
+        quote = {"rate_id": 1, "currency": "EUR", "rate_date": "2026-01-02", "rate_to_pln": rate}
+        source = write_tables(tmp_path / "source", exchange_rates=[quote], **tables)
+        treasury.restate_spend_in_pln(spark, source, tmp_path / "output")
+    read = Output(spark, tmp_path / "output").read
+    assert rows_of(read("unconverted_invoices"), "currency") == [("USD",)]
+    assert rows_of(read("spend_by_tower"), "total_spend_pln", "transaction_count") == [(50, 3)]
+    assert rows_of(read("budget_vs_actual"), "actual_spend_ytd") == [(50,)]
+    assert rows_of(read("vendor_concentration"), "total_spent_with_vendor") == [(50,)]
 
 
 def test_alert_days_can_be_run_singly_and_caught_up(spark, awkward, tmp_path):
