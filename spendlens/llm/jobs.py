@@ -16,8 +16,7 @@ from spendlens.llm import packing, ppm, secret_scan, unigram, url_rules
 from spendlens.llm.decontamination import find_contamination
 from spendlens.llm.html_text import extract_text
 from spendlens.llm.identity import identity
-from spendlens.llm.quality import assess_quality
-from spendlens.llm.quality_model import train_quality_model
+from spendlens.llm.quality import assess_quality, train_quality_model
 from spendlens.llm.sharding import assign_shards
 from spendlens.llm.simhash import near_duplicate_groups
 from spendlens.llm.tokens import cut_pieces

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.quality_model import QualityModel
+from spendlens.llm.quality_model import Features, QualityModel, Training, fit_classifier
 from spendlens.llm.texts import Texts, Words, bounds_of, map_texts
 
 REPEAT_WORDS = 5
@@ -26,6 +26,23 @@ class Thresholds:
     min_probability: float = 0.5
 
 
+def train_quality_model(
+    documents: DataFrame,
+    labels: DataFrame,
+    thresholds: Thresholds = Thresholds(),
+    features: Features = Features(),
+    training: Training = Training(),
+) -> QualityModel:
+    """Learn from the documents that ``labels`` gives a ``quality`` and that pass the rules.
+
+    The model only ever decides on such texts, so it is fitted and calibrated on them alone. Null
+    labels and ids are skipped. A repeated id counts once, with its lowest label and text. Without
+    examples every text has probability one half; with one class, nearly that of the class.
+    """
+    passes_rules = ~_fails_rules(_measures(), thresholds)
+    return fit_classifier(documents, labels, passes_rules, features, training)
+
+
 def assess_quality(
     documents: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
@@ -48,7 +65,7 @@ def assess_quality(
         "measures.n_repeat_words",
         "base_failed",
         "kept",
-        "measures.probability",
+        "probability",
     )
 
 
@@ -61,22 +78,26 @@ def drop_low_quality(
 
 
 def _judged(rows: DataFrame, model: QualityModel, thresholds: Thresholds) -> DataFrame:
-    measures = map_texts(
-        lambda texts: _measure(texts, model),
-        "text",
-        "n_words bigint, word_chars bigint, n_repeat_words bigint, probability double",
-    )
-    n_words, n_repeats = F.col("measures.n_words"), F.col("measures.n_repeat_words")
-    is_repetitive = 100 * n_repeats > thresholds.max_repeat_percent * n_words
-    is_likely_good = F.col("measures.probability") >= thresholds.min_probability
+    probability = map_texts(lambda texts: pa.array(model.probabilities(texts)), "text", "double")
+    is_likely_good = F.col("probability") >= thresholds.min_probability
     return (
-        rows.withColumn("measures", measures)
-        .withColumn("base_failed", (n_words < thresholds.min_words) | is_repetitive)
+        rows.withColumns({"measures": _measures(), "probability": probability})
+        .withColumn("base_failed", _fails_rules(F.col("measures"), thresholds))
         .withColumn("kept", ~F.col("base_failed") & is_likely_good)
     )
 
 
-def _measure(texts: Texts, model: QualityModel) -> pa.Array:
+def _fails_rules(measures: Column, thresholds: Thresholds) -> Column:
+    n_words, n_repeats = measures["n_words"], measures["n_repeat_words"]
+    is_repetitive = 100 * n_repeats > thresholds.max_repeat_percent * n_words
+    return (n_words < thresholds.min_words) | is_repetitive
+
+
+def _measures() -> Column:
+    return map_texts(_measure, "text", "n_words bigint, word_chars bigint, n_repeat_words bigint")
+
+
+def _measure(texts: Texts) -> pa.Array:
     words = texts.words()
     n_words = np.diff(words.bounds)
     characters = bounds_of(words.data & 0xC0 != 0x80)[words.offsets[words.bounds]]
@@ -85,7 +106,6 @@ def _measure(texts: Texts, model: QualityModel) -> pa.Array:
             "n_words": n_words,
             "word_chars": np.diff(characters) - n_words,
             "n_repeat_words": np.diff(bounds_of(_is_repeated(words))[words.bounds]),
-            "probability": model.probabilities(texts),
         }
     ).to_struct_array()
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.texts import ROW_BITS, RangeHasher, Texts, runs_within, slices
@@ -86,24 +87,24 @@ class Training:
     max_examples: int = 20_000
     task_examples: int = 2_500
     folds: int = 3
-    epochs: int = 4
+    steps: int = 6_000
     learning_rate: float = 2.0
     seed: int = 0
 
 
-def train_quality_model(
+def fit_classifier(
     documents: DataFrame,
     labels: DataFrame,
-    features: Features = Features(),
-    training: Training = Training(),
+    is_eligible: Column,
+    features: Features,
+    training: Training,
 ) -> QualityModel:
     """Learn from the whole texts of the documents that ``labels`` gives a ``quality`` of 0 or 1.
 
+    ``is_eligible`` is a condition on ``text`` that a drawn example must meet to be used.
+
     Tasks each fit a share of the examples, once per fold with that fold held out, and all weights
     are averaged (McDonald, Hall and Mann, 2010). The held-out margins calibrate the result.
-
-    Null labels and ids are skipped. A repeated id counts once, with its lowest label and text.
-    Without examples every text has probability one half; with one class, that of the class.
     """
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     usable = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", "quality")
@@ -120,6 +121,7 @@ def train_quality_model(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
+        .filter(is_eligible)
         .select(draw.alias("draw"), F.pmod(draw, tasks).cast("int").alias("task"), "label", "text")
     )
     fits = (
@@ -176,15 +178,11 @@ def _fit_share(share: pa.Table, features: Features, training: Training) -> pa.Ta
 def _descend(examples: list[tuple], size: int, training: Training) -> np.ndarray:
     """Stochastic gradient descent on the log loss. The last weight is the intercept."""
     weights = np.zeros(size, np.float32)
-    random = np.random.default_rng(training.seed)
-    for epoch in range(training.epochs):
-        rate = training.learning_rate * (1 - epoch / training.epochs)
-        for position in random.permutation(len(examples)).tolist():
-            buckets, values, label = examples[position]
-            touched = weights[buckets]
-            change = np.float32(rate * (label - _sigmoid(touched @ values + weights[-1])))
-            weights[buckets] = touched + change * values
-            weights[-1] += change / 10
+    for step, (buckets, values, label) in zip(range(training.steps), cycle(examples)):
+        touched, rate = weights[buckets], training.learning_rate * (1 - step / training.steps)
+        change = np.float32(rate * (label - _sigmoid(touched @ values + weights[-1])))
+        weights[buckets] = touched + change * values
+        weights[-1] += change
     return weights
 
 

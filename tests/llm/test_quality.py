@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.llm import jobs
-from spendlens.llm.quality import assess_quality, drop_low_quality
-from spendlens.llm.quality_model import Features, Training, calibrate, train_quality_model
+from spendlens.llm.quality import assess_quality, drop_low_quality, train_quality_model
+from spendlens.llm.quality_model import Features, Training, calibrate
 from spendlens.llm.texts import Texts
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, read_rows, rows_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -48,6 +48,7 @@ def test_the_rules_match_brute_force_at_their_edges(spark):
     assert_same_rows(found, [(doc_id, *m, not m[-1], 0.5) for doc_id, _, m in expected])
 
     kept = drop_low_quality(frame, model)
+    assert executed_plan(kept).count("over_batch(") == 2
     assert kept.columns == frame.columns
     sound = [(doc_id, text, "extra") for doc_id, text, measures in expected if not measures[-1]]
     assert_same_rows(rows_of(kept, "doc_id", "text", "kept"), sound)
@@ -61,9 +62,13 @@ def test_held_out_documents_are_classified_and_calibrated(spark, sample):
         corpus, known.filter(~is_held_out), training=Training(task_examples=150)
     )
     judged = assess_quality(corpus, model).join(known.filter(is_held_out), "doc_id")
-    kept, probability, quality = np.array(rows_of(judged, "kept", "probability", "quality")).T
+    columns = ["kept", "base_failed", "probability", "quality"]
+    kept, failed, probability, quality = np.array(rows_of(judged, *columns)).T
     assert (kept == quality).mean() > 0.96
-    assert ((probability - quality) ** 2).mean() < quality.var() / 4
+    decided = failed == 0
+    assert ((probability - quality)[decided] ** 2).mean() < quality[decided].var() / 4
+    unfamiliar = "Это обычный текст на языке, которого нет среди примеров, и он остаётся."
+    assert model.probabilities(Texts.of(pa.array([unfamiliar]))) > 0.5
 
 
 def test_a_text_has_the_same_features_whatever_its_neighbors():
@@ -84,9 +89,11 @@ def test_calibration_recovers_the_true_curve():
 
 def test_odd_labels_are_skipped_and_the_sample_is_bounded(spark):
     frame = documents(spark, [*ODD_ROWS[:6], *((n, prose(n, 20)) for n in range(20))])
-    known = [(n, 1) for n in [*range(20), 3, 900, 901, 555]] + [(None, 0), (4, None), (5, 7)]
+    known = [(n, 1) for n in [*range(20), 3, 555]] + [(None, 0), (4, None), (5, 7)]
     model = train_quality_model(frame, labels(spark, known), training=Training(max_examples=8))
     assert model.probabilities(Texts.of(pa.array(["any"]))) == pytest.approx((8 + 1) / (8 + 2))
+    model = train_quality_model(frame, labels(spark, [*known, (900, 0), (901, 0), (903, 0)]))
+    assert model.probabilities(Texts.of(pa.array(["any"]))) == pytest.approx((20 + 1) / (20 + 2))
 
 
 def test_the_report_matches_brute_force(spark, small_sample):
