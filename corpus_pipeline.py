@@ -6,14 +6,16 @@ text goes in the first stage and repeated rows go in the second; nulls elsewhere
 an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens import start_session
 from spendlens.llm.decontamination import drop_contaminated
 from spendlens.llm.jobs import SEQUENCE_TOKENS, read_table, tokenized
 from spendlens.llm.packing import pack
-from spendlens.llm.quality import drop_low_quality
-from spendlens.llm.quality_model import train_quality_model
+from spendlens.llm.quality import drop_low_quality, train_quality_model
 from spendlens.llm.secret_scan import redact_secrets
 from spendlens.llm.simhash import drop_near_duplicates
 from spendlens.sources.scratch import scratch_scope
@@ -66,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark) as scope:
             docs = scope.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="a folder with documents, labels and benchmark in Parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, in Parquet")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
