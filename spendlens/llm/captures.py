@@ -16,7 +16,7 @@ CAPTURE_TYPES = ("response", "revisit")
 COMPANION_TYPES = ("request", "metadata")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
     """One row per capture: ``capture_id``, ``response``, ``requests``, ``metadata``, ``original``.
 
     Each record is nested with all the columns that it has. Of those of ``read_records``, ``file``,
@@ -28,6 +28,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     request. Failing that too, it is a row of its own with a null response. ``original`` is the
     response that a revisit refers to, if it is among the records. Of records with one id, the
     first by file and position counts. Records of other types or without an id are left out.
+
+    So that no row is unbounded, a capture with more than ``row_records`` requests and metadata
+    records goes on in further rows of about that many. ``part`` numbers them; the response is in 0.
     """
     usable = records.filter(
         F.col("record_type").isin(*CAPTURE_TYPES, *COMPANION_TYPES) & F.col("record_id").isNotNull()
@@ -48,8 +51,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         )
 
     captures = (
-        skew_join(nested, _memberships(stored), "record_id", "left")
-        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
+        skew_join(nested, _in_parts(_memberships(stored), row_records), "record_id", "left")
+        .fillna(0, "part")
+        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), "part")
         .agg(
             F.get(F.collect_list(of_type(*CAPTURE_TYPES)), 0).alias("response"),
             in_order("request").alias("requests"),
@@ -92,4 +96,12 @@ def _memberships(records: DataFrame) -> DataFrame:
         .groupBy("record_id")
         .agg(F.min("capture_id").alias("capture_id"))
     )
-    return direct.union(indirect)
+    return materialize(direct.union(indirect))
+
+
+def _in_parts(memberships: DataFrame, row_records: int) -> DataFrame:
+    crowded = memberships.groupBy("capture_id").count().filter(F.col("count") > row_records)
+    part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / row_records))
+    return skew_join(memberships, crowded, "capture_id", "left").select(
+        *memberships.columns, part.alias("part")
+    )
