@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.ranking import with_rank
+from spendlens.sources.scratch import materialize
 
 _PHASES = 1 << 30
 
@@ -25,10 +26,13 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    drawn = rows.drop("shard", "slot").select(
-        F.struct("*").alias("row"),
-        F.col(source).alias("source"),
-        F.xxhash64(F.lit(seed), key).alias("draw"),
+    # Stored first, or the sort would compute the rows once for its sample and again for itself.
+    drawn = materialize(
+        rows.drop("shard", "slot").select(
+            F.struct("*").alias("row"),
+            F.col(source).alias("source"),
+            F.xxhash64(F.lit(seed), key).alias("draw"),
+        )
     )
     # Sources start at different phases, or all small ones would meet in the middle shard.
     phase = F.pmod(F.xxhash64(F.lit(seed), "source"), _PHASES) / _PHASES
@@ -46,7 +50,7 @@ def assign_shards(
 def write_shards(
     documents: DataFrame, folder: str, shards: int, *, source: str = "source", seed: int = 0
 ) -> None:
-    """Write whole documents to a new folder, as one Parquet file ``shard=N/`` each, in slot order.
+    """Write whole documents to new Parquet folders ``shard=N``; by name, files are in slot order.
 
     Only digests are ranked; the documents are attached afterwards. Repeated rows stay repeated.
     """
@@ -57,13 +61,8 @@ def write_shards(
     )
     places = assign_shards(keyed.drop("document"), shards, key="digest", seed=seed)
     placed = keyed.dropDuplicates(["digest"]).join(places, "digest")
-    (
-        placed.select("document.*", "shard", "slot")
-        .repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", "slot")
-        .write.partitionBy("shard")
-        .parquet(folder)
-    )
+    ordered = placed.select("document.*", "shard", "slot").orderBy("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
 
 
 def _floor_divide(dividend: Column, divisor: Column) -> Column:
