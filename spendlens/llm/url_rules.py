@@ -19,22 +19,21 @@ ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _HOST, _PATH, _QUERY = 1, 2, 3
+_GROUP_TOKENS = 3
 _RULES = "antecedent array<string>, token string, support bigint, confidence double"
 
 
 @dataclass(frozen=True)
 class Mining:
     """A rule must fit ``min_support`` of the bad URLs and at least ``min_count`` of them, and at
-    least ``min_confidence`` of the labelled URLs that it fits must be bad.
-
-    A URL of ``n`` tokens has ``2 ** n`` combinations, so only the ``max_items`` most telling
-    tokens of each are combined. Support and confidence are then counted on all tokens.
+    least ``min_confidence`` of the labelled URLs that it fits must be bad. It has at most
+    ``rule_tokens`` tokens.
     """
 
     min_support: float = 0.001
     min_count: int = 5
     min_confidence: float = 0.7
-    max_items: int = 10
+    rule_tokens: int = 3
 
 
 def host_of(url: Column) -> Column:
@@ -65,25 +64,30 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     ``support`` it, and its ``confidence``. A rule that only adds tokens to another is left out.
     Repeated rows count each time. Without bad URLs there are no rules.
     """
+    urls = labelled.filter(F.col("is_bad").isNotNull()).select(
+        "is_bad", F.sort_array(tokens_of(F.col("url"))).alias("tokens")
+    )
     baskets = materialize(
-        labelled.filter(F.col("is_bad").isNotNull())
-        .groupBy(F.sort_array(tokens_of(F.col("url"))).alias("tokens"))
-        .agg(F.count_if("is_bad").alias("bad"), F.count("*").alias("all"))
+        urls.groupBy("tokens").agg(F.count_if("is_bad").alias("bad"), F.count("*").alias("all"))
     )
     bad_urls = baskets.agg(F.sum("bad")).first()[0] or 0
     least = max(mining.min_count, ceil(mining.min_support * bad_urls), 1)
-    if bad_urls < least:
-        return labelled.sparkSession.createDataFrame([], _RULES)
-
     frequent = materialize(
         baskets.select(F.explode("tokens").alias("token"), "bad", "all")
         .groupBy("token")
         .agg(F.sum("bad").alias("token_bad"), F.sum("all").alias("token_all"))
         .filter(F.col("token_bad") >= least)
     )
-    miner = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / bad_urls)
-    transactions = materialize(_transactions(labelled, baskets, frequent, mining))
-    itemsets = miner.fit(transactions).freqItemsets
+    if frequent.isEmpty():
+        return labelled.sparkSession.createDataFrame([], _RULES)
+
+    transactions = materialize(_transactions(baskets, frequent, least, mining.rule_tokens))
+    miner = FPGrowth(
+        itemsCol="items",
+        minSupport=(least - 0.5) / transactions.count(),
+        numPartitions=int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
+    itemsets = miner.fit(transactions).freqItemsets.filter(F.size("items") <= mining.rule_tokens)
     index = (
         skew_join(itemsets.withColumn("token", F.explode("items")), frequent, "token")
         .groupBy(F.sort_array("items").alias("antecedent"))
@@ -93,11 +97,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         _fitting(baskets, index)
         .groupBy("antecedent", "token")
         .agg(F.sum("bad").alias("support"), (F.sum("bad") / F.sum("all")).alias("confidence"))
-        .filter(F.col("confidence") >= mining.min_confidence)
+        .filter((F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence))
     )
-    longer = _fitting(confident.select(F.col("antecedent").alias("tokens")), confident)
-    implied = longer.filter(F.col("tokens") != F.col("antecedent")).select("tokens")
-    return materialize(confident.join(implied.toDF("antecedent"), "antecedent", "left_anti"))
+    return materialize(confident.join(_implied(confident), "antecedent", "left_anti"))
 
 
 def judge_urls(pages: DataFrame, sites: DataFrame, rules: DataFrame) -> DataFrame:
@@ -142,22 +144,39 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def _transactions(
-    labelled: DataFrame, baskets: DataFrame, frequent: DataFrame, mining: Mining
-) -> DataFrame:
-    """For each bad URL, as ``items``, the frequent tokens that are most often bad."""
+def _transactions(baskets: DataFrame, frequent: DataFrame, least: int, size: int) -> DataFrame:
+    """The frequent tokens of the bad URLs as ``items``, for mining combinations of up to ``size``.
+
+    FP-growth would list all ``2 ** n`` combinations of a frequent URL with ``n`` tokens. So tokens
+    are cut into small groups, and a long URL is given as every choice of ``size`` groups. No short
+    combination is lost that way, though some are counted too often, which the exact count mends.
+    A basket need not be repeated beyond the ``least`` count that makes it frequent.
+    """
     members = baskets.filter("bad > 0").withColumn("token", F.explode("tokens"))
-    telling = F.struct((F.col("token_bad") / F.col("token_all")).alias("share"), "token")
-    ranked = F.sort_array(F.collect_list(telling), asc=False)["token"]
-    items = (
-        skew_join(members, frequent, "token")
-        .groupBy("tokens")
-        .agg(F.slice(ranked, 1, mining.max_items).alias("items"))
+    choices = (
+        skew_join(members, frequent, "token", "left_semi")
+        .groupBy("tokens", "bad")
+        .agg(F.sort_array(F.collect_list("token")).alias("pool"))
+        .withColumns({"items": F.array().cast("array<string>"), "group": F.lit(-1)})
     )
-    bad = labelled.filter("is_bad").select(F.sort_array(tokens_of(F.col("url"))).alias("tokens"))
-    return skew_join(bad, items, "tokens", "left").select(
-        F.coalesce("items", F.array()).alias("items")
+    groups = F.greatest(F.ceil(F.size("pool") / _GROUP_TOKENS).cast("int"), F.lit(size))
+    for left in range(size, 0, -1):
+        chosen = F.slice("pool", F.col("group") * _GROUP_TOKENS + 1, _GROUP_TOKENS)
+        next_group = F.explode(F.sequence(F.col("group") + 1, groups - left))
+        choices = choices.withColumn("group", next_group)
+        choices = choices.withColumn("items", F.concat("items", chosen))
+    copies = F.array_repeat("items", F.least("bad", F.lit(least)).cast("int"))
+    return choices.select(F.explode(copies).alias("items"))
+
+
+def _implied(rules: DataFrame) -> DataFrame:
+    """The antecedents that have another rule's among their proper subsets."""
+    antecedent, picks = F.col("antecedent"), F.col("picks")
+    every_pick = F.sequence(F.lit(0), F.pow(2, F.size(antecedent)).cast("int") - 2)
+    subsets = rules.withColumn("picks", F.explode(every_pick)).select(
+        antecedent, F.filter(antecedent, lambda _, at: F.getbit(picks, at) == 1).alias("subset")
     )
+    return skew_join(subsets, rules.select(antecedent.alias("subset")), "subset", "left_semi")
 
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def test_mined_rules_match_brute_force_and_hold_on_new_urls(spark):
 
     confident = {}
     for antecedent in {
-        c for _, t, _ in training for n in range(1, 5) for c in combinations(sorted(t), n)
+        c for _, t, _ in training for n in range(1, 4) for c in combinations(sorted(t), n)
     }:
         labels = [is_bad for _, tokens, is_bad in training if tokens >= set(antecedent)]
         if sum(labels) >= 8 and sum(labels) / len(labels) >= 0.85:
@@ -61,10 +61,15 @@ def test_mined_rules_match_brute_force_and_hold_on_new_urls(spark):
     assert sum(right) / len(right) > 0.93
 
 
-def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
-    url = "http://spam.test/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rules = mine_rules(labelled(spark, [(url, True)] * 50 + [("http://good.test/", False)] * 50))
-    assert [len(antecedent) for [antecedent] in rows_of(rules, "antecedent")] == [1] * 10
+def test_no_combination_is_missed_among_the_many_tokens_of_a_frequent_url(spark):
+    words = [a + b for a in "abcdef" for b in "abcdef"]
+
+    def url(*left_out: str) -> str:
+        return "http://" + ".".join(word for word in words if word not in left_out)
+
+    rows = [(url(), True)] + [(url(word), False) for word in ("aa", "cd", "ff")]
+    rules = mine_rules(labelled(spark, rows * 50))
+    assert rows_of(rules, "antecedent", "support") == [(["host:aa", "host:cd", "host:ff"], 50)]
 
 
 def test_the_longest_entry_of_the_site_list_decides(spark):
