@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A job compiles several hundred stages, and the default of 100 would evict them as it goes.
+    "spark.sql.codegen.cache.maxEntries": "10000",
     # Recording the Python call site of every column takes longer than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
