@@ -1,7 +1,7 @@
 """Exact arithmetic on money.
 
 Amounts stay decimal from the scan to the report, so a total never depends on how the rows were
-partitioned. The tables hold no exchange rates: sums add currencies as they stand.
+partitioned. Sums add currencies as they stand; ``operators.currency`` converts them first.
 """
 
 from decimal import Decimal
