@@ -44,7 +44,8 @@ def cut_pieces(
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][first:], ended, np.diff(bounds) + 1, capacity)
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    text = F.make_valid_utf8("text").alias("text")
+    return documents.select(F.col("doc_id").cast("bigint"), text).mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     )
 
