@@ -1,11 +1,16 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from spendlens.catalog import all_plans
 from tests import awkward_data
-from tests.support import write_tables
+from tests.support import NOTHING_IS_SMALL, executed_plan, record_writes, settings, write_tables
+
+UNUSUAL = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Asia/Kathmandu"}
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +61,25 @@ def empty(tmp_path_factory) -> Path:
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def source(request) -> Path:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def strained(spark, awkward) -> SimpleNamespace:
+    """Every plan, run on the awkward tables in an unusual session in which no table is small.
+
+    It has each plan's future ``outcomes``, its ``counts`` of rows, and as ``steps`` the physical
+    plans of all results and of all tables that were written on the way.
+    """
+    run = SimpleNamespace(counts={}, steps=[])
+
+    def collect(name: str, plan):
+        result = plan(spark, awkward)
+        run.steps.append(executed_plan(result))
+        run.counts[name] = result.count()
+        return result.toArrow()
+
+    with pytest.MonkeyPatch.context() as patch, settings(spark, NOTHING_IS_SMALL | UNUSUAL):
+        record_writes(patch, lambda rows: run.steps.append(executed_plan(rows)))
+        with ThreadPoolExecutor(6) as pool:
+            run.outcomes = {n: pool.submit(collect, n, plan) for n, plan in all_plans().items()}
+    return run
