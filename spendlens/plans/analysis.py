@@ -82,17 +82,24 @@ def run_all_modules(
     given = open_tables(spark, source, verify=STORED)
     version = fingerprint(spark, source, STORED)
     stamp = f"input {version}, shifted {years} years, as of {as_of}"
+    first, *later = MODULES
 
     def run(module: str, tables: Tables) -> dict[str, DataFrame]:
         reports = partial(MODULES[module], spark, tables, as_of)
         return publish_once(Output(spark, f"{root}/{module}"), stamp, reports)
 
-    first, *later = MODULES
+    def explore() -> dict[str, DataFrame]:
+        return run(first, with_rollups(given, BY_VENDOR))
+
+    def shift() -> Tables:
+        moved = _publish_shifted(source, given, version, Output(spark, f"{root}/shifted"), years)
+        return with_rollups(moved, BY_VENDOR)
+
     with scratch_scope(spark):
-        written = {first: run(first, with_rollups(given, BY_VENDOR))}
-        shifted = _publish_shifted(source, given, version, Output(spark, f"{root}/shifted"), years)
-        shared = with_rollups(shifted, BY_VENDOR)
-        written |= concurrently(spark, {module: partial(run, module, shared) for module in later})
+        # The shift writes a copy, so the tables as given can be explored meanwhile.
+        written = concurrently(spark, {first: explore, "shift": shift})
+        shifted = written.pop("shift")
+        written |= concurrently(spark, {module: partial(run, module, shifted) for module in later})
     views.create_views(spark, shifted, as_of)
     return union_all(
         rows.agg(
