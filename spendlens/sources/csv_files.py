@@ -15,6 +15,7 @@ from spendlens.sources.schemas import TEXT, Field, Table
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _POSITION_BITS = 33
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def parse_lines(lines: DataFrame, table: Table, *, fill_defaults: bool = False) -> DataFrame:
@@ -78,7 +79,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     records = blank.union(rows.select(csv_dialect.render_record(rows.schema)))
     header = F.when(_position_in_partition() == 0, ",".join(rows.columns))
     text = records.select(F.concat_ws(csv_dialect.LINE_END, header, "record"))
-    writer = text.write.option("maxRecordsPerFile", 0)
+    # Without the marker file, a tool that takes every file of the folder finds only data.
+    writer = text.write.option("maxRecordsPerFile", 0).option(_SUCCESS_MARKER, False)
     writer.text(folder, compression="none", lineSep=csv_dialect.LINE_END)
     Files(rows.sparkSession, folder).change_suffixes(folder, ".txt", ".csv")
 
