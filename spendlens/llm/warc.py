@@ -146,12 +146,12 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                     yield pa.record_batch(list(zip(*rows)), schema=_FRAMES)
 
     def values(name: str) -> Column:
-        named = F.filter("fields", lambda field: field["name"] == name.lower())
-        return named["value"]
+        field = rf"\n(?i:{name}):[ \t]*+((?:[ \t]*+\S++)*+)"
+        return F.regexp_extract_all("unfolded", F.lit(field), 1)
 
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     frames = files.mapInArrow(split, from_arrow_schema(_FRAMES)).withColumn(
-        "fields", header_fields(F.col("header"))
+        "unfolded", F.regexp_replace("header", r"\r?\n[ \t]+", " ")
     )
     # In this encoding a character is a byte, so the position in the text is that in the block.
     http_header = F.regexp_extract(F.decode("block", "ISO-8859-1"), r"(?s)^.*?(\r?\n\r?\n|\z)", 0)
@@ -168,18 +168,6 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def header_fields(header: Column) -> Column:
-    """The lower-case ``name`` and the ``value`` of each header field, with folded lines joined."""
-    lines = F.split(F.regexp_replace(header, r"\r?\n[ \t]+", " "), "\n")
-    return F.transform(
-        F.filter(lines, lambda line: line.contains(":")),
-        lambda line: F.struct(
-            F.lower(F.substring_index(line, ":", 1)).alias("name"),
-            F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t\r")).alias("value"),
-        ),
-    )
-
-
 def _open_ended_member(frame: bytes) -> bytes:
     """A gzip member without its last byte, a zero, which the text writer adds as its line end.
 
