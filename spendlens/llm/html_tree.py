@@ -58,7 +58,7 @@ class Document:
         self.style_sheets: list[str] = []
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+        html = re.sub(r"\r\n?", "\n", html.removeprefix("\ufeff")).replace("\0", "")
         position = 0
         while markup := _MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
@@ -169,4 +169,4 @@ def _attributes(source: str) -> dict[str, str]:
 
 def _unescape(text: str) -> str:
     # A number that is far too large for a code point would exceed what ``int`` converts.
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", text) if "&#" in text else text)
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text) if "&#" in text else text)
