@@ -39,8 +39,16 @@ CONTAMINATION_REPORT_SQL = (
     resources.files(__package__) / "sql/contamination_report.sql"
 ).read_text()
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table of the folder. Unless the session has sized its Arrow batches, they are made small.
+
+    By default a batch holds ten thousand documents, of which an executor keeps several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 

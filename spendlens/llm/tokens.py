@@ -14,7 +14,7 @@ from spendlens.llm.texts import SPACE, Texts, binary_array, bounds_of, ranges, s
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _REMEMBERED_IDS = 4 << 20
 _WORDS_PER_CALL = 256
 # The first UTF-8 bytes of the white space characters beyond ASCII.
