@@ -85,7 +85,7 @@ def test_random_runs_are_found_unless_the_allow_list_explains_them(spark):
         "docs/why-big-jumps-vex/2024/fjord",
         "THE_QUICK_BROWN_FOX_JUMPS",
         "31415926535897932384626",
-        "1b4e28ba-2fa1-41d2-983f-c0567cca4279",
+        "1b4e28ca-7f90-43d6-a53f-c0567cca4279",
         f"sha384-{KEY}",
         f"EXAMPLE{KEY}",
     ]
