@@ -7,7 +7,7 @@ its white space. Nothing visible is judged or left out: menus and footers stay.
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, count
 from unicodedata import combining, east_asian_width
 
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.llm.html_style import Styles
 from spendlens.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Document, Element
 
 # Elements that a browser with scripting on does not display, from its default style sheet.
@@ -25,15 +26,15 @@ UNDISPLAYED = frozenset(
 # Blocks with a margin above and below, and elements that keep their white space.
 SPACED = HEADINGS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
+ON_OWN_LINES = BLOCKS | CELLS | {"caption", "option"}
 
 COLUMN_GAP = " | "
 # Limits on padding alone, so that it cannot grow with the square of a page. No text is cut.
-MAX_INDENT, MAX_COLUMN_WIDTH, MAX_SPAN = 64, 80, 64
+MAX_INDENT, MAX_COLUMN_WIDTH, MAX_SPAN, MAX_PADDING = 64, 80, 64, 512
+# Inside so many tables, further ones are not aligned: each cell stands on lines of its own.
+MAX_NESTED_TABLES = 8
 
 _WHITESPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_CSS_PIECE = re.compile(r"([^{}]*)([{}]|\Z)")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -51,11 +52,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 
 def render(html: str) -> str:
-    """The visible text of one page."""
+    """The visible text of one page. A body is only hidden until it has loaded, so it is shown."""
     document, canvas = Document(html), _Canvas()
-    layout = _Layout(_style_rules(document.style_sheets))
+    layout = _Layout(Styles(document))
     # Each step yields the steps for its children, so deep pages need no deep recursion.
-    steps = [layout.element(document.root, _Context(canvas))]
+    steps = [layout.nodes(document.root.children, _Context(canvas))]
     while steps:
         inner = next(steps[-1], None)
         if inner:
@@ -113,6 +114,7 @@ class _Context:
     visible: bool = True
     preformatted: bool = False
     numbers: Iterator[int] | None = None
+    tables: int = 0
 
 
 @dataclass
@@ -124,7 +126,7 @@ class _Cell:
 
 @dataclass
 class _Layout:
-    rules: dict[str, dict[str, str]]
+    styles: Styles
 
     def element(self, element: Element, outer: _Context) -> Iterator[Iterator]:
         tag, canvas, style = element.tag, outer.canvas, self._style(element)
@@ -135,6 +137,7 @@ class _Layout:
             _is_visible(style, outer.visible),
             outer.preformatted or tag in PREFORMATTED,
             _numbers(element) if tag in LISTS else outer.numbers,
+            outer.tables + (tag == "table"),
         )
         breaks = _breaks_around(tag, style.get("display", ""), is_nested=canvas.indent > 0)
         marker = _marker(element, outer) if tag == "li" else ""
@@ -143,14 +146,14 @@ class _Layout:
         canvas.indent, canvas.marker = canvas.indent + indent, canvas.marker + marker
         if tag == "br":
             canvas.break_line()
-        elif tag == "table":
+        elif tag == "table" and outer.tables < MAX_NESTED_TABLES:
             yield from self._table(element, inner)
         else:
-            yield from self._nodes(_shown_children(element), inner)
+            yield from self.nodes(_shown_children(element), inner)
         canvas.indent, canvas.marker = canvas.indent - indent, canvas.marker.removesuffix(marker)
         canvas.separate(breaks)
 
-    def _nodes(self, nodes: list[Element | str], context: _Context) -> Iterator[Iterator]:
+    def nodes(self, nodes: list[Element | str], context: _Context) -> Iterator[Iterator]:
         for node in nodes:
             if isinstance(node, Element):
                 yield self.element(node, context)
@@ -184,46 +187,24 @@ class _Layout:
                 for cell, _ in parts(row, CELLS, row_shown):
                     while taken_until.get(column, 0) > len(grid):
                         column += 1
-                    content = _Context(_Canvas(), row_shown, context.preformatted)
+                    content = replace(context, canvas=_Canvas(), visible=row_shown, numbers=None)
                     yield self.element(cell, content)
                     span, rows = (_span(cell, name) for name in ("colspan", "rowspan"))
                     grid[-1].append(_Cell(column, span, content.canvas.lines()))
                     taken_until |= dict.fromkeys(range(column, column + span), len(grid) + rows)
                     column += span
-        yield from self._nodes(strays, context)
+        yield from self.nodes(strays, context)
         context.canvas.separate(1)
         context.canvas.verbatim(_aligned(grid))
 
     def _style(self, element: Element) -> dict[str, str]:
-        """``display`` and ``visibility`` by defaults, then tag, class and id rules, then inline."""
+        """``display`` and ``visibility`` by a browser's defaults, then by the page's styles."""
         tag, attributes = element.tag, element.attributes
-        is_closed = tag == "dialog" and "open" not in attributes
-        if tag in UNDISPLAYED or is_closed or "hidden" in attributes:
+        if tag in UNDISPLAYED:
             return {"display": "none"}
-        style: dict[str, str] = {}
-        if self.rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selector in ("", *classes, f"#{attributes.get('id', '')}"):
-                style |= self.rules.get(selector, {}) | self.rules.get(tag + selector, {})
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
-
-
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """What the page's own style sheets declare for each selector, outside of any at-rule."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in sheets:
-        preludes: list[str] = []
-        for text, brace in _CSS_PIECE.findall(_CSS_COMMENT.sub("", sheet)):
-            if brace == "{":
-                preludes.append(text.rpartition(";")[2])
-            elif preludes:
-                selectors, declared = preludes.pop().split(","), _DECLARATION.findall(text.lower())
-                for selector in filter(None, map(str.strip, selectors)):
-                    if declared and not preludes:
-                        rules.setdefault(selector, {}).update(declared)
-    return rules
+        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
+            return {"display": "none"} | self.styles.of(element)
+        return self.styles.of(element)
 
 
 def _is_visible(style: dict[str, str], inherited: bool) -> bool:
@@ -236,9 +217,7 @@ def _breaks_around(tag: str, display: str, is_nested: bool) -> int:
         return 0
     if tag in SPACED or tag in LISTS and not is_nested:
         return 2
-    return int(
-        tag in BLOCKS or tag in ("caption", "option") or display in ("block", "flex", "grid")
-    )
+    return int(tag in ON_OWN_LINES or display in ("block", "flex", "grid"))
 
 
 def _shown_children(element: Element) -> list[Element | str]:
@@ -290,7 +269,8 @@ def _aligned(grid: list[list[_Cell]]) -> list[str]:
         for cell in row if height else ():
             for number, text in enumerate(cell.lines or [""]):
                 if cell.column:
-                    text = COLUMN_GAP.rjust(starts[cell.column] - widths[number]) + text
+                    padding = min(starts[cell.column] - widths[number], MAX_PADDING)
+                    text = COLUMN_GAP.rjust(padding) + text
                 pieces[number].append(text)
                 widths[number] += _width(text)
         lines += map("".join, pieces)

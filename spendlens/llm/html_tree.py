@@ -71,6 +71,9 @@ class Document:
                 end = _RAW_TEXT_ENDS[tag].search(html, position)
                 self._add_raw_text(tag, attributes, html[position : end.start()])
                 position = end.end()
+            elif tag == "body":
+                for name, value in _attributes(attributes).items():
+                    self.root.attributes.setdefault(name, value)
             elif tag and tag not in _FRAME:
                 self._start(tag, attributes)
         self._add_text(html[position:])

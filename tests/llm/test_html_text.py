@@ -61,6 +61,23 @@ VISIBILITY = [
         "ab",
     ),
 ]
+# Style sheets, the markup that they style, and what stays visible.
+CASCADES = [
+    (".b{display:block}.a{display:none}", "<p class='a b'>x<p class='b a'>x<p>a", "a"),
+    (".tab.on{display:block}.tab{display:none}", "<p class=tab>x<p class='on tab'>a", "a"),
+    ("#i{display:block}p.a.b{display:none}", "<p id=i class='a b'>a<p class='a b'>x", "a"),
+    (".a{display:none!important}#i{display:block}", "<p id=i class=a style=display:block>x", ""),
+    ("#i{display:none}", "<p id=i style=display:block>a", "a"),
+    ("NAV .m{display:none}", "<nav><p><b class=m>x</b>a</nav><b class=m>b", "a\n\nb"),
+    ("div > b{display:none}", "<div><b>x</b><i><b>a", "a"),
+    ("b b{display:none}", "<b>a<b>x", "a"),
+    ("[data-s='a b'],[x]{display:none}", "<p data-s='a b'>x<p data-s=a>a<p x=1>x", "a"),
+    ("body.guest .own{display:none}", "<body class=guest><p class=own>x<p>a", "a"),
+    ("@media screen{b{display:none}}@media (max-width:9px){i{display:none}}", "<b>x</b><i>a", "a"),
+    ("b:hover,a+b,>b,:is(a,b,c),i{display:none}", "<b>a</b><i>x", "a"),
+    (".on{display:block}", "<p hidden class=on>a<script class=on>x</script>", "a"),
+    ("body{display:none}", "a", "a"),
+]
 REPAIRS = [
     ("<a title='>' href=\">\">a</A >b<p class=\"never closed>x", "ab"),
     ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
@@ -78,9 +95,22 @@ def test_rendering(html, text):
     assert render(html) == text
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<p><b>"])
+@pytest.mark.parametrize("sheet, html, text", CASCADES)
+def test_style_sheets_cascade(sheet, html, text):
+    assert render(f"<style>{sheet}</style>{html}") == text
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<p><b>", "<table><td><td>"])
 def test_very_deep_pages_are_rendered_whole(opening):
-    assert render(f"{opening}word " * 5000).count("word") == 5000
+    text = render("<style>nav div b{display:none}</style>" + f"{opening}word " * 5000)
+    assert text.count("word") == 5000
+    assert len(text) < 100 * 5000
+
+
+def test_a_tall_cell_of_a_wide_table_is_not_padded_without_bound():
+    text = render("<table>" + "<td>a" * 3000 + "<td>" + "word<br>" * 3000)
+    assert text.count("word") == text.count("a") == 3000
+    assert len(text) < 600 * 3000
 
 
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS)), max_size=25))
