@@ -6,8 +6,10 @@
 import gzip
 import re
 import zlib
-from collections.abc import Iterator
-from io import BytesIO
+from collections.abc import Iterable, Iterator
+from io import BufferedReader, RawIOBase
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -36,6 +38,7 @@ FIELDS = {
 }
 
 _BATCH_BYTES = 4 << 20
+_BLANK_LINE = (2 * CRLF).encode()
 _CONTENT_LENGTH = re.compile(r"\nContent-Length:[ \t]*0*([0-9]{1,9})\s", re.IGNORECASE)
 _FRAMES = pa.schema(
     {
@@ -61,31 +64,36 @@ def response_records(pages: DataFrame, date: str, min_revisit_bytes: int = 1000)
 
     The payload is the HTML in UTF-8, and empty for null. Of equal payloads of at least
     ``min_revisit_bytes``, that with the largest page id is a response and the others are revisits
-    that refer to it; a page without an id is always a response. The record id derives from the
-    page id. A null URL is written as ``about:blank``.
+    that refer to it; a page without an id is always a response. The record id derives from all
+    three columns, so only equal rows share one. A null URL is written as ``about:blank``. The
+    ``page_id`` stays with each row, but is no field of the record.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digested = pages.select("page_id", "url", payload.alias("payload")).withColumn(
-        "digest", F.sha1("payload")
+    content = F.to_json(F.struct("page_id", "url", "digest"))
+    digested = (
+        pages.select("page_id", "url", payload.alias("payload"))
+        .withColumn("digest", F.sha1("payload"))
+        .withColumn("record_id", record_id("response", content))
     )
     shared = materialize(
         digested.filter(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        .filter("copies > 1")
+        .agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("rows"))
+        .filter(F.col("rows") > 1)
     )
-    is_revisit = F.coalesce(F.col("page_id") < F.col("original"), F.lit(False))
+    is_revisit = F.coalesce(F.col("page_id") < F.col("original.page_id"), F.lit(False))
     http_header = F.format_string(
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n",
         F.length("payload"),
     )
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     return skew_join(digested, shared, "digest", "left").select(
+        "page_id",
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
-        record_id("response", F.col("page_id")).alias("record_id"),
+        "record_id",
         F.lit(date).alias("date"),
         F.coalesce("url", F.lit("about:blank")).alias("target_uri"),
-        F.when(is_revisit, record_id("response", F.col("original"))).alias("refers_to"),
+        F.when(is_revisit, F.col("original.record_id")).alias("refers_to"),
         F.when(is_revisit, REVISIT_PROFILE).alias("profile"),
         F.concat(F.lit("sha1:"), "digest").alias("payload_digest"),
         F.lit("application/http; msgtype=response").alias("content_type"),
@@ -117,7 +125,7 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 10_0
         lines.append(F.transform("concurrent_to", lambda other: line("WARC-Concurrent-To", other)))
     length = line("Content-Length", F.length(block).cast("string"))
     header = F.concat_ws(CRLF, F.lit(VERSION), *lines, length, F.lit(CRLF))
-    frame = F.concat(header.cast("binary"), block, F.lit((2 * CRLF).encode()))
+    frame = F.concat(header.cast("binary"), block, F.lit(_BLANK_LINE))
     members = records.select(F.arrow_udf(compress, "binary")(frame).cast("string"))
     members.write.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
     Files(records.sparkSession, folder).change_suffixes(folder, ".txt", ".warc.gz")
@@ -131,27 +139,47 @@ def read_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     was transferred; any other block is all payload. Damage gives a row with an ``error``: reading
     goes on at the next record, except in a file whose compression is broken.
     """
+    return _records(spark.read.format("binaryFile").load(paths).select("path", "content"))
+
+
+def stream_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """As ``read_records``, for ``.gz`` archives of any size: a task holds a few records at a time.
+
+    Here Spark decompresses the files. Broken compression fails the job, and so does a file of
+    another name, which Spark could split between tasks; ``read_records`` reads both.
+    """
+    path = F.col("_metadata.file_path")
+    unsplit = F.when(path.endswith(".gz"), path).otherwise(
+        F.raise_error(F.concat(F.lit("Not a .gz archive: "), path))
+    )
+    stretches = spark.read.text(paths, lineSep=_BLANK_LINE.decode())
+    return _records(stretches.select(unsplit, F.col("value").cast("binary")))
+
+
+def _records(stretches: DataFrame) -> DataFrame:
+    """The records in rows of path and bytes. A file is one row, or is cut at its blank lines."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows, size = [], 0
-                for position, frame in enumerate(_frames(content.as_py())):
-                    rows.append((path, position, *frame))
-                    size += len(frame[0]) + len(frame[1])
-                    if size >= _BATCH_BYTES:
-                        yield pa.record_batch(list(zip(*rows)), schema=_FRAMES)
-                        rows, size = [], 0
-                if rows:
+        rows, size = [], 0
+        arriving = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for path, parts in groupby(arriving, itemgetter(0)):
+            for position, frame in enumerate(_frames(map(itemgetter(1), parts))):
+                rows.append((path, position, *frame))
+                size += len(path) + len(frame[0]) + len(frame[1])
+                if size >= _BATCH_BYTES:
                     yield pa.record_batch(list(zip(*rows)), schema=_FRAMES)
+                    rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=_FRAMES)
 
     def values(name: str) -> Column:
         field = rf"\n(?i:{name}):[ \t]*+((?:[ \t]*+\S++)*+)"
         return F.regexp_extract_all("unfolded", F.lit(field), 1)
 
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    frames = files.mapInArrow(split, from_arrow_schema(_FRAMES)).withColumn(
-        "unfolded", F.regexp_replace("header", r"\r?\n[ \t]+", " ")
+    frames = (
+        stretches.toDF("path", "content")
+        .mapInArrow(split, from_arrow_schema(_FRAMES))
+        .withColumn("unfolded", F.regexp_replace("header", r"\r?\n[ \t]+", " "))
     )
     # In this encoding a character is a byte, so the position in the text is that in the block.
     http_header = F.regexp_extract(F.decode("block", "ISO-8859-1"), r"(?s)^.*?(\r?\n\r?\n|\z)", 0)
@@ -178,11 +206,30 @@ def _open_ended_member(frame: bytes) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _frames(content: bytes) -> Iterator[tuple[str, bytes, str | None]]:
+class _Rejoined(RawIOBase):
+    """Stretches of bytes as one stream, with a blank line between each two."""
+
+    def __init__(self, stretches: Iterable[bytes]):
+        parts = chain.from_iterable((_BLANK_LINE, stretch) for stretch in stretches)
+        self._parts = filter(None, islice(parts, 1, None))
+        self._unread = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        part = self._unread or memoryview(next(self._parts, b""))
+        size = min(len(part), len(buffer))
+        buffer[:size], self._unread = part[:size], part[size:]
+        return size
+
+
+def _frames(stretches: Iterable[bytes]) -> Iterator[tuple[str, bytes, str | None]]:
     """The header, block and error of each record of a file."""
-    stream = BytesIO(content)
+    stream = BufferedReader(_Rejoined(stretches), 1 << 16)
+    is_compressed = stream.peek().startswith(b"\x1f\x8b")
     try:
-        yield from _stream_frames(gzip.open(stream) if content.startswith(b"\x1f\x8b") else stream)
+        yield from _stream_frames(gzip.open(stream) if is_compressed else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield "", b"", f"broken compression: {error}"
 
