@@ -81,7 +81,11 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     if frequent.isEmpty():
         return labelled.sparkSession.createDataFrame([], _RULES)
 
-    transactions = materialize(_transactions(baskets, frequent, least, mining.rule_tokens))
+    # A token that is a rule by itself is part of no longer one, so it is combined with none.
+    suffices = F.col("token_bad") / F.col("token_all") >= mining.min_confidence
+    alone = frequent.filter(suffices).select(F.explode(F.array_repeat(F.array("token"), least)))
+    combined = _transactions(baskets, frequent.filter(~suffices), least, mining.rule_tokens)
+    transactions = materialize(combined.union(alone))
     miner = FPGrowth(
         itemsCol="items",
         minSupport=(least - 0.5) / transactions.count(),

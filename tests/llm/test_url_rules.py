@@ -1,7 +1,7 @@
 """All URLs here are made up."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
@@ -72,6 +72,13 @@ def test_no_combination_is_missed_among_the_many_tokens_of_a_frequent_url(spark)
     assert rows_of(rules, "antecedent", "support") == [(["host:aa", "host:cd", "host:ff"], 50)]
 
 
+def test_tokens_that_suffice_alone_are_not_combined(spark):
+    words = list(map("".join, product("abcdefghijkl", repeat=3)))
+    rows = [("http://a.test/" + "/".join(words), True), ("http://a.test/", False)]
+    rules = mine_rules(labelled(spark, rows * 6))
+    assert_same_rows(rows_of(rules, "antecedent", "support"), [([f"path:{w}"], 6) for w in words])
+
+
 def test_the_longest_entry_of_the_site_list_decides(spark):
     expected = [
         ("http://a.net/x", "a.net", "/x", "net/", "block"),
