@@ -11,7 +11,7 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import log2
+from math import inf, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +105,8 @@ def secret_spans(
     def entropy_spans(characters: CharacterClass) -> Column:
         def is_secret(run: Column) -> Column:
             is_allowed = F.array_contains(F.array(F.lit(False), *map(run.rlike, allow_list)), True)
-            return ~is_allowed & (peak_entropy(run, characters) >= characters.min_bits)
+            bits = peak_entropy(run, characters, enough=characters.min_bits)
+            return ~is_allowed & (bits >= characters.min_bits)
 
         return _matches(text, characters.regex, is_secret)
 
@@ -129,12 +130,14 @@ def secret_spans(
     )
 
 
-def peak_entropy(run: Column, characters: CharacterClass) -> Column:
+def peak_entropy(run: Column, characters: CharacterClass, enough: float = inf) -> Column:
     """The highest entropy, in bits per character, of any window of a run of the class.
 
     A window of ``w`` characters with counts ``c`` has ``log2(w) - sum(c * log2(c)) / w`` bits. Each
     step lets one character out and one in, which changes two counts and two terms of the sum. The
     terms are in fixed point, so that no rounding error builds up over a long run.
+
+    The window stops where it first has ``enough`` bits, which spares the rest of an encoded file.
     """
     window, unit = characters.window, 1 << 40
     terms = F.lit([round(unit * c * log2(c or 1)) for c in range(window + 1)]).cast("array<bigint>")
@@ -142,6 +145,9 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
+    def bits(total: Column) -> Column:
+        return (terms[window] - total) / (unit * window)
+
     def slide(symbols: Column) -> Column:
         def step(before: Column, position: Column) -> Column:
             counts, entering = before["counts"], symbols[position]
@@ -156,7 +162,8 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
                 .otherwise(count),
             )
             least = F.least(before["least"], F.when(position >= window - 1, total))
-            return F.when(entering == leaving, before).otherwise(state(moved, total, least))
+            stays = (bits(before["least"]) >= enough) | (entering == leaving)
+            return F.when(stays, before).otherwise(state(moved, total, least))
 
         empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), terms[0], terms[window])
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["least"]
@@ -165,7 +172,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         F.split(F.lower(run) if characters.ignore_case else run, ""),
         lambda character: F.position(character, F.lit(characters.alphabet)) - 1,
     )
-    return (terms[window] - let(symbols, slide)) / (unit * window)
+    return bits(let(symbols, slide))
 
 
 def redacted(text: Column, spans: Column, marker: str = "<SECRET>") -> Column:

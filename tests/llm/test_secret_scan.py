@@ -69,12 +69,13 @@ def test_incremental_entropy_matches_counting_each_window(spark, characters):
 
     alphabets = [characters.alphabet[-rng.randint(1, 64) :] for _ in range(60)] + ["a"]
     runs = ["".join(rng.choices(alphabet, k=rng.randint(width, 90))) for alphabet in alphabets]
-    expected = [
-        (number, max(entropy(run[at : at + width]) for at in range(len(run) - width + 1)))
-        for number, run in enumerate(runs)
-    ]
+    expected = []
+    for number, run in enumerate(runs):
+        bits = [entropy(run[at : at + width]) for at in range(len(run) - width + 1)]
+        expected.append((number, max(bits), next((b for b in bits if b >= 2.9), max(bits))))
+    text = F.col("text")
     found = documents(spark, enumerate(runs)).select(
-        "doc_id", peak_entropy(F.col("text"), characters)
+        "doc_id", peak_entropy(text, characters), peak_entropy(text, characters, enough=2.9)
     )
     assert_same_rows(rows_of(found), expected)
 
