@@ -12,6 +12,11 @@ from spendlens.llm.ranking import with_rank
 from spendlens.sources.scratch import materialize
 
 _PHASES = 1 << 30
+# JSON leaves out microseconds by default, and rows that differ only in those must stay apart.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def assign_shards(
@@ -55,7 +60,7 @@ def write_shards(
     Only digests are ranked; the documents are attached afterwards. Repeated rows stay repeated.
     """
     keyed = documents.drop("shard", "slot").select(
-        F.md5(F.to_json(F.struct("*"))).alias("digest"),
+        F.md5(F.to_json(F.struct("*"), _EXACT_TIMES)).alias("digest"),
         F.col(source).alias("source"),
         F.struct("*").alias("document"),
     )
