@@ -40,12 +40,18 @@ FIELDS = {
 _BATCH_BYTES = 4 << 20
 _BLANK_LINE = (2 * CRLF).encode()
 _CONTENT_LENGTH = re.compile(r"\nContent-Length:[ \t]*0*([0-9]{1,9})\s", re.IGNORECASE)
-_FRAMES = pa.schema(
+_FOLD = re.compile(r"\n[ \t]+")
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
+_FIELD_NAMES = [name.lower() for name in FIELDS.values()]
+_RECORDS = pa.schema(
     {
         "file": pa.string(),
         "position": pa.int64(),
+        **dict.fromkeys(FIELDS, pa.string()),
+        "concurrent_to": pa.list_(pa.string()),
         "header": pa.string(),
-        "block": pa.binary(),
+        "http_header": pa.string(),
+        "payload": pa.binary(),
         "error": pa.string(),
     }
 )
@@ -163,37 +169,31 @@ def _records(stretches: DataFrame) -> DataFrame:
         rows, size = [], 0
         arriving = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         for path, parts in groupby(arriving, itemgetter(0)):
-            for position, frame in enumerate(_frames(map(itemgetter(1), parts))):
-                rows.append((path, position, *frame))
-                size += len(path) + len(frame[0]) + len(frame[1])
+            for position, (header, block, error) in enumerate(_frames(map(itemgetter(1), parts))):
+                rows.append((path, position, *_parsed(header, block), error))
+                size += len(path) + len(header) + len(block)
                 if size >= _BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*rows)), schema=_FRAMES)
+                    yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
                     rows, size = [], 0
         if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=_FRAMES)
-
-    def values(name: str) -> Column:
-        field = rf"\n(?i:{name}):[ \t]*+((?:[ \t]*+\S++)*+)"
-        return F.regexp_extract_all("unfolded", F.lit(field), 1)
-
-    frames = (
-        stretches.toDF("path", "content")
-        .mapInArrow(split, from_arrow_schema(_FRAMES))
-        .withColumn("unfolded", F.regexp_replace("header", r"\r?\n[ \t]+", " "))
-    )
-    # In this encoding a character is a byte, so the position in the text is that in the block.
-    http_header = F.regexp_extract(F.decode("block", "ISO-8859-1"), r"(?s)^.*?(\r?\n\r?\n|\z)", 0)
-    is_http = F.lower(F.get(values("Content-Type"), 0)).startswith("application/http")
-    return frames.withColumn("http_header", F.when(is_http, http_header)).select(
-        "file",
-        "position",
-        *(F.get(values(name), 0).alias(column) for column, name in FIELDS.items()),
-        values("WARC-Concurrent-To").alias("concurrent_to"),
-        "header",
-        "http_header",
-        F.substr("block", F.coalesce(F.length("http_header"), F.lit(0)) + 1).alias("payload"),
-        "error",
-    )
+            yield pa.record_batch(list(zip(*rows)), schema=_RECORDS)
+
+    return stretches.toDF("path", "content").mapInArrow(split, from_arrow_schema(_RECORDS))
+
+
+def _parsed(header: str, block: bytes) -> tuple:
+    """A record's columns from its fields to its payload. Of a repeated field the first counts."""
+    fields, concurrent_to, http_header = {}, [], None
+    for line in _FOLD.sub(" ", header.replace(CRLF, "\n")).split("\n"):
+        name, _, value = line.partition(":")
+        if (name := name.lower()) == "warc-concurrent-to":
+            concurrent_to.append(value.strip(" \t"))
+        elif name not in fields:
+            fields[name] = value.strip(" \t")
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        end = found.end() if (found := _HTTP_HEADER_END.search(block)) else len(block)
+        http_header, block = block[:end].decode("latin-1"), block[end:]
+    return *map(fields.get, _FIELD_NAMES), concurrent_to, header, http_header, block
 
 
 def _open_ended_member(frame: bytes) -> bytes:
