@@ -1,4 +1,4 @@
-"""The ``display`` and ``visibility`` that a page's own styles give its elements.
+"""The ``display``, ``visibility`` and ``white-space`` that a page's own styles give its elements.
 
 Selectors may combine tags, classes, ids and attributes, as descendants or children. A rule with any
 other selector, or under a condition such as a screen width, is ignored. Declarations win by
@@ -15,7 +15,9 @@ from spendlens.llm.html_tree import Document, Element
 # A property, its value, and a text that is empty unless the declaration is important.
 Declaration = tuple[str, str, str]
 
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)(\s*!\s*important)?")
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)(\s*!\s*important)?"
+)
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _PIECE = re.compile(r"([^{}]*)([{}]|\Z)")
 _ANY_SCREEN = re.compile(r"@media\s+(only\s+)?(all|screen)", re.IGNORECASE)

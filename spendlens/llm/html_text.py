@@ -6,9 +6,10 @@ its white space. Nothing visible is judged or left out: menus and footers stay.
 """
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate, count
+from itertools import accumulate
 from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
@@ -27,6 +28,11 @@ UNDISPLAYED = frozenset(
 SPACED = HEADINGS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 ON_OWN_LINES = BLOCKS | CELLS | {"caption", "option"}
+# The values of ``white-space`` that keep all of it, and all values that are understood.
+KEEPS_SPACES = frozenset({"pre", "pre-wrap", "break-spaces"})
+WHITE_SPACE_MODES = KEEPS_SPACES | {"pre-line", "normal", "nowrap"}
+# Roman numerals with their values, largest first.
+ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
 
 COLUMN_GAP = " | "
 # Limits on padding alone, so that it cannot grow with the square of a page. No text is cut.
@@ -86,6 +92,16 @@ class _Canvas:
         self.put(text.strip(" "))
         self._space |= text.endswith(" ")
 
+    def write(self, text: str, white_space: str) -> None:
+        if white_space in KEEPS_SPACES:
+            self.verbatim(text.split("\n"))
+        elif white_space == "pre-line":
+            for number, line in enumerate(text.split("\n")):
+                self._breaks += number > 0
+                self.flow(line)
+        else:
+            self.flow(text)
+
     def verbatim(self, lines: list[str]) -> None:
         for number, line in enumerate(lines):
             self._breaks += number > 0
@@ -106,14 +122,23 @@ class _Canvas:
         return ["".join(line).replace("\xa0", " ").rstrip(" ") for line in self._lines]
 
 
+@dataclass
+class _Numbers:
+    """The counter of an ordered list. ``kind`` is its ``type``: 1, a, A, i or I."""
+
+    upcoming: int
+    step: int
+    kind: str
+
+
 @dataclass
 class _Context:
     """What an element inherits. ``numbers`` counts the items of an ordered list."""
 
     canvas: _Canvas
     visible: bool = True
-    preformatted: bool = False
-    numbers: Iterator[int] | None = None
+    white_space: str = "normal"
+    numbers: _Numbers | None = None
     tables: int = 0
 
 
@@ -135,7 +160,7 @@ class _Layout:
         inner = _Context(
             canvas,
             _is_visible(style, outer.visible),
-            outer.preformatted or tag in PREFORMATTED,
+            _white_space(tag, style, outer.white_space),
             _numbers(element) if tag in LISTS else outer.numbers,
             outer.tables + (tag == "table"),
         )
@@ -157,10 +182,10 @@ class _Layout:
         for node in nodes:
             if isinstance(node, Element):
                 yield self.element(node, context)
-            elif context.visible and context.preformatted:
-                context.canvas.verbatim(node.split("\n"))
+            elif context.visible:
+                context.canvas.write(node, context.white_space)
             else:
-                context.canvas.flow(node if context.visible else " ")
+                context.canvas.flow(" ")
 
     def _table(self, table: Element, context: _Context) -> Iterator[Iterator]:
         """Captions and whatever strays outside the cells come first, as in a browser."""
@@ -198,7 +223,7 @@ class _Layout:
         context.canvas.verbatim(_aligned(grid))
 
     def _style(self, element: Element) -> dict[str, str]:
-        """``display`` and ``visibility`` by a browser's defaults, then by the page's styles."""
+        """The element's properties by a browser's defaults, then by the page's styles."""
         tag, attributes = element.tag, element.attributes
         if tag in UNDISPLAYED:
             return {"display": "none"}
@@ -212,6 +237,12 @@ def _is_visible(style: dict[str, str], inherited: bool) -> bool:
     return declared.get(style.get("visibility"), inherited)
 
 
+def _white_space(tag: str, style: dict[str, str], inherited: str) -> str:
+    if style.get("white-space") in WHITE_SPACE_MODES:
+        return style["white-space"]
+    return "pre" if tag in PREFORMATTED else inherited
+
+
 def _breaks_around(tag: str, display: str, is_nested: bool) -> int:
     if display.startswith("inline") and tag != "li":
         return 0
@@ -232,16 +263,36 @@ def _shown_children(element: Element) -> list[Element | str]:
     return children
 
 
-def _numbers(element: Element) -> Iterator[int] | None:
-    return count(_integer(element, "start", 1)) if element.tag == "ol" else None
+def _numbers(element: Element) -> _Numbers | None:
+    if element.tag != "ol":
+        return None
+    kind = element.attributes.get("type", "1")
+    if "reversed" not in element.attributes:
+        return _Numbers(_integer(element, "start", 1), 1, kind)
+    items = sum(isinstance(child, Element) and child.tag == "li" for child in element.children)
+    return _Numbers(_integer(element, "start", items), -1, kind)
 
 
 def _marker(item: Element, context: _Context) -> str:
-    if context.numbers is None:
+    if (numbers := context.numbers) is None:
         return "- "
-    if "value" in item.attributes:
-        context.numbers = count(_integer(item, "value", next(context.numbers)))
-    return f"{next(context.numbers)}. "
+    number = _integer(item, "value", numbers.upcoming)
+    numbers.upcoming = number + numbers.step
+    return f"{_numeral(number, item.attributes.get('type', numbers.kind))}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """The number in letters or Roman numerals if the kind asks for it and can show it."""
+    numeral, rest = "", number
+    if kind in ("a", "A"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, 26)
+            numeral = string.ascii_lowercase[letter] + numeral
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for symbol, value in ROMAN.items():
+            times, rest = divmod(rest, value)
+            numeral += symbol * times
+    return (numeral.upper() if kind.isupper() else numeral) or str(number)
 
 
 def _span(cell: Element, name: str) -> int:

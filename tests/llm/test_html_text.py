@@ -22,6 +22,9 @@ SPACING = [
     ("a<blockquote>b<br>c</blockquote>", "a\n\n  b\n  c"),
     ("&lt;p&gt; &amp;amp; &#x1F600;&nbsp;&nbsp;x 1 < 2", "<p> &amp; 😀  x 1 < 2"),
     ("a<span style='display:block'>b</span><div style='display:inline'>c</div>d", "a\nb\ncd"),
+    ("<div style=white-space:pre-wrap>a  <b>b\n c</b></div>d  e", "a  b\n c\nd e"),
+    ("<style>.poem{white-space:pre-line}</style><p class=poem>a  b \n  c", "a b\nc"),
+    ("<pre>a\n<i style=white-space:normal>b\n c</i><i style=white-space:odd>\nd", "a\nb c\nd"),
 ]
 LISTS = [
     (
@@ -29,6 +32,10 @@ LISTS = [
         "- a\n- b\n  9. c\n     d\n  10. e\n- f",
     ),
     ("<ol><li value=5>a<li hidden>x<li><p>b</ol>", "5. a\n\n6. b"),
+    ("<ol><div><li value=5>a</li></div><li>b</ol>", "5. a\n6. b"),
+    ("<ol reversed><li>a<li>b<li value=7>c<li>d</ol>", "4. a\n3. b\n7. c\n6. d"),
+    ("<ol type=a start=26><li>x<li>y<li value=0>z<li type=A>w</ol>", "z. x\naa. y\n0. z\nA. w"),
+    ("<ol type=I start=1994><li>a<li type=i>b<li value=4000>c", "MCMXCIV. a\nmcmxcv. b\n4000. c"),
     ("<ul><li></li><li><ul><li>a</ul></ul>b", "- - a\n\nb"),
     ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
 ]
