@@ -2,14 +2,14 @@
 
 A capture is a response or a revisit. Its requests and metadata are tied to it by concurrent-to
 identifiers. Crawlers differ in which record names which, and the records may lie in different
-files, so the links are followed in both directions by joins.
+files, so the links are followed in both directions by joins. Those joins see identifiers only: a
+response is shuffled once to meet its companions, and at most once more to meet its revisits.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.scaling.joins import skew_join
-from spendlens.scaling.picking import first_per_key
+from spendlens.scaling.joins import skew_join, union_all
 from spendlens.sources.scratch import materialize
 
 CAPTURE_TYPES = ("response", "revisit")
@@ -20,8 +20,7 @@ def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
     """One row per capture: ``capture_id``, ``response``, ``requests``, ``metadata``, ``original``.
 
     Each record is nested with all the columns that it has. Of those of ``read_records``, ``file``,
-    ``position``, ``record_type``, ``record_id``, ``concurrent_to`` and ``refers_to`` are needed;
-    leave out payloads that you do not need, since all is shuffled.
+    ``position``, ``record_type``, ``record_id``, ``concurrent_to`` and ``refers_to`` are needed.
 
     A request or metadata record belongs to every capture that it is linked with. Failing that, it
     goes with the first capture of a record that it is linked with, as when metadata names only the
@@ -35,44 +34,73 @@ def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
     usable = records.filter(
         F.col("record_type").isin(*CAPTURE_TYPES, *COMPANION_TYPES) & F.col("record_id").isNotNull()
     )
-    stored = materialize(first_per_key(usable, ["record_id"], ["file", "position"]))
-    nested = stored.select("record_id", F.struct("*").alias("record"))
+    stored = _once_each(usable)
+    kind = F.col("record.record_type")
+    own = stored.select(F.col("record_id").alias("capture_id"), "record")
+    memberships = _in_parts(_memberships(stored.select("record.*")), row_records)
+    companions = skew_join(
+        stored.filter(kind.isin(*COMPANION_TYPES)), memberships, "record_id", "left"
+    ).select(F.coalesce("capture_id", "record_id").alias("capture_id"), "part", "record")
+    revisits = own.filter(kind == "revisit").select(
+        "capture_id", F.col("record.refers_to").alias("record_id")
+    )
+    originals = skew_join(
+        materialize(revisits.dropna()), stored.filter(kind == "response"), "record_id"
+    ).select("capture_id", "record")
+    return _nested(union_all([own.filter(kind.isin(*CAPTURE_TYPES)), companions, originals]))
+
+
+def _once_each(records: DataFrame) -> DataFrame:
+    """Each ``record_id`` with its first ``record``. Only repeated ids are compared."""
+    stored = materialize(
+        records.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record"))
+    ).withColumn("record_id", F.col("record.record_id"))
+    repeated = stored.groupBy("record_id").count().filter(F.col("count") > 1)
+    rivals = skew_join(
+        stored.select("record_id", "record.file", "record.position", "row"),
+        materialize(repeated),
+        "record_id",
+        "left_semi",
+    )
+    firsts = rivals.groupBy("record_id").agg(
+        F.min(F.struct("file", "position", "row"))["row"].alias("row")
+    )
+    later = materialize(rivals.select("row").join(firsts, "row", "left_anti"))
+    return stored.join(later, "row", "left_anti").select("record_id", "record")
 
-    def of_type(*types: str) -> Column:
-        return F.when(F.col("record.record_type").isin(*types), F.col("record"))
 
-    def in_order(record_type: str) -> Column:
-        def place(record: Column) -> Column:
-            return F.struct(record["file"].alias("file"), record["position"].alias("position"))
+def _nested(members: DataFrame) -> DataFrame:
+    """The rows of captures from rows of ``capture_id``, ``part`` (null: 0) and ``record``."""
+
+    def place(record: Column) -> Column:
+        return F.struct(record["file"].alias("file"), record["position"].alias("position"))
 
+    def in_order(record_type: str) -> Column:
         return F.array_sort(
-            F.collect_list(of_type(record_type)),
+            F.filter("records", lambda record: record["record_type"] == record_type),
             lambda a, b: F.when(place(a) < place(b), -1).when(place(a) > place(b), 1).otherwise(0),
         )
 
-    captures = (
-        skew_join(nested, _in_parts(_memberships(stored), row_records), "record_id", "left")
-        .fillna(0, "part")
-        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), "part")
-        .agg(
-            F.get(F.collect_list(of_type(*CAPTURE_TYPES)), 0).alias("response"),
+    def capture(is_own: bool) -> Column:
+        def is_wanted(record: Column) -> Column:
+            has_own_id = record["record_id"] == F.col("capture_id")
+            return record["record_type"].isin(*CAPTURE_TYPES) & (has_own_id == is_own)
+
+        return F.get(F.filter("records", is_wanted), 0)
+
+    return (
+        members.fillna(0, "part")
+        .groupBy("capture_id", "part")
+        .agg(F.collect_list("record").alias("records"))
+        .select(
+            "capture_id",
+            "part",
+            capture(is_own=True).alias("response"),
             in_order("request").alias("requests"),
             in_order("metadata").alias("metadata"),
+            capture(is_own=False).alias("original"),
         )
     )
-    revisited = stored.filter("record_type = 'revisit'").select(
-        F.col("refers_to").alias("record_id")
-    )
-    originals = nested.filter("record.record_type = 'response'").join(
-        revisited.distinct(), "record_id", "left_semi"
-    )
-    # Other captures look up their own id, so that they do not all meet under a null key.
-    is_revisit = F.col("response.record_type") == "revisit"
-    wanted = F.coalesce(F.when(is_revisit, F.col("response.refers_to")), "capture_id")
-    seeking = captures.withColumn("record_id", wanted)
-    return skew_join(seeking, originals, "record_id", "left").select(
-        *captures.columns, F.when(is_revisit, F.col("record")).alias("original")
-    )
 
 
 def _memberships(records: DataFrame) -> DataFrame:
@@ -87,16 +115,14 @@ def _memberships(records: DataFrame) -> DataFrame:
     from_companions = skew_join(links, companions, "record_id", "left_semi")
     resolved = materialize(skew_join(from_companions, captures, "other", "left").distinct())
     direct = resolved.filter(F.col("capture_id").isNotNull()).select("record_id", "capture_id")
-    homes = direct.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
-    loose = skew_join(
-        resolved.filter(F.col("capture_id").isNull()), homes, "record_id", "left_anti"
-    )
-    indirect = (
-        skew_join(loose.drop("capture_id"), homes.toDF("other", "capture_id"), "other")
-        .groupBy("record_id")
-        .agg(F.min("capture_id").alias("capture_id"))
-    )
-    return materialize(direct.union(indirect))
+    unresolved = materialize(resolved.filter(F.col("capture_id").isNull()).drop("capture_id"))
+    ends = unresolved.select(F.explode(F.array("record_id", "other")).alias("record_id")).distinct()
+    first_capture = F.min("capture_id").alias("capture_id")
+    involved = skew_join(direct, ends, "record_id", "left_semi")
+    homes = involved.groupBy("record_id").agg(first_capture)
+    loose = skew_join(unresolved, homes, "record_id", "left_anti")
+    indirect = skew_join(loose, homes.toDF("other", "capture_id"), "other")
+    return direct.union(materialize(indirect.groupBy("record_id").agg(first_capture)))
 
 
 def _in_parts(memberships: DataFrame, row_records: int) -> DataFrame:

@@ -38,6 +38,7 @@ FIELDS = {
 }
 
 _BATCH_BYTES = 4 << 20
+_COMPRESSION_LEVEL = 3
 _BLANK_LINE = (2 * CRLF).encode()
 _CONTENT_LENGTH = re.compile(r"\nContent-Length:[ \t]*0*([0-9]{1,9})\s", re.IGNORECASE)
 _FOLD = re.compile(r"\n[ \t]+")
@@ -121,7 +122,8 @@ def write_archives(records: DataFrame, folder: str, records_per_file: int = 10_0
         return F.concat(F.lit(f"{name}: "), escaped)
 
     def compress(frames: pa.Array) -> pa.Array:
-        return pa.array((_open_ended_member(frame.as_py()) for frame in frames), pa.binary())
+        codec = pa.Codec("gzip", _COMPRESSION_LEVEL)
+        return pa.array([_open_ended_member(each, codec) for each in _values(frames)], pa.binary())
 
     block = F.coalesce("block", F.lit(b""))
     lines = [
@@ -167,7 +169,7 @@ def _records(stretches: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        arriving = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        arriving = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
         for path, parts in groupby(arriving, itemgetter(0)):
             for position, (header, block, error) in enumerate(_frames(map(itemgetter(1), parts))):
                 rows.append((path, position, *_parsed(header, block), error))
@@ -196,13 +198,18 @@ def _parsed(header: str, block: bytes) -> tuple:
     return *map(fields.get, _FIELD_NAMES), concurrent_to, header, http_header, block
 
 
-def _open_ended_member(frame: bytes) -> bytes:
+def _values(column: pa.Array) -> Iterable:
+    """The column as Python objects, converted in one call instead of one by one."""
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _open_ended_member(frame: bytes, codec: pa.Codec) -> bytes:
     """A gzip member without its last byte, a zero, which the text writer adds as its line end.
 
     That byte is the highest of the length. From 16 MiB on it is not zero, and an empty member is
     put after it.
     """
-    member = gzip.compress(frame, compresslevel=3, mtime=0)
+    member = codec.compress(frame, asbytes=True)
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
