@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterable
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +64,14 @@ def ascii_lower(text: str | None) -> str:
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them fails after its first attempt's rows."""
+
+    def fail_late(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    return rows.mapInArrow(fail_late, rows.schema)

@@ -1,9 +1,9 @@
 import pyarrow.parquet as pq
 import pytest
-from pyspark import TaskContext
 
 from spendlens.llm import __main__ as command_line
 from spendlens.llm import jobs
+from tests.llm.corpus import failing_once
 from tests.support import assert_same_rows, read_rows, rows_of
 
 
@@ -15,15 +15,6 @@ def test_the_command_line_saves_a_report(spark, small_sample, tmp_path, monkeypa
 
 @pytest.mark.parametrize("report", [jobs.contamination_report, jobs.shard_plan])
 def test_tasks_that_die_after_their_rows_change_no_result(spark, small_sample, monkeypatch, report):
-    def fail_late(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("lost by the test")
-
-    def read_failing_once(*arguments):
-        rows = read_table(*arguments)
-        return rows.mapInArrow(fail_late, rows.schema)
-
     read_table, expected = jobs.read_table, rows_of(report(spark, str(small_sample)))
-    monkeypatch.setattr(jobs, "read_table", read_failing_once)
+    monkeypatch.setattr(jobs, "read_table", lambda *arguments: failing_once(read_table(*arguments)))
     assert_same_rows(rows_of(report(spark, str(small_sample))), expected)
