@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.currency import currency_code
 from spendlens.scaling.joins import skew_join
+from spendlens.scaling.sizing import spread
 from spendlens.sources.schemas import AMOUNT
 
 HISTORY_MONTHS = 12
@@ -71,14 +72,17 @@ def _median_bands(bills: DataFrame, months: int, min_history: int, factor: int)
     """Each median's ``band`` and its ``rank`` there, for the months that can hold a spike at all.
 
     The histogram has some hundred bands a month at most, so an account's always fits in a task.
+    Each of its rows is repeated for ``months`` later months, so the bills are counted first and
+    the tasks sized for that many rows.
     """
     is_history, period = F.col("later") > 0, Window.partitionBy(*_PERIOD)
     below = F.sum("count").over(period.orderBy("band")) - F.col("count")
     history_count = F.sum("count").over(period)
+    histogram = bills.groupBy(*_PERIOD, "band").agg(
+        F.count("*").alias("count"), F.max("amount_gross").alias("peak")
+    )
     return (
-        bills.groupBy(*_PERIOD, "band")
-        .agg(F.count("*").alias("count"), F.max("amount_gross").alias("peak"))
-        .repartition(*_ACCOUNT)
+        spread(histogram, bills.count() * (months + 1), *_ACCOUNT)
         .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(months))))
         .groupBy(*_ACCOUNT, (F.col("month") + F.col("later")).alias("month"), "band")
         .agg(
