@@ -1,9 +1,12 @@
 """Data quality: where the tables break the rules that a database would have enforced."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import gate, quality
 from spendlens.scaling.joins import union_all
+from spendlens.session import concurrently
 from spendlens.sources.schemas import INBOX, STORED
 from spendlens.sources.tables import Source, open_tables
 
@@ -12,8 +15,12 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated values in the primary keys and unique columns of the stored tables and the inbox."""
     tables = open_tables(spark, source)
     submissions = gate.distinct_submissions(tables.invoice_inbox)
-    stored = [quality.repeated_values(tables[name], table) for name, table in STORED.items()]
-    return union_all([*stored, quality.repeated_values(submissions, INBOX)])
+    checks = {
+        name: partial(quality.repeated_values, tables[name], table)
+        for name, table in STORED.items()
+    }
+    checks[INBOX.name] = partial(quality.repeated_values, submissions, INBOX)
+    return union_all(concurrently(spark, checks).values())
 
 
 def check_domains(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,9 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendlens.operators import anomalies
+from spendlens.operators import anomalies, quality
 from spendlens.scaling import sizing
+from spendlens.scaling.repeats import repeated_rows
+from spendlens.sources.schemas import INVOICES
 from tests.support import executed_plan, frame, rows_of
 
 
@@ -34,3 +37,32 @@ def test_the_histories_of_more_vendors_take_more_tasks(spark, vendors):
     assert fixed_tasks(spikes) == {max(13 * vendors // 5, spark.sparkContext.defaultParallelism)}
     found = rows_of(spikes, "invoice_id", "history_count", "usual_amount")
     assert sorted(found) == [(20 * vendor, 19, 10) for vendor in range(vendors)]
+
+
+@pytest.mark.parametrize("size", [1_000, 3_000])
+def test_more_unique_values_take_more_tasks(spark, size):
+    bills = [{"invoice_id": n, "invoice_number": str(n)} for n in range(size - 2)]
+    bills += [{"invoice_id": 7, "invoice_number": "Ż"}, {"invoice_id": 7, "invoice_number": "ż"}]
+    repeats = quality.repeated_values(frame(spark, "invoices", *bills, {}, {}), INVOICES)
+    assert fixed_tasks(repeats) == {max(size // 50, spark.sparkContext.defaultParallelism)}
+    after_the_shuffle = executed_plan(repeats).split("Exchange")[-2]
+    assert re.search(r"Filter .*count#\d+L > 1", after_the_shuffle)
+    assert sorted(rows_of(repeats)) == [
+        ("invoices", "invoice_id", "7", 3),
+        ("invoices", "invoice_number", "ż", 2),
+    ]
+
+
+def test_no_task_gets_all_copies_of_a_hot_value(spark, monkeypatch):
+    spread, shuffled = sizing.spread, []
+
+    def recording(*arguments) -> DataFrame:
+        shuffled.append(spread(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(sizing, "spread", recording)
+    value = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 8_000)
+    repeats = repeated_rows(spark.range(0, 16_000, 1, 16).select(value.alias("value")))
+    assert sorted(rows_of(repeats)) == [(0, 8_000), *[(n, 2) for n in range(1, 8_000, 2)]]
+    loads = shuffled[0].groupBy(F.spark_partition_id()).count()
+    assert max(load for _, load in rows_of(loads)) < 2_000
