@@ -91,15 +91,16 @@ def run_all_modules(
     def explore() -> dict[str, DataFrame]:
         return run(first, with_rollups(given, BY_VENDOR))
 
-    def shift() -> Tables:
+    def shift_and_report() -> tuple[Tables, dict[str, dict[str, DataFrame]]]:
         moved = _publish_shifted(source, given, version, Output(spark, f"{root}/shifted"), years)
-        return with_rollups(moved, BY_VENDOR)
+        condensed = software.with_newest_snapshots(with_rollups(moved, BY_VENDOR))
+        return moved, concurrently(spark, {name: partial(run, name, condensed) for name in later})
 
     with scratch_scope(spark):
         # The shift writes a copy, so the tables as given can be explored meanwhile.
-        written = concurrently(spark, {first: explore, "shift": shift})
-        shifted = written.pop("shift")
-        written |= concurrently(spark, {module: partial(run, module, shifted) for module in later})
+        done = concurrently(spark, {first: explore, "later": shift_and_report})
+    shifted, written = done["later"]
+    written[first] = done[first]
     views.create_views(spark, shifted, as_of)
     return union_all(
         rows.agg(
